@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pingsmith.operators.metrics import search_totals_rows
+from pingsmith.operators.rollup import search_sums
 
 HLL_LG_K = 16
 QUANTILES = (0.5, 0.9, 0.99)
@@ -50,7 +50,7 @@ def approx_top_engines(usage: DataFrame, min_share: float = 0.05) -> DataFrame:
     therefore exact, well inside the allowed error.
     """
     per_engine = (
-        search_totals_rows(usage.select("search_counts"), [])
+        search_sums(usage.select("search_counts"), [])
         .where(F.col("engine").isNotNull())
         .groupBy("engine")
         .agg(F.sum("searches").alias("searches"))

@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingsmith.functions import columns as C
-from pingsmith.operators.rollup import search_totals
+from pingsmith.operators.rollup import search_sums, search_totals
 
-NOT_NULL_CLIENT = F.col("client_id").isNotNull()
+
+
+def _has_client() -> F.Column:
+    return F.col("client_id").isNotNull()
 
 
 def enrolled_daily_active(usage: DataFrame, cohort: DataFrame) -> DataFrame:
     """Distinct active clients per usage day and how many are in the cohort."""
-    active = usage.where(NOT_NULL_CLIENT).select(F.col("submission_date_s3").alias("day"), "client_id").distinct()
+    active = usage.where(_has_client()).select(F.col("submission_date_s3").alias("day"), "client_id").distinct()
     members = cohort.select("client_id", F.lit(True).alias("in_cohort"))
     tagged = active.join(members, "client_id", "left")
     days = usage.select(F.col("submission_date_s3").alias("day")).distinct()
@@ -42,7 +45,7 @@ def event_counts_daily(experiment_rows: DataFrame) -> DataFrame:
 
 def addon_version_share(enrolment_rows: DataFrame) -> DataFrame:
     """Per day and add-on version, distinct enrolled clients and their share of that day's clients."""
-    rows = enrolment_rows.where(NOT_NULL_CLIENT)
+    rows = enrolment_rows.where(_has_client())
     per_version = rows.groupBy("day", "addon_version").agg(F.count_distinct("client_id").alias("clients"))
     per_day = rows.groupBy("day").agg(F.count_distinct("client_id").alias("day_clients"))
     return per_version.join(per_day, "day").select(
@@ -59,7 +62,7 @@ def enrolment_retention(cohort: DataFrame, usage: DataFrame, max_offset: int = 1
     first = cohort.select("client_id", "first_day", C.parse_day(F.col("first_day")).alias("d0")).where(
         F.col("d0").isNotNull()
     )
-    active = usage.where(NOT_NULL_CLIENT).select("client_id", C.parse_day(F.col("submission_date_s3")).alias("d")).distinct()
+    active = usage.where(_has_client()).select("client_id", C.parse_day(F.col("submission_date_s3")).alias("d")).distinct()
     hits = (
         active.join(first, "client_id")
         .select("client_id", "first_day", F.datediff("d", "d0").alias("offset"))
@@ -80,7 +83,7 @@ def enrolment_retention(cohort: DataFrame, usage: DataFrame, max_offset: int = 1
 
 def uninstall_rate_by_version(experiment_rows: DataFrame) -> DataFrame:
     """Per add-on version, distinct clients and those that sent an uninstall event."""
-    rows = experiment_rows.where(NOT_NULL_CLIENT)
+    rows = experiment_rows.where(_has_client())
     uninstall = F.when(F.col("event") == F.lit("addonUninstalled"), F.col("client_id"))
     agg = rows.groupBy("addon_version").agg(
         F.count_distinct("client_id").alias("clients"), F.count_distinct(uninstall).alias("uninstalled")
@@ -138,21 +141,13 @@ def default_browser_share(usage: DataFrame) -> DataFrame:
 
 def engine_search_totals_daily(usage: DataFrame) -> DataFrame:
     """Searches and distinct clients per (day, engine, source), totals of 0 or less dropped."""
-    per_client = search_totals_rows(usage.withColumnRenamed("submission_date_s3", "day"), ["day", "client_id"])
+    per_client = search_sums(usage.withColumnRenamed("submission_date_s3", "day"), ["day", "client_id"])
     agg = per_client.groupBy("day", "engine", "source").agg(
         F.sum("searches").alias("searches"), F.count_distinct("client_id").alias("clients")
     )
     return agg.where(F.col("searches") > 0)
 
 
-def search_totals_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Like :func:`search_totals` but keeping totals of 0 or less (for sums over further keys)."""
-    entries = rows.select(*keys, F.explode(C.search_entries(F.col("search_counts"))).alias("e"))
-    return entries.groupBy(*keys, F.col("e.engine").alias("engine"), F.col("e.source").alias("source")).agg(
-        F.sum("e.count").alias("searches")
-    )
-
-
 def container_usage_daily(container_rows: DataFrame) -> DataFrame:
     return container_rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("events"),
@@ -248,7 +243,7 @@ def partner_search_activity(typed: DataFrame, id_map: DataFrame) -> DataFrame:
 
 def enrolled_vs_other_usage(usage: DataFrame, cohort: DataFrame) -> DataFrame:
     members = cohort.select("client_id", F.lit("cohort").alias("cohort"))
-    rows = usage.where(NOT_NULL_CLIENT).join(members, "client_id", "left")
+    rows = usage.where(_has_client()).join(members, "client_id", "left")
     agg = rows.groupBy(
         F.col("submission_date_s3").alias("day"), F.coalesce("cohort", F.lit("other")).alias("cohort")
     ).agg(F.count_distinct("client_id").alias("clients"), _hours(F.col("subsession_length")).alias("hours"))
@@ -268,7 +263,7 @@ def top_engines_daily(engine_totals: DataFrame, k: int = 3) -> DataFrame:
 
 
 def enrolment_geo(enrolment_rows: DataFrame) -> DataFrame:
-    rows = enrolment_rows.where(NOT_NULL_CLIENT)
+    rows = enrolment_rows.where(_has_client())
     total = rows.agg(F.count_distinct("client_id").alias("total"))
     per_geo = rows.groupBy("geo").agg(F.count_distinct("client_id").alias("clients"))
     # total is one aggregated row.
@@ -283,9 +278,9 @@ FUNNEL_STAGES = (("installed", "addonInstalled"), ("enabled", "addonEnabled"), (
 
 def addon_funnel(enrolment_rows: DataFrame, experiment_rows: DataFrame) -> DataFrame:
     """Enrolled clients and those of them that installed, enabled and uninstalled the add-on."""
-    enrolled = enrolment_rows.where(NOT_NULL_CLIENT).select("client_id").distinct()
+    enrolled = enrolment_rows.where(_has_client()).select("client_id").distinct()
     flags = (
-        experiment_rows.where(NOT_NULL_CLIENT)
+        experiment_rows.where(_has_client())
         .groupBy("client_id")
         .agg(*[F.max(F.col("event") == F.lit(ev)).alias(stage) for stage, ev in FUNNEL_STAGES])
     )
@@ -308,7 +303,7 @@ def addon_funnel(enrolment_rows: DataFrame, experiment_rows: DataFrame) -> DataF
 
 def time_to_uninstall(cohort: DataFrame, experiment_rows: DataFrame) -> DataFrame:
     first_uninstall = (
-        experiment_rows.where(NOT_NULL_CLIENT & (F.col("event") == F.lit("addonUninstalled")))
+        experiment_rows.where(_has_client() & (F.col("event") == F.lit("addonUninstalled")))
         .groupBy("client_id")
         .agg(F.min("day").alias("uninstall_day"))
     )
@@ -322,7 +317,7 @@ def time_to_uninstall(cohort: DataFrame, experiment_rows: DataFrame) -> DataFram
 
 def lapsed_clients(cohort: DataFrame, usage: DataFrame, min_days: int = 7) -> DataFrame:
     end = usage.agg(F.max("submission_date_s3").alias("end_day"))
-    last = usage.where(NOT_NULL_CLIENT).groupBy("client_id").agg(F.max("submission_date_s3").alias("last_usage"))
+    last = usage.where(_has_client()).groupBy("client_id").agg(F.max("submission_date_s3").alias("last_usage"))
     # end is one aggregated row.
     rows = cohort.join(last, "client_id", "left").crossJoin(F.broadcast(end))
     days = F.datediff(C.parse_day(F.col("end_day")), C.parse_day(F.col("last_usage"))).cast("bigint")
@@ -332,7 +327,7 @@ def lapsed_clients(cohort: DataFrame, usage: DataFrame, min_days: int = 7) -> Da
 
 
 def session_counts_daily(experiment_rows: DataFrame) -> DataFrame:
-    agg = experiment_rows.where(NOT_NULL_CLIENT).groupBy("client_id", "day").agg(
+    agg = experiment_rows.where(_has_client()).groupBy("client_id", "day").agg(
         F.count_distinct("session_id").alias("sessions"),
         F.count_distinct("subsession_id").alias("subsessions"),
         F.count(F.lit(1)).alias("events"),
@@ -356,7 +351,7 @@ def rolling_active_7d(usage: DataFrame, days: int = 7) -> DataFrame:
     the distinct count per window day is then an ordinary grouped aggregation.
     """
     active = (
-        usage.where(NOT_NULL_CLIENT)
+        usage.where(_has_client())
         .select("client_id", C.parse_day(F.col("submission_date_s3")).alias("d"))
         .where(F.col("d").isNotNull())
         .distinct()
@@ -417,13 +412,13 @@ def partner_vs_telemetry_searches(partner_activity: DataFrame, flat_counts: Data
 
 
 def search_counts_flat(usage: DataFrame) -> DataFrame:
-    rows = usage.where(NOT_NULL_CLIENT).withColumnRenamed("submission_date_s3", "day")
+    rows = usage.where(_has_client()).withColumnRenamed("submission_date_s3", "day")
     return search_totals(rows, ["client_id", "day"])
 
 
 def enrolment_cube(enrolment_rows: DataFrame) -> DataFrame:
     """Distinct enrolled clients for every subset of (geo, channel, os), with total flags."""
-    rows = enrolment_rows.where(NOT_NULL_CLIENT).select("geo", "channel", "os", "client_id").distinct()
+    rows = enrolment_rows.where(_has_client()).select("geo", "channel", "os", "client_id").distinct()
     agg = rows.cube("geo", "channel", "os").agg(
         F.grouping("geo").cast("boolean").alias("geo_total"),
         F.grouping("channel").cast("boolean").alias("channel_total"),
@@ -445,7 +440,7 @@ def addon_penetration_daily(pings: DataFrame, addon_id: str) -> DataFrame:
 
 def event_timing_client_day(experiment_rows: DataFrame) -> DataFrame:
     t = C.parse_iso_millis(F.col("client_timestamp"))
-    rows = experiment_rows.where(NOT_NULL_CLIENT).withColumn("t", t)
+    rows = experiment_rows.where(_has_client()).withColumn("t", t)
     late = C.iso_millis_utc_date(F.col("client_timestamp")) < C.parse_day(F.col("day"))
     return rows.groupBy("client_id", "day").agg(
         F.count(F.lit(1)).alias("events"),

@@ -63,6 +63,12 @@ def first_seen(enrolment_rows: DataFrame, experiment_rows: DataFrame) -> DataFra
     return first.join(enrolled, "client_id", "left_semi")
 
 
+def in_lookback(first_day, day, lookback_days: int = LOOKBACK_DAYS):
+    """Both days are valid yyyyMMdd dates and ``day`` is at most ``lookback_days`` before ``first_day``."""
+    first, d = C.parse_day(first_day), C.parse_day(day)
+    return first.isNotNull() & d.isNotNull() & (F.datediff(first, d) <= lookback_days)
+
+
 def cohort_usage_window(
     usage_since: DataFrame, cohort: DataFrame, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
@@ -71,8 +77,7 @@ def cohort_usage_window(
     Both days must be valid yyyyMMdd dates; there is no upper bound.
     """
     joined = usage_since.join(cohort, "client_id")
-    first, day = C.parse_day(F.col("first_day")), C.parse_day(F.col("submission_date"))
-    kept = joined.where(first.isNotNull() & day.isNotNull() & (F.datediff(first, day) <= lookback_days))
+    kept = joined.where(in_lookback(F.col("first_day"), F.col("submission_date"), lookback_days))
     return kept.select(
         "client_id",
         "first_day",
@@ -86,17 +91,23 @@ def cohort_usage_window(
     )
 
 
-def search_totals(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Search counts summed per key and (engine, source), last duplicate in a row winning,
-    NULL counts as 0, totals of 0 or less dropped."""
+USAGE_KEYS = ["client_id", "submission_date"]
+
+
+def search_sums(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Search counts summed per key and (engine, source), the last duplicate in a row
+    winning and a NULL count read as 0 (totals of 0 or less kept)."""
     entries = rows.select(*keys, F.explode(C.search_entries(F.col("search_counts"))).alias("e"))
-    return (
-        entries.groupBy(*keys, F.col("e.engine").alias("engine"), F.col("e.source").alias("source"))
-        .agg(F.sum("e.count").alias("searches"))
-        .where(F.col("searches") > 0)
+    return entries.groupBy(*keys, F.col("e.engine").alias("engine"), F.col("e.source").alias("source")).agg(
+        F.sum("e.count").alias("searches")
     )
 
 
+def search_totals(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Like :func:`search_sums`, with totals of 0 or less dropped."""
+    return search_sums(rows, keys).where(F.col("searches") > 0)
+
+
 def search_map(totals: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the (engine, source) -> searches map, entries in a fixed order."""
     entry = F.struct(F.struct("engine", "source").alias("key"), F.col("searches").alias("value"))
@@ -105,19 +116,22 @@ def search_map(totals: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def usage_client_day(window_rows: DataFrame) -> DataFrame:
-    """Reduce cohort usage rows to one row per (client_id, submission_date)."""
-    keys = ["client_id", "submission_date"]
+def usage_partials(rows: DataFrame) -> DataFrame:
+    """Mergeable per (client_id, submission_date) aggregates of usage rows."""
     flag = F.col("is_default_browser")
-    base = window_rows.groupBy(*keys).agg(
+    return rows.groupBy(*USAGE_KEYS).agg(
         F.max(F.struct("normalized_channel", "os", "default_search_engine")).alias("attrs"),
         F.count_if(flag).alias("n_true"),
         F.count_if(~flag).alias("n_false"),
         F.count_if(flag.isNull()).alias("n_null"),
         C.exact_sum(F.coalesce(F.col("subsession_length"), F.lit(0))).alias("seconds"),
     )
-    maps = search_map(search_totals(window_rows, keys), keys)
-    return base.join(maps, keys, "left").select(
+
+
+def usage_from_partials(partials: DataFrame, positive_totals: DataFrame) -> DataFrame:
+    """The usage side's columns from usage partials and positive per-pair search totals."""
+    maps = search_map(positive_totals, USAGE_KEYS)
+    return partials.join(maps, USAGE_KEYS, "left").select(
         "client_id",
         "submission_date",
         F.col("attrs.normalized_channel").alias("channel"),
@@ -129,43 +143,54 @@ def usage_client_day(window_rows: DataFrame) -> DataFrame:
     )
 
 
-def experiment_client_day(
-    enrolment_rows: DataFrame,
-    experiment_rows: DataFrame,
-    dedupe_enrolments: bool = False,
-    compat: bool = False,
-) -> DataFrame:
-    """Event side of the profile: enrolments paired with experiment events per client and day.
+def usage_client_day(window_rows: DataFrame) -> DataFrame:
+    """Reduce cohort usage rows to one row per (client_id, submission_date)."""
+    return usage_from_partials(usage_partials(window_rows), search_totals(window_rows, USAGE_KEYS))
 
-    Every enrolment row of a client-day pairs with every experiment row of it, so a
-    count over pairs is (enrolment rows) x (matching events). Both sides are reduced
-    to one row per (client_id, day) first and joined one to one; the pairs are never
-    built. ``dedupe_enrolments`` counts each client-day's enrolments once; ``compat``
-    makes ``addon_enabled`` repeat the ``disabled`` count as the legacy table did.
-    """
-    keys = ["client_id", "day"]
-    enrol = (
+
+EVENT_KEYS = ["client_id", "day"]
+
+
+def enrolment_partials(enrolment_rows: DataFrame) -> DataFrame:
+    """Per (client_id, day): enrolment rows and their greatest (has_addon, addon_version)."""
+    return (
         enrolment_rows.where(F.col("client_id").isNotNull())
-        .groupBy(*keys)
+        .groupBy(*EVENT_KEYS)
         .agg(
             F.count(F.lit(1)).alias("n_enrol"),
             F.max(F.struct("has_addon", "addon_version")).alias("enrol_attrs"),
         )
     )
-    events = (
+
+
+def event_partials(experiment_rows: DataFrame) -> DataFrame:
+    """Per (client_id, day): greatest partner ID, the six event counts and the earliest event date."""
+    return (
         experiment_rows.where(F.col("client_id").isNotNull())
-        .groupBy(*keys)
+        .groupBy(*EVENT_KEYS)
         .agg(
             F.max("partner_client_id").alias("partner_client_id"),
             *[F.count_if(F.col("event") == F.lit(ev)).alias(name) for name, ev in EVENT_COUNTS],
+            F.min("date").alias("first_date"),
         )
     )
+
+
+def first_seen_from_partials(events: DataFrame, enrolments: DataFrame) -> DataFrame:
+    first = events.groupBy("client_id").agg(F.min("first_date").alias("first_day"))
+    return first.join(enrolments.select("client_id").distinct(), "client_id", "left_semi")
+
+
+def event_side_from_partials(
+    events: DataFrame, enrolments: DataFrame, dedupe_enrolments: bool = False, compat: bool = False
+) -> DataFrame:
+    """The event side from per client-day partials: pair counts are (enrolment rows) x (events)."""
     weight = F.lit(1).cast("bigint") if dedupe_enrolments else F.col("n_enrol")
     counts = []
     for name, _ in EVENT_COUNTS:
         source = "addon_disabled" if compat and name == "addon_enabled" else name
         counts.append((F.col(source) * weight).cast("bigint").alias(name))
-    return events.join(enrol, keys).select(
+    return events.join(enrolments, EVENT_KEYS).select(
         "client_id",
         "day",
         "partner_client_id",
@@ -175,6 +200,27 @@ def experiment_client_day(
     )
 
 
+def experiment_client_day(
+    enrolment_rows: DataFrame,
+    experiment_rows: DataFrame,
+    dedupe_enrolments: bool = False,
+    compat: bool = False,
+) -> DataFrame:
+    """Event side of the profile: enrolments paired with experiment events per client and day.
+
+    Every enrolment row of a client-day pairs with every experiment row of it, so a
+    count over pairs is (enrolment rows) x (matching events), and the greatest
+    (partner ID, has_addon, version) over pairs is the greatest partner ID with the
+    greatest enrolment pair. Both sides are reduced to one row per (client_id, day)
+    first and joined one to one; the pairs are never built. ``dedupe_enrolments``
+    counts each client-day's enrolments once; ``compat`` makes ``addon_enabled``
+    repeat the ``disabled`` count as the legacy table did.
+    """
+    return event_side_from_partials(
+        event_partials(experiment_rows), enrolment_partials(enrolment_rows), dedupe_enrolments, compat
+    )
+
+
 def profile_with_sides(usage_side: DataFrame, event_side: DataFrame) -> DataFrame:
     """Full outer merge of the two sides on (client_id, date), with flags for which side matched."""
     u = usage_side.withColumnRenamed("submission_date", "date").withColumn("in_usage", F.lit(True))
