@@ -24,6 +24,10 @@ def canon(v):
     if isinstance(v, int):
         return v
     if isinstance(v, dict):
+        if set(v) == {"key", "value"} and isinstance(v["key"], list):
+            return ("map", tuple(sorted(((canon(k), canon(x)) for k, x in zip(v["key"], v["value"])), key=repr)))
+        if not v or all(isinstance(k, tuple) for k in v):
+            return ("map", tuple(sorted(((canon(k), canon(x)) for k, x in v.items()), key=repr)))
         return tuple(canon(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)
