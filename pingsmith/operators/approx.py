@@ -20,8 +20,13 @@ QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct(c: Column, lg_k: int = HLL_LG_K) -> Column:
-    """Estimated number of distinct non-NULL values, as a double."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+    """Estimated number of distinct non-NULL values, as a double.
+
+    The sketch ignores empty strings, so every value is prefixed with one fixed
+    character first: the empty string then counts like any other value, and NULL
+    stays NULL (not counted).
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), c.cast("string")), lg_k)).cast("double")
 
 
 def approx_distinct_clients_daily(pings: DataFrame) -> DataFrame:
