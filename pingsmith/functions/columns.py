@@ -119,7 +119,12 @@ def epoch_millis_day(c: Column) -> Column:
     return F.when(in_range, format_day(F.date_add(F.lit("1970-01-01").cast("date"), days)))
 
 
-def aes_ecb_decrypt_text(cipher_b64: Column, key: Column) -> Column:
+def aes_padding_block(key: Column) -> Column:
+    """The AES-ECB/PKCS encryption of empty input under ``key``: one full padding block."""
+    return F.aes_encrypt(F.lit("").cast("binary"), key, F.lit("ECB"), F.lit("PKCS"))
+
+
+def aes_ecb_decrypt_text(cipher_b64: Column, key: Column, padding_block: Column | None = None) -> Column:
     """Decrypt base64 AES-ECB ciphertext that was NUL-padded to whole 16-byte blocks.
 
     Spark only decrypts ECB with PKCS padding, and ECB blocks are independent, so
@@ -128,10 +133,13 @@ def aes_ecb_decrypt_text(cipher_b64: Column, key: Column) -> Column:
     removed. NULL input, non-base64 text, a length that is not whole blocks and
     plaintext that is not valid UTF-8 all give NULL; an empty input stays empty.
     The key is a Column so that it never appears as a literal in query plans.
+    ``padding_block`` may be given precomputed (it depends on the key only), which
+    halves the cipher work per row.
     """
     valid_text = cipher_b64.rlike(_BASE64_TEXT)
     blob = F.try_to_binary(cipher_b64, F.lit("base64"))
-    padding_block = F.aes_encrypt(F.lit("").cast("binary"), key, F.lit("ECB"), F.lit("PKCS"))
+    if padding_block is None:
+        padding_block = aes_padding_block(key)
     plain = F.try_aes_decrypt(F.concat(blob, padding_block), key, F.lit("ECB"), F.lit("PKCS"))
     text = F.try_validate_utf8(plain.cast("string"))
     return F.when(valid_text, F.rtrim(text, F.lit("\u0000")))

@@ -60,13 +60,11 @@ def approx_top_engines(usage: DataFrame, min_share: float = 0.05) -> DataFrame:
         .groupBy("engine")
         .agg(F.sum("searches").alias("searches"))
     )
-    total = per_engine.agg(F.sum("searches").alias("total"))
-    # total is a single aggregated row.
-    joined = per_engine.crossJoin(F.broadcast(total))
-    return joined.where(F.col("searches") >= F.col("total") * F.lit(min_share)).select(
+    total = per_engine.agg(F.sum("searches")).scalar()
+    return per_engine.where(F.col("searches") >= total * F.lit(min_share)).select(
         "engine",
         F.col("searches").cast("double").alias("searches_estimate"),
-        (F.col("searches") / F.col("total")).cast("double").alias("share_estimate"),
+        (F.col("searches") / total).cast("double").alias("share_estimate"),
     )
 
 

@@ -75,7 +75,7 @@ def experiment_event_spec(addon_id: str = ADDON_ID, decrypt: bool = True) -> Tab
     env = _environment_fields(addon_id)
 
     def partner(s):
-        return C.aes_ecb_decrypt_text(s, F.col("aes_key")) if decrypt else F.lit(None).cast("string")
+        return C.aes_ecb_decrypt_text(s, F.col("aes_key"), F.col("aes_pad")) if decrypt else F.lit(None).cast("string")
 
     return TableSpec(
         fields=[

@@ -159,14 +159,11 @@ def container_usage_daily(container_rows: DataFrame) -> DataFrame:
 
 
 def container_event_sources(container_rows: DataFrame) -> DataFrame:
-    total = container_rows.agg(F.count(F.lit(1)).alias("total"))
+    total = container_rows.agg(F.count(F.lit(1))).scalar()
     agg = container_rows.groupBy(F.col("eventSource").alias("event_source"), "event").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("uuid").alias("users")
     )
-    # total is a single aggregated row, so the broadcast is one row.
-    return agg.crossJoin(F.broadcast(total)).select(
-        "event_source", "event", "events", "users", C.ratio(F.col("events"), F.col("total")).alias("share")
-    )
+    return agg.select("event_source", "event", "events", "users", C.ratio(F.col("events"), total).alias("share"))
 
 
 def _map_total(m) -> F.Column:
@@ -264,12 +261,9 @@ def top_engines_daily(engine_totals: DataFrame, k: int = 3) -> DataFrame:
 
 def enrolment_geo(enrolment_rows: DataFrame) -> DataFrame:
     rows = enrolment_rows.where(_has_client())
-    total = rows.agg(F.count_distinct("client_id").alias("total"))
+    total = rows.agg(F.count_distinct("client_id")).scalar()
     per_geo = rows.groupBy("geo").agg(F.count_distinct("client_id").alias("clients"))
-    # total is one aggregated row.
-    return per_geo.crossJoin(F.broadcast(total)).select(
-        "geo", "clients", C.ratio(F.col("clients"), F.col("total")).alias("share")
-    )
+    return per_geo.select("geo", "clients", C.ratio(F.col("clients"), total).alias("share"))
 
 
 # Funnel stages after enrolment and the exact event text that marks each.
@@ -316,11 +310,10 @@ def time_to_uninstall(cohort: DataFrame, experiment_rows: DataFrame) -> DataFram
 
 
 def lapsed_clients(cohort: DataFrame, usage: DataFrame, min_days: int = 7) -> DataFrame:
-    end = usage.agg(F.max("submission_date_s3").alias("end_day"))
+    end_day = usage.agg(F.max("submission_date_s3")).scalar()
     last = usage.where(_has_client()).groupBy("client_id").agg(F.max("submission_date_s3").alias("last_usage"))
-    # end is one aggregated row.
-    rows = cohort.join(last, "client_id", "left").crossJoin(F.broadcast(end))
-    days = F.datediff(C.parse_day(F.col("end_day")), C.parse_day(F.col("last_usage"))).cast("bigint")
+    rows = cohort.join(last, "client_id", "left")
+    days = F.datediff(C.parse_day(end_day), C.parse_day(F.col("last_usage"))).cast("bigint")
     return rows.select("client_id", "first_day", "last_usage", days.alias("days_since")).where(
         F.col("last_usage").isNull() | (F.col("days_since") >= min_days)
     )

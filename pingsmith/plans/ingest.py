@@ -10,6 +10,7 @@ when restarted.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,10 +60,16 @@ def ingest_ping_lines(
     """Append new accepted lines to the store (partitioned like the ping store) and new
     rejected lines, unchanged, with their reason, to the quarantine."""
     parsed = new_parsed_lines(spark, lines, store_path, quarantine_path, column)
-    accepted = accepted_pings(parsed, keep=(LINE_ID,))
-    accepted.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store_path)
-    rejected = parsed.where(F.col("reason").isNotNull()).select(F.col("line").alias("value"), "reason", LINE_ID)
-    rejected.write.mode("append").parquet(quarantine_path)
+    # Both writes read the same parsed lines; keep them (spilling to disk if needed)
+    # rather than parse twice. A lost block is recomputed from its lineage.
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted = accepted_pings(parsed, keep=(LINE_ID,))
+        accepted.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store_path)
+        rejected = parsed.where(F.col("reason").isNotNull()).select(F.col("line").alias("value"), "reason", LINE_ID)
+        rejected.write.mode("append").parquet(quarantine_path)
+    finally:
+        parsed.unpersist()
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:

@@ -86,7 +86,16 @@ def read_pings(
 
     ``None`` leaves a dimension unfiltered. Matching is exact.
     """
-    df = spark.read.schema(PING_SCHEMA).parquet(root)
+    return filter_pings(spark.read.schema(PING_SCHEMA).parquet(root), doc_type, day, app)
+
+
+def filter_pings(
+    df: DataFrame,
+    doc_type: str | Iterable[str] | None = None,
+    day: str | Iterable[str] | None = None,
+    app: str | None = None,
+) -> DataFrame:
+    """Keep pings of the given scan dimensions; on a partitioned store these prune directories."""
     for name, value in (("docType", doc_type), ("submissionDate", day), ("appName", app)):
         if value is None:
             continue

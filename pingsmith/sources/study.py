@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pingsmith.operators import extracts as X
 from pingsmith.operators import rollup as R
-from pingsmith.sources.pings import read_pings
+from pingsmith.sources.pings import filter_pings, read_pings
 from pingsmith.sources.tables import read_key_lines, read_search_log, read_usage, require_usable_key
 
 TABLES = ("pings", "main_summary", "search_log", "cipher_key", "ping_lines")
@@ -83,17 +83,26 @@ class StudyData:
 
     # Inputs -------------------------------------------------------------------
 
+    @cached_property
+    def _pings_table(self) -> DataFrame:
+        # One relation per table: its files are listed once and every query filters it.
+        return read_pings(self.spark, self.path("pings"))
+
+    @cached_property
+    def _usage_table(self) -> DataFrame:
+        return read_usage(self.spark, self.path("main_summary"))
+
     def pings(self, doc_type=None, day=None, app=None) -> DataFrame:
-        df = read_pings(self.spark, self.path("pings"), doc_type, day, app)
+        df = filter_pings(self._pings_table, doc_type, day, app)
         return self._limit(df, "submissionDate", "clientId")
 
     @property
     def usage(self) -> DataFrame:
-        return self._limit(read_usage(self.spark, self.path("main_summary")), "submission_date_s3", "client_id")
+        return self._limit(self._usage_table, "submission_date_s3", "client_id")
 
     @property
     def usage_since(self) -> DataFrame:
-        df = read_usage(self.spark, self.path("main_summary"), since=self.since)
+        df = self._usage_table.where(F.col("submission_date_s3") > F.lit(self.since))
         return self._limit(df, "submission_date_s3", "client_id")
 
     @property

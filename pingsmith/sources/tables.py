@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pingsmith.functions.columns import AES_KEY_BYTES
+from pingsmith.functions.columns import AES_KEY_BYTES, aes_padding_block
 
 S = T.StringType()
 
@@ -87,12 +87,14 @@ def read_key_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def key_row(key_lines: DataFrame) -> DataFrame:
-    """A one-row DataFrame holding the key (the first line) as column ``aes_key``.
+    """A one-row DataFrame holding the key (the first line) as ``aes_key``, and ``aes_pad``,
+    the key's encryption of empty input, used to decrypt NUL-padded ciphertext.
 
     It has one row by construction, so it is safe to broadcast to every task; the key
     then reaches the decryption as a column and never appears in a query plan.
     """
-    return key_lines.orderBy("line_no").limit(1).select(F.col("value").alias("aes_key"))
+    first = key_lines.orderBy("line_no").limit(1).select(F.col("value").alias("aes_key"))
+    return first.select("aes_key", aes_padding_block(F.col("aes_key")).alias("aes_pad"))
 
 
 def key_check(key_lines: DataFrame) -> DataFrame:
@@ -127,9 +129,11 @@ def require_usable_key(key_lines: DataFrame) -> DataFrame:
 
 
 def with_key(df: DataFrame, key: DataFrame) -> DataFrame:
-    """Attach the one-row key as column ``aes_key`` to every row of ``df``.
+    """Attach the one-row key (``aes_key``, ``aes_pad``) to every row of ``df``.
 
-    The key side is a single row (``limit(1)``), so broadcasting it costs one tiny
-    copy per executor and no shuffle of ``df``.
+    Each is a scalar subquery over the one-row key: Spark evaluates it once and hands
+    the value to every task, with no join and no shuffle of ``df``; the plan shows only
+    the subquery, never the key text.
     """
-    return df.crossJoin(F.broadcast(key.select("aes_key").limit(1)))
+    one = key.select("aes_key", "aes_pad").limit(1)
+    return df.withColumns({"aes_key": one.select("aes_key").scalar(), "aes_pad": one.select("aes_pad").scalar()})

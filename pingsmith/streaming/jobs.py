@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,6 +61,12 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise err
 
 
+def run_all_until_caught_up(queries) -> None:
+    """Wait for several concurrently running available-now queries."""
+    for q in queries:
+        run_until_caught_up(q)
+
+
 def append_to_files(
     df: DataFrame, out_path: str, checkpoint: str, partition_by: tuple[str, ...] = (), available_now: bool = True
 ) -> StreamingQuery:
@@ -209,6 +216,32 @@ def event_counts_watermarked_stream(
 # ------------------------------------------------------------------ profile
 
 
+def batch_partials(
+    df: DataFrame, builders: dict, state_root: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Write each micro-batch's partial aggregates to ``{state_root}/{name}/batch={id}``.
+
+    The folder is named by the batch id and overwritten, so a batch replayed after a
+    stop replaces its own output and nothing is counted twice. The partials are
+    mergeable (sums, minima, maxima), so the current state is their re-aggregation;
+    nothing is held in executor memory between batches.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Several partials read the same micro-batch: read its files once.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for name, build in builders.items():
+                build(batch).write.mode("overwrite").parquet(f"{state_root}/{name}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def profile_state_streams(
     spark: SparkSession,
     pings_path: str,
@@ -223,39 +256,64 @@ def profile_state_streams(
 ) -> list[StreamingQuery]:
     """Keep the profile's four mergeable inputs current from the ping and usage streams.
 
-    Each is a per-key partial aggregate (usage per client-day, search sums per
-    client-day and engine, enrolments and events per client-day) held in the state
-    store. None depends on the cohort, so a client's first-seen day moving later or
-    earlier only changes how :func:`profile_from_state` combines them.
+    Per batch: usage partials per client-day, search sums per client-day and engine,
+    enrolment and event partials per client-day. None depends on the cohort, so a
+    client's first-seen day moving later or earlier only changes how
+    :func:`profile_from_state` combines them.
     """
     usage = read_stream(spark, usage_path, USAGE_SCHEMA, max_files).where(
         (F.col("submission_date_s3") > F.lit(since)) & F.col("client_id").isNotNull()
     )
-    enrol = X.enrolments(
-        study_pings_stream(spark, pings_path, X.ENROLMENT_DOC_TYPE, application, max_files), addon_id, day_column="day"
-    )
-    events = X.experiment_events(
-        study_pings_stream(spark, pings_path, X.EVENT_DOC_TYPE, application, max_files), key, addon_id, day_column="day"
+    pings = read_stream(spark, pings_path, PING_SCHEMA, max_files).where(
+        F.col("docType").isin(X.ENROLMENT_DOC_TYPE, X.EVENT_DOC_TYPE) & (F.col("appName") == F.lit(application))
     )
-    parts = {
-        "usage": R.usage_partials(usage),
-        "search": R.search_sums(usage, R.USAGE_KEYS),
-        "enrolments": R.enrolment_partials(enrol),
-        "events": R.event_partials(events),
-    }
+
+    def enrolments(batch: DataFrame) -> DataFrame:
+        rows = X.enrolments(batch.where(F.col("docType") == X.ENROLMENT_DOC_TYPE), addon_id, day_column="day")
+        return R.enrolment_partials(rows)
+
+    def events(batch: DataFrame) -> DataFrame:
+        rows = X.experiment_events(batch.where(F.col("docType") == X.EVENT_DOC_TYPE), key, addon_id, day_column="day")
+        return R.event_partials(rows)
+
     return [
-        snapshot_aggregate(df, f"{state_root}/{name}", f"{checkpoint_root}/{name}") for name, df in parts.items()
+        batch_partials(
+            usage,
+            {"usage": R.usage_partials, "search": lambda b: R.search_sums(b, R.USAGE_KEYS)},
+            state_root,
+            f"{checkpoint_root}/usage",
+        ),
+        batch_partials(pings, {"enrolments": enrolments, "events": events}, state_root, f"{checkpoint_root}/pings"),
     ]
 
 
+def merged_state(spark: SparkSession, state_root: str) -> dict[str, DataFrame]:
+    """The per-batch partials re-aggregated into one row per key."""
+    read = {n: spark.read.parquet(f"{state_root}/{n}").drop("batch") for n in ("usage", "search", "enrolments", "events")}
+    usage = read["usage"].groupBy(*R.USAGE_KEYS).agg(
+        F.max("attrs").alias("attrs"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("n_true", "n_false", "n_null")],
+        F.sum("seconds").alias("seconds"),
+    )
+    search = read["search"].groupBy(*R.USAGE_KEYS, "engine", "source").agg(F.sum("searches").alias("searches"))
+    enrol = read["enrolments"].groupBy(*R.EVENT_KEYS).agg(
+        F.sum("n_enrol").cast("bigint").alias("n_enrol"), F.max("enrol_attrs").alias("enrol_attrs")
+    )
+    events = read["events"].groupBy(*R.EVENT_KEYS).agg(
+        F.max("partner_client_id").alias("partner_client_id"),
+        *[F.sum(name).cast("bigint").alias(name) for name, _ in R.EVENT_COUNTS],
+        F.min("first_date").alias("first_date"),
+    )
+    return {"usage": usage, "search": search, "enrolments": enrol, "events": events}
+
+
 def profile_from_state(
     spark: SparkSession, state_root: str, lookback_days: int = R.LOOKBACK_DAYS,
     dedupe_enrolments: bool = False, compat: bool = False,
 ) -> DataFrame:
     """The profile assembled from the stored partial aggregates (same rules as the batch job)."""
-    usage, search, enrol, events = (
-        spark.read.parquet(f"{state_root}/{n}") for n in ("usage", "search", "enrolments", "events")
-    )
+    state = merged_state(spark, state_root)
+    usage, search, enrol, events = (state[n] for n in ("usage", "search", "enrolments", "events"))
     cohort = R.first_seen_from_partials(events, enrol)
 
     def in_window(df: DataFrame) -> DataFrame:

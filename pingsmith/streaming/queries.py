@@ -81,8 +81,9 @@ def ping_dedup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def ping_lines_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     d = StudyData(spark, base_dir)
     root = fresh_dir(spark, "lines-stream")
-    for q in J.ping_lines_stream(spark, d.path("ping_lines"), f"{root}/pings", f"{root}/quarantine", f"{root}/checkpoint"):
-        J.run_until_caught_up(q)
+    J.run_all_until_caught_up(
+        J.ping_lines_stream(spark, d.path("ping_lines"), f"{root}/pings", f"{root}/quarantine", f"{root}/checkpoint")
+    )
     return flatten_pings(spark.read.schema(PING_SCHEMA).parquet(f"{root}/pings"))
 
 
@@ -92,8 +93,7 @@ def profile_daily_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     queries = J.profile_state_streams(
         spark, d.path("pings"), d.path("main_summary"), d.key, f"{root}/state", f"{root}/checkpoint", d.since
     )
-    for q in queries:
-        J.run_until_caught_up(q)
+    J.run_all_until_caught_up(queries)
     J.profile_from_state(spark, f"{root}/state", d.lookback_days).write.parquet(f"{root}/profile")
     return spark.read.parquet(f"{root}/profile")
 

@@ -35,7 +35,5 @@ def test_no_python_evaluation_or_quadratic_join(spark, name):
     plan = plan_text(getattr(Q, name)(spark, data_dir("sf0.001")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct"):
         assert node not in plan
-    # The only nested-loop join allowed is the broadcast of a single aggregated or key row.
-    for line in plan.splitlines():
-        if "BroadcastNestedLoopJoin" in line:
-            assert "Cross" in line or "Inner" in line
+    # Single values (the key, grand totals) arrive as scalar subqueries, not joins.
+    assert "BroadcastNestedLoopJoin" not in plan
