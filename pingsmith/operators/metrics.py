@@ -239,11 +239,19 @@ def partner_search_activity(typed: DataFrame, id_map: DataFrame) -> DataFrame:
 
 
 def enrolled_vs_other_usage(usage: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Daily clients and hours for the cohort and for everyone else.
+
+    Usage is reduced to one row per (day, client) before it meets the cohort, so a
+    client with a large share of the rows adds one row per day to the join.
+    """
+    per_client = usage.where(_has_client()).groupBy(F.col("submission_date_s3").alias("day"), "client_id").agg(
+        C.exact_sum(F.coalesce(F.col("subsession_length"), F.lit(0))).alias("seconds")
+    )
     members = cohort.select("client_id", F.lit("cohort").alias("cohort"))
-    rows = usage.where(_has_client()).join(members, "client_id", "left")
-    agg = rows.groupBy(
-        F.col("submission_date_s3").alias("day"), F.coalesce("cohort", F.lit("other")).alias("cohort")
-    ).agg(F.count_distinct("client_id").alias("clients"), _hours(F.col("subsession_length")).alias("hours"))
+    tagged = per_client.join(members, "client_id", "left")
+    agg = tagged.groupBy("day", F.coalesce("cohort", F.lit("other")).alias("cohort")).agg(
+        F.count(F.lit(1)).alias("clients"), C.hours_from_seconds(F.sum("seconds")).alias("hours")
+    )
     return agg.withColumn("hours_per_client", C.ratio(F.col("hours"), F.col("clients")))
 
 

@@ -1,4 +1,4 @@
-"""Models over the profile: usage segments and uninstall risk, trained with Spark ML.
+"""Models over the study data: usage segments (k-means) and uninstall risk (boosted trees), trained with Spark ML.
 
 Features are built with DataFrame aggregations; training and scoring run in Spark
 ML's distributed estimators, so nothing is collected but the fitted model.
@@ -7,7 +7,7 @@ ML's distributed estimators, so nothing is collected but the fitted model.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -97,8 +97,12 @@ UNINSTALL_FEATURES = (
     "week_searches",
     "week_default_share",
     "week_negative_rows",
+    "week_last_offset",
+    "week_late_days",
+    "week_late_hours",
     "enrol_rows",
     "enrol_days",
+    "enrol_span_days",
     "has_addon_share",
     "telemetry_share",
 )
@@ -116,18 +120,36 @@ def uninstall_features(cohort: DataFrame, usage: DataFrame, enrolment_rows: Data
     searches = F.aggregate(
         C.search_entries(F.col("search_counts")), F.lit(0).cast("bigint"), lambda a, e: a + e.getField("count")
     )
+    # One row per (client, usage day) before the join, so a very active client adds
+    # one row per day rather than every usage row.
+    daily = (
+        usage.where(F.col("client_id").isNotNull())
+        .groupBy("client_id", C.parse_day(F.col("submission_date_s3")).alias("d"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            C.exact_sum(F.coalesce("subsession_length", F.lit(0))).alias("seconds"),
+            F.sum(searches).alias("searches"),
+            F.sum(F.col("is_default_browser").cast("int")).alias("default_true"),
+            F.count("is_default_browser").alias("default_known"),
+            F.count_if(F.col("subsession_length") < 0).alias("negative"),
+        )
+    )
+    offset = F.datediff("d", "d0")
+    late = offset >= 4
     week = (
-        usage.join(pop, "client_id")
-        .withColumn("d", C.parse_day(F.col("submission_date_s3")))
-        .where((F.datediff("d", "d0") >= 0) & (F.datediff("d", "d0") <= 6))
+        daily.join(pop, "client_id")
+        .where((offset >= 0) & (offset <= 6))
         .groupBy("client_id")
         .agg(
-            F.count(F.lit(1)).cast("double").alias("week_rows"),
-            F.count_distinct("d").cast("double").alias("week_days"),
-            C.hours_from_seconds(C.exact_sum(F.coalesce("subsession_length", F.lit(0)))).alias("week_hours"),
-            F.sum(searches).cast("double").alias("week_searches"),
-            F.avg(F.col("is_default_browser").cast("double")).alias("week_default_share"),
-            F.count_if(F.col("subsession_length") < 0).cast("double").alias("week_negative_rows"),
+            F.sum("rows").cast("double").alias("week_rows"),
+            F.count(F.lit(1)).cast("double").alias("week_days"),
+            C.hours_from_seconds(F.sum("seconds")).alias("week_hours"),
+            F.sum("searches").cast("double").alias("week_searches"),
+            (F.sum("default_true") / F.sum("default_known")).cast("double").alias("week_default_share"),
+            F.sum("negative").cast("double").alias("week_negative_rows"),
+            F.max(offset).cast("double").alias("week_last_offset"),
+            F.count_if(late).cast("double").alias("week_late_days"),
+            C.hours_from_seconds(F.sum(F.when(late, F.col("seconds")).otherwise(F.lit(0)))).alias("week_late_hours"),
         )
     )
     enrol = (
@@ -136,6 +158,7 @@ def uninstall_features(cohort: DataFrame, usage: DataFrame, enrolment_rows: Data
         .agg(
             F.count(F.lit(1)).cast("double").alias("enrol_rows"),
             F.count_distinct("day").cast("double").alias("enrol_days"),
+            F.datediff(F.max(C.parse_day(F.col("day"))), F.min(C.parse_day(F.col("day")))).cast("double").alias("enrol_span_days"),
             F.avg(F.col("has_addon").cast("double")).alias("has_addon_share"),
             F.avg(F.col("telemetry_enabled").cast("double")).alias("telemetry_share"),
         )
@@ -155,13 +178,14 @@ def uninstall_features(cohort: DataFrame, usage: DataFrame, enrolment_rows: Data
 
 
 def train_uninstall_model(features: DataFrame, seed: int = 7) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the training split; return the model and every client scored with its split."""
+    """Fit shallow gradient-boosted trees on the training split (about 70% of clients,
+    chosen by a hash of the client ID); return the model and every client scored with
+    its split."""
     rows = features.withColumn("split", F.when(hold_out(F.col("client_id")), "test").otherwise("train"))
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=list(UNINSTALL_FEATURES), outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
+            VectorAssembler(inputCols=list(UNINSTALL_FEATURES), outputCol="features"),
+            GBTClassifier(featuresCol="features", labelCol="label", maxDepth=2, maxIter=60, stepSize=0.05, seed=seed),
         ]
     )
     model = pipeline.fit(rows.where(F.col("split") == "train"))
