@@ -12,11 +12,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingsmith.functions import columns as C
 from pingsmith.operators.sampling import hold_out
+from pingsmith.session import work_root
 
 SEGMENT_FEATURES = ("log_hours", "log_searches", "default_share", "active_days", "hours_per_day")
 
@@ -48,7 +49,10 @@ def client_usage_segments(profile: DataFrame, k: int = 4, seed: int = 11) -> Dat
     A segment is named after its centre: 'inactive' (no usage days), 'searcher'
     (most searches), 'heavy' (most hours among the rest) and 'light' otherwise.
     """
-    feats = client_usage_features(profile)
+    # The estimators pass over their input many times: materialise the features once in
+    # the shared checkpoint folder so each pass reads them instead of re-running the profile.
+    work_root(profile.sparkSession)
+    feats = client_usage_features(profile).checkpoint()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="raw"),
@@ -181,7 +185,8 @@ def train_uninstall_model(features: DataFrame, seed: int = 7) -> tuple[PipelineM
     """Fit shallow gradient-boosted trees on the training split (about 70% of clients,
     chosen by a hash of the client ID); return the model and every client scored with
     its split."""
-    rows = features.withColumn("split", F.when(hold_out(F.col("client_id")), "test").otherwise("train"))
+    work_root(features.sparkSession)
+    rows = features.withColumn("split", F.when(hold_out(F.col("client_id")), "test").otherwise("train")).checkpoint()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(UNINSTALL_FEATURES), outputCol="features"),
@@ -201,6 +206,13 @@ def held_out_auc(scored: DataFrame) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(test)
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Store the fitted pipeline at a new path; its assembler stage records the feature list."""
-    model.write().save(path)
+def save_model(model: PipelineModel, path: str, scored: DataFrame | None = None) -> None:
+    """Store the fitted pipeline at a new path, with its feature list and, given the
+    scored clients, the held-out area under the ROC curve (``{path}/report``)."""
+    model.write().save(f"{path}/model")
+    auc = held_out_auc(scored) if scored is not None else None
+    spark = SparkSession.getActiveSession()
+    report = spark.createDataFrame(
+        [(list(UNINSTALL_FEATURES), auc)], "features array<string>, held_out_auc double"
+    )
+    report.coalesce(1).write.json(f"{path}/report")

@@ -312,7 +312,7 @@ def uninstall_model(spark: SparkSession, base_dir: str) -> DataFrame:
     d = _data(spark, base_dir)
     feats = ML.uninstall_features(d.cohort, d.usage, d.enrolment_rows(), d.experiment_rows(decrypt=False))
     model, scored = ML.train_uninstall_model(feats)
-    ML.save_model(model, fresh_dir(spark, "uninstall-model"))
+    ML.save_model(model, fresh_dir(spark, "uninstall-model"), scored)
     return scored
 
 
