@@ -65,3 +65,15 @@ def write_days(
         .parquet(path)
     )
     return path
+
+
+def write_csv_text(df: DataFrame, path: str) -> str:
+    """Write text columns as CSV with a header, keeping surrounding spaces; NULL is an
+    empty unquoted field and empty text a quoted one, so reading it back is exact."""
+    (
+        df.write.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    return path

@@ -57,15 +57,29 @@ def read_usage(spark: SparkSession, root: str, since: str | None = None) -> Data
     return df
 
 
+# A text that never occurs in the log, so that only unquoted empty CSV fields read as NULL.
+CSV_NULL_MARKER = "\u0000"
+
+
 def read_search_log(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """The partner search log with every column as text, bound by column name.
 
-    A CSV with a header is read without type inference; a Parquet copy is read as is.
+    A CSV with a header is read without type inference, keeping surrounding spaces,
+    quoted line breaks and the difference between an empty quoted field ("" reads as
+    empty text) and an empty unquoted one (NULL). A Parquet copy is read as is.
     Columns are selected by name, because a declared CSV schema would bind by position.
     """
     fmt = fmt or ("csv" if path.endswith(".csv") else "parquet")
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        raw = (
+            spark.read.option("header", True)
+            .option("inferSchema", False)
+            .option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", CSV_NULL_MARKER)
+            .csv(path)
+        )
     else:
         raw = spark.read.parquet(path)
     present = set(raw.columns)
