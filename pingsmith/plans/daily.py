@@ -47,8 +47,9 @@ def enrolments_for_day(data: StudyData, day: str) -> DataFrame:
 
 
 def experiment_events_for_day(data: StudyData, day: str) -> DataFrame:
+    key = data.key  # checked before the pings are touched
     pings = data.pings(X.EVENT_DOC_TYPE, day, data.application)
-    return X.experiment_events(pings, data.key, data.addon_id)
+    return X.experiment_events(pings, key, data.addon_id)
 
 
 def container_events_for_day(data: StudyData, day: str) -> DataFrame:

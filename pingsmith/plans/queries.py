@@ -25,8 +25,10 @@ from pingsmith.plans import backfill as BF
 from pingsmith.plans import daily as D
 from pingsmith.plans import ingest as I
 from pingsmith.plans import profile_merge as PM
+from pingsmith.plans import state_tables as ST
 from pingsmith.session import fresh_dir
 from pingsmith.sources.pings import PARTITION_COLUMNS, PING_SCHEMA, flatten_pings
+from pingsmith.sources.sinks import table_path
 from pingsmith.sources.study import StudyData
 from pingsmith.sources.tables import key_check
 
@@ -47,7 +49,8 @@ def enrolments_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def experiment_events_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """The experiment-event table's rows (partner IDs decrypted) for every submission day."""
     d = _data(spark, base_dir)
-    return X.experiment_events(d.pings(X.EVENT_DOC_TYPE, None, d.application), d.key, d.addon_id)
+    key = d.key  # checked before the pings are touched
+    return X.experiment_events(d.pings(X.EVENT_DOC_TYPE, None, d.application), key, d.addon_id)
 
 
 def container_events_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,7 +60,11 @@ def container_events_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def search_log_typed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _data(spark, base_dir).search_typed
+    """Replace the typed search table (one file) in a fresh folder and return what it stored."""
+    d = _data(spark, base_dir)
+    root = fresh_dir(spark, "search")
+    D.run_search_log(d, root)
+    return spark.read.parquet(table_path(root, D.SEARCH_TABLE))
 
 
 def search_log_strict_bools(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,7 +105,9 @@ def experiment_client_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _data(spark, base_dir).profile()
+    """Replace the profile table (declared schema, one file) in a fresh folder and return what it stored."""
+    path = ST.write_profile(_data(spark, base_dir), f"{fresh_dir(spark, 'profile')}/profile_daily")
+    return spark.read.parquet(path)
 
 
 def profile_daily_compat(spark: SparkSession, base_dir: str) -> DataFrame:

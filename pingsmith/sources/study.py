@@ -130,9 +130,11 @@ class StudyData:
 
     def experiment_rows(self, day=None, decrypt: bool = True) -> DataFrame:
         """Experiment-event rows; without ``decrypt`` the partner columns are left out of the plan."""
-        pings = self.pings(X.EVENT_DOC_TYPE, day, self.application)
         if decrypt:
-            return X.experiment_events(pings, self.key, self.addon_id, day_column="day")
+            key = self.key  # checked before the pings are touched
+            pings = self.pings(X.EVENT_DOC_TYPE, day, self.application)
+            return X.experiment_events(pings, key, self.addon_id, day_column="day")
+        pings = self.pings(X.EVENT_DOC_TYPE, day, self.application)
         return X.experiment_events_plain(pings, self.addon_id, day_column="day")
 
     def container_rows(self, day=None) -> DataFrame:

@@ -8,7 +8,7 @@ from pingsmith.plans import queries as Q
 from tests.conftest import data_dir
 
 BATCH = [n for n, f in inspect.getmembers(Q, inspect.isfunction) if f.__module__ == Q.__name__ and not n.startswith("_")]
-WRITERS = {"daily_extract", "extract_backfill_resume", "profile_daily_upsert", "pings_dedup", "pings_json_ingest", "uninstall_model", "partner_identity_components", "client_usage_segments"}
+WRITERS = {"profile_daily", "search_log_typed", "daily_extract", "extract_backfill_resume", "profile_daily_upsert", "pings_dedup", "pings_json_ingest", "uninstall_model", "partner_identity_components", "client_usage_segments"}
 
 
 def plan_text(df) -> str:
