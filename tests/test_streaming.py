@@ -1,6 +1,5 @@
 """Streams give the batch results, in any batch size, and restart without loss or duplicates."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F
