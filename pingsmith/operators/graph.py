@@ -1,10 +1,15 @@
 """Connected components of the client-to-partner-ID graph.
 
-Min-label propagation on the bipartite graph: every partner takes the smallest
-label of its clients, then every client the smallest label of its partners, until
-no label changes. Each round is two grouped aggregations over the edge list; the
-labels are checkpointed to the shared folder after every round, which keeps the
-lineage one round long, so a lost executor recomputes at most one round.
+Min-label propagation on the bipartite graph with pointer jumping: every partner
+takes the smallest label of its clients, every client the smallest label of its
+partners, and then every client takes its label's own label (labels are client
+IDs of the same component, so this stays inside the component and only ever
+lowers a label). Jumping roughly doubles how far a label travels per round, so a
+long chain needs about log2(length) rounds instead of length / 2. Each round is
+two grouped aggregations over the edge list and one join of the labels with
+themselves; the labels are checkpointed to the shared folder after every round,
+which keeps the lineage one round long, so a lost executor recomputes at most one
+round.
 """
 
 from __future__ import annotations
@@ -29,9 +34,13 @@ def client_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
     for _ in range(max_rounds):
         partner_label = links.join(labels, "client_id").groupBy("partner_client_id").agg(F.min("label").alias("p_label"))
         offered = links.join(partner_label, "partner_client_id").groupBy("client_id").agg(F.min("p_label").alias("offer"))
-        updated = labels.join(offered, "client_id", "left").select(
+        propagated = labels.join(offered, "client_id", "left").select(
             "client_id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
         )
+        label_of_label = propagated.select(F.col("client_id").alias("label"), F.col("label").alias("jump"))
+        updated = propagated.join(label_of_label, "label", "left").select(
+            "client_id", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label")
+        )
         updated = updated.checkpoint()
         changed = updated.join(labels.withColumnRenamed("label", "old"), "client_id").where(
             F.col("label") != F.col("old")

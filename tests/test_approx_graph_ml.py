@@ -129,3 +129,12 @@ def test_usage_segments_cover_every_profiled_client(spark):
     seg = ML.client_usage_segments(d.profile())
     assert seg.count() == d.profile().select("client_id").distinct().count()
     assert set(r["segment_name"] for r in seg.select("segment_name").distinct().collect()) <= {"inactive", "searcher", "heavy", "light"}
+
+
+def test_long_chain_converges_in_logarithmic_rounds(spark):
+    # A made-up chain of 64 clients linked through shared partner IDs; plain propagation needs ~64 rounds.
+    n = 64
+    edges = [(f"c{i:03d}", f"p{i:03d}") for i in range(n)] + [(f"c{i + 1:03d}", f"p{i:03d}") for i in range(n - 1)]
+    df = spark.createDataFrame(edges, "client_id string, partner_client_id string")
+    labels = G.client_components(df, max_rounds=10)
+    assert {r["component"] for r in labels.collect()} == {"c000"}
