@@ -450,3 +450,46 @@ def event_timing_client_day(experiment_rows: DataFrame) -> DataFrame:
         F.max("t").alias("last_client_time"),
         F.count_if(F.coalesce(late, F.lit(False))).alias("late_events"),
     )
+
+
+def partner_link_coverage_daily(experiment_rows: DataFrame, typed_log: DataFrame) -> DataFrame:
+    """Per submission day: experiment events, events carrying a partner ID, distinct
+    partner IDs, and how many of those IDs occur in the partner's search log.
+
+    Tracks whether telemetry and the partner log can still be joined (a wrong key or
+    a format change shows up as a falling linked share).
+    """
+    has_id = F.length("partner_client_id") > 0
+    logged = (
+        typed_log.where(has_id).select("partner_client_id").distinct().withColumn("in_log", F.lit(True))
+    )
+    events = experiment_rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.coalesce(has_id, F.lit(False))).alias("events_with_partner")
+    )
+    ids = experiment_rows.where(has_id).select("day", "partner_client_id").distinct()
+    linked = (
+        ids.join(logged, "partner_client_id", "left")
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("partner_ids"), F.count_if(F.col("in_log")).alias("linked_ids"))
+    )
+    out = events.join(linked, "day", "left").select(
+        "day",
+        "events",
+        "events_with_partner",
+        F.coalesce("partner_ids", F.lit(0)).cast("bigint").alias("partner_ids"),
+        F.coalesce("linked_ids", F.lit(0)).cast("bigint").alias("linked_ids"),
+    )
+    return out.withColumn("linked_share", C.ratio(F.col("linked_ids"), F.col("partner_ids")))
+
+
+def enrolment_to_event_lag(enrolment_rows: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Per cohort client: its first enrolment ping's day, its first experiment day and
+    the days between them (NULL when either is not a valid day; negative when events
+    were reported before the enrolment arrived)."""
+    first_enrolment = (
+        enrolment_rows.where(_has_client()).groupBy("client_id").agg(F.min("day").alias("first_enrolment_day"))
+    )
+    lag = F.datediff(C.parse_day(F.col("first_day")), C.parse_day(F.col("first_enrolment_day")))
+    return cohort.join(first_enrolment, "client_id").select(
+        "client_id", "first_enrolment_day", "first_day", lag.cast("bigint").alias("lag_days")
+    )

@@ -388,3 +388,16 @@ def pings_json_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     root = fresh_dir(spark, "json-ingest")
     I.ingest_ping_lines(spark, d.ping_lines, f"{root}/pings", f"{root}/quarantine")
     return I.flat_store(spark, f"{root}/pings")
+
+
+# ------------------------------------------------------------------ linkage and timing
+
+
+def partner_link_coverage_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _data(spark, base_dir)
+    return M.partner_link_coverage_daily(d.experiment_rows(), d.search_typed)
+
+
+def enrolment_to_event_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _data(spark, base_dir)
+    return M.enrolment_to_event_lag(d.enrolment_rows(), d.cohort)

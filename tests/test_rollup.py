@@ -127,3 +127,21 @@ def test_usage_side_hot_client_is_exact(spark, tmp_path):
     assert r["is_default_browser"] is True
     assert list(r["search_counts"].values()) == [3000]
     assert pd.notna(r["channel"])
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_partner_link_coverage_equals_brute_force(spark, table_set):
+    from pingsmith.operators import metrics as M
+
+    d = StudyData(spark, data_dir(table_set))
+    events = d.experiment_rows().select("day", "partner_client_id").toPandas()
+    logged = {p for p in d.search_typed.select("partner_client_id").toPandas()["partner_client_id"] if p}
+    got = {r["day"]: r for r in M.partner_link_coverage_daily(d.experiment_rows(), d.search_typed).collect()}
+    assert set(got) == set(events["day"])
+    for day, g in events.groupby("day"):
+        ids = {p for p in g["partner_client_id"] if isinstance(p, str) and p}
+        r = got[day]
+        assert r["events"] == len(g)
+        assert r["events_with_partner"] == sum(1 for p in g["partner_client_id"] if isinstance(p, str) and p)
+        assert r["partner_ids"] == len(ids)
+        assert r["linked_ids"] == len(ids & logged)
