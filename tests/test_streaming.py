@@ -82,3 +82,27 @@ def test_json_line_stream_equals_batch_ingest(spark, tmp_root):
 
     streamed = SQ.ping_lines_stream(spark, data_dir("sf0.01"))
     assert not diff(got.collect(), streamed.collect())
+
+
+def test_experiment_and_container_streams_equal_batch(spark, landing, tmp_root):
+    d = StudyData(spark, data_dir("sf0.01"))
+    J.run_until_caught_up(J.experiment_events_stream(spark, f"{landing}/pings", d.key, f"{tmp_root}/x", f"{tmp_root}/xc", max_files=3))
+    J.run_until_caught_up(J.container_events_stream(spark, f"{landing}/pings", f"{tmp_root}/c", f"{tmp_root}/cc", max_files=3))
+    events = spark.read.parquet(f"{tmp_root}/x").withColumn("submission", F.col("submission").cast("string"))
+    expected = d.experiment_rows().withColumnRenamed("day", "submission")
+    assert not diff(events.select(*expected.columns).collect(), expected.collect())
+    containers = spark.read.parquet(f"{tmp_root}/c").withColumn("submission_date", F.col("submission_date").cast("string"))
+    expected = d.container_rows().withColumnRenamed("day", "submission_date")
+    assert not diff(containers.select(*expected.columns).collect(), expected.collect())
+
+
+def test_watermarked_hours_only_emit_closed_hours(spark, landing, tmp_root):
+    J.run_until_caught_up(J.event_counts_watermarked_stream(spark, f"{landing}/pings", f"{tmp_root}/h", f"{tmp_root}/hc"))
+    hours = spark.read.parquet(f"{tmp_root}/h")
+    assert hours.where("hour_end <= hour_start or events <= 0").count() == 0
+    assert hours.count() == hours.select("hour_start", "event").distinct().count()
+    d = StudyData(spark, data_dir("sf0.01"))
+    from pingsmith.functions import columns as C
+
+    timed = d.experiment_rows(decrypt=False).where(C.parse_iso_millis(F.col("client_timestamp")).isNotNull()).count()
+    assert 0 < hours.agg(F.sum("events")).first()[0] <= timed
