@@ -145,9 +145,9 @@ def require_usable_key(key_lines: DataFrame) -> DataFrame:
 def with_key(df: DataFrame, key: DataFrame) -> DataFrame:
     """Attach the one-row key (``aes_key``, ``aes_pad``) to every row of ``df``.
 
-    Each is a scalar subquery over the one-row key: Spark evaluates it once and hands
-    the value to every task, with no join and no shuffle of ``df``; the plan shows only
-    the subquery, never the key text.
+    Both come from one scalar subquery over the one-row key: Spark evaluates it once
+    and hands the value to every task, with no join and no shuffle of ``df``; the plan
+    shows only the subquery, never the key text.
     """
-    one = key.select("aes_key", "aes_pad").limit(1)
-    return df.withColumns({"aes_key": one.select("aes_key").scalar(), "aes_pad": one.select("aes_pad").scalar()})
+    both = key.select(F.struct("aes_key", "aes_pad").alias("k")).limit(1).scalar()
+    return df.withColumns({"aes_key": both.getField("aes_key"), "aes_pad": both.getField("aes_pad")})
