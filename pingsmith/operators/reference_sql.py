@@ -13,5 +13,15 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+# Queries whose results hold maps, arrays or structs. Engines return such values in
+# different shapes (DuckDB maps as key and value lists, Spark maps as dicts), so only a
+# comparison that understands nesting can match them; the tests use one.
+NESTED_OUTPUTS = frozenset({"usage_client_day", "agg_map_sum", "cohort_usage_window", "select_since"})
+
+
+def reference_sql(include_nested: bool = True) -> dict[str, str]:
+    return {
+        p.stem: p.read_text()
+        for p in sorted(HERE.glob("*.sql"))
+        if include_nested or p.stem not in NESTED_OUTPUTS
+    }
