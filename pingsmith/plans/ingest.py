@@ -3,9 +3,8 @@
 Identical lines are counted first (partial aggregation, so a line repeated many
 times costs one row per task), parsed once per distinct text, and expanded back to
 one row per copy with an identity ``(text hash, copy number)``. Rows whose identity
-is already in the store or the quarantine are skipped, so ingesting the same input
-again adds nothing, and a run stopped between its two writes completes cleanly
-when restarted.
+is already stored are skipped, so ingesting the same input again adds nothing, and
+a run stopped between its two writes completes cleanly when restarted.
 """
 
 from __future__ import annotations
@@ -25,9 +24,9 @@ QUARANTINE_SCHEMA = T.StructType(
 STORE_SCHEMA = T.StructType(PING_SCHEMA.fields + [T.StructField(LINE_ID, T.StringType())])
 
 
-def _existing_ids(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def _existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
-        return spark.read.schema(schema).parquet(path).select(LINE_ID)
+        return spark.read.schema(schema).parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
@@ -41,32 +40,40 @@ def counted_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     return counted.withColumn("text_id", F.sha2(F.concat(marker, F.coalesce("value", F.lit(""))), 256))
 
 
-def new_parsed_lines(spark: SparkSession, lines: DataFrame, store_path: str, quarantine_path: str, column: str = "value") -> DataFrame:
-    """Parsed lines, one row per copy, minus those whose identity is already stored."""
+def parsed_copies(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Every input line parsed (once per distinct text), one row per copy, with its identity."""
     parsed = parse_ping_lines(counted_lines(lines, column), "value", keep=("text_id", "copies"))
-    copies = parsed.select(
-        "*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
-    ).withColumn(LINE_ID, F.concat_ws("#", "text_id", F.col("copy").cast("string")))
-    for path, schema in ((store_path, STORE_SCHEMA), (quarantine_path, QUARANTINE_SCHEMA)):
-        seen = _existing_ids(spark, path, schema)
-        if seen is not None:
-            copies = copies.join(seen, LINE_ID, "left_anti")
-    return copies
+    return parsed.select("*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).withColumn(
+        LINE_ID, F.concat_ws("#", "text_id", F.col("copy").cast("string"))
+    )
 
 
 def ingest_ping_lines(
     spark: SparkSession, lines: DataFrame, store_path: str, quarantine_path: str, column: str = "value"
 ) -> None:
     """Append new accepted lines to the store (partitioned like the ping store) and new
-    rejected lines, unchanged, with their reason, to the quarantine."""
-    parsed = new_parsed_lines(spark, lines, store_path, quarantine_path, column)
+    rejected lines, unchanged, with their reason, to the quarantine.
+
+    A line is new when its identity is not yet stored. Accepted lines are checked only
+    against the store partitions they fall into (a semi join on the partition
+    columns, which lets Spark prune the rest of the store); rejected lines against
+    the quarantine.
+    """
     # Both writes read the same parsed lines; keep them (spilling to disk if needed)
     # rather than parse twice. A lost block is recomputed from its lineage.
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parsed_copies(lines, column).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = accepted_pings(parsed, keep=(LINE_ID,))
+        stored = _existing(spark, store_path, STORE_SCHEMA)
+        if stored is not None:
+            dims = list(PARTITION_COLUMNS)
+            touched = stored.select(*dims, LINE_ID).join(accepted.select(*dims).distinct(), dims, "left_semi")
+            accepted = accepted.join(touched, [*dims, LINE_ID], "left_anti")
         accepted.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store_path)
         rejected = parsed.where(F.col("reason").isNotNull()).select(F.col("line").alias("value"), "reason", LINE_ID)
+        quarantined = _existing(spark, quarantine_path, QUARANTINE_SCHEMA)
+        if quarantined is not None:
+            rejected = rejected.join(quarantined.select(LINE_ID), LINE_ID, "left_anti")
         rejected.write.mode("append").parquet(quarantine_path)
     finally:
         parsed.unpersist()
