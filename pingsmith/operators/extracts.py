@@ -206,11 +206,20 @@ AUTOCOMPLETE_SELECTION = "autocomplete"
 SEARCH_PAGE_SELECTION = "query"
 
 
-def search_log_spec(flag_parser=C.truthy) -> TableSpec:
-    """The 17-column typed search table; ``flag_parser`` types the two flag columns."""
+# The legacy table cut partner log IDs at the two-character text backslash-pipe.
+LEGACY_PARTNER_ID_DELIMITER = "\\|"
+
+
+def search_log_spec(flag_parser=C.truthy, compat: bool = False) -> TableSpec:
+    """The 17-column typed search table; ``flag_parser`` types the two flag columns.
+
+    ``compat`` cuts the partner ID at the legacy delimiter (backslash-pipe) instead of
+    at the first pipe, reproducing the legacy table's IDs.
+    """
+    delimiter = LEGACY_PARTNER_ID_DELIMITER if compat else "|"
     return TableSpec(
         fields=[
-            Field("partner_client_id", "udid", S, C.first_token),
+            Field("partner_client_id", "udid", S, lambda c: C.first_token(c, delimiter)),
             Field("date", "start_time"),
             Field("is_search", "selection_type", B, lambda c: C.in_set(c, SEARCH_SELECTIONS)),
             Field("entry_point", "entry_point"),
@@ -231,9 +240,9 @@ def search_log_spec(flag_parser=C.truthy) -> TableSpec:
     )
 
 
-def search_log_typed(log: DataFrame) -> DataFrame:
+def search_log_typed(log: DataFrame, compat: bool = False) -> DataFrame:
     """Type the whole partner log; flags are presence tests, so 'False' and '0' read as true."""
-    return project(log, search_log_spec(C.truthy))
+    return project(log, search_log_spec(C.truthy, compat))
 
 
 def search_log_strict(log: DataFrame) -> DataFrame:

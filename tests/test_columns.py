@@ -28,17 +28,14 @@ def one_column(spark, values, dtype="string"):
 
 def test_decrypt_known_vectors(spark):
     df = spark.createDataFrame([(c, e) for c, e in VECTORS], "c string, expected string")
-    key = spark.createDataFrame([(TEST_KEY,)], "aes_key string")
-    out = df.crossJoin(key).select("expected", C.aes_ecb_decrypt_text(F.col("c"), F.col("aes_key")).alias("got"))
+    out = df.select("expected", C.aes_ecb_decrypt_text(F.col("c"), F.lit(TEST_KEY)).alias("got"))
     for row in out.collect():
         assert row["got"] == row["expected"]
 
 
 def test_decrypt_then_first_token(spark):
-    df = spark.createDataFrame([(c,) for c, _ in VECTORS], "c string").crossJoin(
-        spark.createDataFrame([(TEST_KEY,)], "aes_key string")
-    )
-    plain = C.aes_ecb_decrypt_text(F.col("c"), F.col("aes_key"))
+    df = spark.createDataFrame([(c,) for c, _ in VECTORS], "c string")
+    plain = C.aes_ecb_decrypt_text(F.col("c"), F.lit(TEST_KEY))
     got = {r["c"]: r["t"] for r in df.select("c", C.first_token(plain).alias("t")).collect()}
     assert got["wCZcA0eVdcp9aLpo8aOkEg=="] == "u42"
     assert got["1OhNoxhMKt4hl1f24IXbNA=="] == "nopipe"
@@ -138,3 +135,16 @@ def test_map_helpers_and_first_element(spark):
         C.array_first_field(F.col("a"), "event").alias("e"),
     ).collect()
     assert [tuple(r) for r in out] == [(True, "1.2", "enabled"), (False, None, None), (True, None, None), (None, None, None)]
+
+
+def test_search_log_compat_cuts_at_backslash_pipe(spark):
+    from pingsmith.operators import extracts as X
+    from pingsmith.sources.tables import SEARCH_LOG_COLUMNS
+
+    ids = ["a|1", "b\\|2", "c", None]
+    rows = [tuple([u] + [None] * (len(SEARCH_LOG_COLUMNS) - 1)) for u in ids]
+    log = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in SEARCH_LOG_COLUMNS))
+    default = [r["partner_client_id"] for r in X.search_log_typed(log).collect()]
+    legacy = [r["partner_client_id"] for r in X.search_log_typed(log, compat=True).collect()]
+    assert default == ["a", "b\\", "c", None]
+    assert legacy == ["a|1", "b", "c", None]
