@@ -212,6 +212,11 @@ def exact_sum(c: Column) -> Column:
     return F.sum(c.cast("decimal(38,0)"))
 
 
+def as_bigint(c: Column) -> Column:
+    """An exact (decimal) total as bigint; NULL only if it does not fit in 64 bits."""
+    return c.try_cast("bigint")
+
+
 def ratio(num: Column, den: Column) -> Column:
     """num / den as a double, NULL when den is 0 or NULL."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pingsmith.functions import columns as C
 from pingsmith.operators.rollup import search_sums
 
 HLL_LG_K = 16
@@ -64,7 +65,7 @@ def approx_top_engines(usage: DataFrame, min_share: float = 0.05) -> DataFrame:
     return per_engine.where(F.col("searches") >= total * F.lit(min_share)).select(
         "engine",
         F.col("searches").cast("double").alias("searches_estimate"),
-        (F.col("searches") / total).cast("double").alias("share_estimate"),
+        C.ratio(F.col("searches"), total).alias("share_estimate"),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingsmith.functions import columns as C
-from pingsmith.operators.rollup import search_sums, search_totals
+from pingsmith.operators.rollup import positive_totals, search_sums, search_totals
 
 
 
@@ -145,7 +145,7 @@ def engine_search_totals_daily(usage: DataFrame) -> DataFrame:
     agg = per_client.groupBy("day", "engine", "source").agg(
         F.sum("searches").alias("searches"), F.count_distinct("client_id").alias("clients")
     )
-    return agg.where(F.col("searches") > 0)
+    return positive_totals(agg).select("day", "engine", "source", "searches", "clients")
 
 
 def container_usage_daily(container_rows: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def container_usage_daily(container_rows: DataFrame) -> DataFrame:
         F.count_distinct("uuid").alias("users"),
         F.avg("totalContainersCount").cast("double").alias("mean_containers"),
         F.max("totalContainersCount").alias("max_containers"),
-        F.coalesce(F.sum("clickedContainerTabCount"), F.lit(0)).cast("bigint").alias("container_tab_clicks"),
+        C.as_bigint(F.coalesce(C.exact_sum(F.col("clickedContainerTabCount")), F.lit(0))).alias("container_tab_clicks"),
     )
 
 
@@ -167,7 +167,9 @@ def container_event_sources(container_rows: DataFrame) -> DataFrame:
 
 
 def _map_total(m) -> F.Column:
-    return F.aggregate(F.map_values(m), F.lit(0).cast("bigint"), lambda acc, v: acc + v)
+    """Sum of a map's values as an exact decimal."""
+    zero = F.lit(0).cast("decimal(38,0)")
+    return F.aggregate(F.map_values(m), zero, lambda acc, v: acc + v.cast("decimal(38,0)"))
 
 
 def profile_weekly(profile: DataFrame) -> DataFrame:
@@ -177,7 +179,7 @@ def profile_weekly(profile: DataFrame) -> DataFrame:
     return rows.groupBy("client_id", "week").agg(
         F.count(F.lit(1)).alias("days"),
         F.sum("session_hours").alias("session_hours"),
-        F.sum(_map_total(F.col("search_counts"))).cast("bigint").alias("searches"),
+        C.as_bigint(F.sum(_map_total(F.col("search_counts")))).alias("searches"),
         F.sum("test_installed").alias("installs"),
         F.sum("test_uninstalled").alias("uninstalls"),
         F.when(any_true == 1, True).when(any_true == 0, False).alias("has_addon"),
@@ -195,7 +197,7 @@ def client_lifetime(profile: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("profile_days"),
         F.count("session_hours").alias("usage_days"),
         F.coalesce(F.sum("session_hours"), F.lit(0.0)).alias("total_hours"),
-        F.coalesce(F.sum(_map_total(F.col("search_counts"))), F.lit(0)).cast("bigint").alias("total_searches"),
+        C.as_bigint(F.coalesce(F.sum(_map_total(F.col("search_counts"))), F.lit(0))).alias("total_searches"),
         F.coalesce(F.max(F.col("test_uninstalled") > 0), F.lit(False)).alias("uninstalled"),
     )
 
@@ -260,7 +262,7 @@ def top_engines_daily(engine_totals: DataFrame, k: int = 3) -> DataFrame:
     per_engine = (
         engine_totals.where(F.col("engine").isNotNull())
         .groupBy("day", "engine")
-        .agg(F.sum("searches").cast("bigint").alias("searches"))
+        .agg(C.as_bigint(C.exact_sum(F.col("searches"))).alias("searches"))
     )
     w = Window.partitionBy("day").orderBy(F.col("searches").desc(), F.col("engine").asc())
     ranked = per_engine.withColumn("rank", F.row_number().over(w).cast("bigint"))
@@ -404,7 +406,9 @@ def noisy_clients(pings: DataFrame, share: float = 0.05, minimum: int = 10) -> D
 
 
 def partner_vs_telemetry_searches(partner_activity: DataFrame, flat_counts: DataFrame) -> DataFrame:
-    telemetry = flat_counts.groupBy("client_id", "day").agg(F.sum("searches").cast("bigint").alias("telemetry_searches"))
+    telemetry = flat_counts.groupBy("client_id", "day").agg(
+        C.as_bigint(C.exact_sum(F.col("searches"))).alias("telemetry_searches")
+    )
     partner = partner_activity.select("client_id", "day", F.col("searches").alias("partner_searches"))
     merged = partner.join(telemetry, ["client_id", "day"], "full_outer")
     p = F.coalesce("partner_searches", F.lit(0)).cast("bigint")

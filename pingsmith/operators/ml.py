@@ -24,7 +24,9 @@ SEGMENT_FEATURES = ("log_hours", "log_searches", "default_share", "active_days",
 
 def client_usage_features(profile: DataFrame) -> DataFrame:
     """Per profiled client: hours, searches, default-browser share and activity."""
-    searches = F.aggregate(F.map_values("search_counts"), F.lit(0).cast("bigint"), lambda a, v: a + v)
+    searches = F.aggregate(
+        F.map_values("search_counts"), F.lit(0).cast("decimal(38,0)"), lambda a, v: a + v.cast("decimal(38,0)")
+    )
     agg = profile.groupBy("client_id").agg(
         F.coalesce(F.sum("session_hours"), F.lit(0.0)).alias("hours"),
         F.coalesce(F.sum(searches), F.lit(0)).cast("double").alias("searches"),
@@ -122,7 +124,9 @@ def uninstall_features(cohort: DataFrame, usage: DataFrame, enrolment_rows: Data
         F.col("d0").isNotNull()
     )
     searches = F.aggregate(
-        C.search_entries(F.col("search_counts")), F.lit(0).cast("bigint"), lambda a, e: a + e.getField("count")
+        C.search_entries(F.col("search_counts")),
+        F.lit(0).cast("decimal(38,0)"),
+        lambda a, e: a + e.getField("count").cast("decimal(38,0)"),
     )
     # One row per (client, usage day) before the join, so a very active client adds
     # one row per day rather than every usage row.
@@ -149,7 +153,7 @@ def uninstall_features(cohort: DataFrame, usage: DataFrame, enrolment_rows: Data
             F.count(F.lit(1)).cast("double").alias("week_days"),
             C.hours_from_seconds(F.sum("seconds")).alias("week_hours"),
             F.sum("searches").cast("double").alias("week_searches"),
-            (F.sum("default_true") / F.sum("default_known")).cast("double").alias("week_default_share"),
+            C.ratio(F.sum("default_true"), F.sum("default_known")).alias("week_default_share"),
             F.sum("negative").cast("double").alias("week_negative_rows"),
             F.max(offset).cast("double").alias("week_last_offset"),
             F.count_if(late).cast("double").alias("week_late_days"),

@@ -96,16 +96,24 @@ USAGE_KEYS = ["client_id", "submission_date"]
 
 def search_sums(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Search counts summed per key and (engine, source), the last duplicate in a row
-    winning and a NULL count read as 0 (totals of 0 or less kept)."""
+    winning and a NULL count read as 0 (totals of 0 or less kept).
+
+    Totals are exact decimals, so corrupt counts cannot overflow the sum.
+    """
     entries = rows.select(*keys, F.explode(C.search_entries(F.col("search_counts"))).alias("e"))
     return entries.groupBy(*keys, F.col("e.engine").alias("engine"), F.col("e.source").alias("source")).agg(
-        F.sum("e.count").alias("searches")
+        C.exact_sum(F.col("e.count")).alias("searches")
     )
 
 
+def positive_totals(sums: DataFrame) -> DataFrame:
+    """Totals above 0, as bigint."""
+    return sums.where(F.col("searches") > 0).withColumn("searches", C.as_bigint(F.col("searches")))
+
+
 def search_totals(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Like :func:`search_sums`, with totals of 0 or less dropped."""
-    return search_sums(rows, keys).where(F.col("searches") > 0)
+    """Like :func:`search_sums`, with totals of 0 or less dropped, as bigint."""
+    return positive_totals(search_sums(rows, keys))
 
 
 def search_map(totals: DataFrame, keys: list[str]) -> DataFrame:

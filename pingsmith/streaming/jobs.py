@@ -320,6 +320,6 @@ def profile_from_state(
         kept = df.join(cohort, "client_id").where(R.in_lookback(F.col("first_day"), F.col("submission_date"), lookback_days))
         return kept.drop("first_day")
 
-    usage_side = R.usage_from_partials(in_window(usage), in_window(search).where(F.col("searches") > 0))
+    usage_side = R.usage_from_partials(in_window(usage), R.positive_totals(in_window(search)))
     event_side = R.event_side_from_partials(events, enrol, dedupe_enrolments, compat)
     return R.profile_daily(usage_side, event_side)

@@ -55,7 +55,7 @@ def test_quantiles_within_rank_error(d):
 def test_top_engines_cover_every_heavy_hitter(d):
     from pingsmith.operators.rollup import search_sums
 
-    exact = search_sums(d.usage.select("search_counts"), []).where("engine is not null").groupBy("engine").agg(F.sum("searches").alias("s")).toPandas()
+    exact = search_sums(d.usage.select("search_counts"), []).where("engine is not null").groupBy("engine").agg(F.sum("searches").cast("bigint").alias("s")).toPandas()
     total = exact["s"].sum()
     got = {r["engine"]: r for r in A.approx_top_engines(d.usage).collect()}
     for _, row in exact.iterrows():
