@@ -15,18 +15,18 @@ def work_root(spark: SparkSession) -> str:
 
     On a cluster the setting must name storage every executor can reach; it is read
     from the session and never replaced. Only a local-mode session without the
-    setting gets a fresh temporary folder, recorded back into the session.
+    setting gets a fresh temporary folder, which becomes the context's checkpoint
+    folder.
     """
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a shared folder before running jobs that write state")
         root = tempfile.mkdtemp(prefix="pingsmith-work-")
-        spark.conf.set(CHECKPOINT_SETTING, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() writes under the context's checkpoint folder.
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
