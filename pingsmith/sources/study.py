@@ -159,10 +159,22 @@ class StudyData:
     def usage_side(self) -> DataFrame:
         return R.usage_client_day(self.cohort_window)
 
+    def _partials(self) -> tuple[DataFrame, DataFrame]:
+        """Per client-day partials of decrypted experiment rows and of enrolment rows."""
+        return R.event_partials(self.experiment_rows()), R.enrolment_partials(self.enrolment_rows())
+
     def event_side(self, dedupe_enrolments: bool = False, compat: bool = False) -> DataFrame:
-        return R.experiment_client_day(
-            self.enrolment_rows(), self.experiment_rows(), dedupe_enrolments, compat
-        )
+        events, enrolments = self._partials()
+        return R.event_side_from_partials(events, enrolments, dedupe_enrolments, compat)
 
     def profile(self, dedupe_enrolments: bool = False, compat: bool = False) -> DataFrame:
-        return R.profile_daily(self.usage_side, self.event_side(dedupe_enrolments, compat))
+        """The profile, with the cohort taken from the event side's own partials.
+
+        The cohort, the event side and the usage window then share two scans of the
+        ping store (one per document type) and their aggregation exchanges, instead
+        of reading the store once per use.
+        """
+        events, enrolments = self._partials()
+        cohort = R.first_seen_from_partials(events, enrolments)
+        usage = R.usage_client_day(R.cohort_usage_window(self.usage_since, cohort, self.lookback_days))
+        return R.profile_daily(usage, R.event_side_from_partials(events, enrolments, dedupe_enrolments, compat))
