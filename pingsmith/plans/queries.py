@@ -119,8 +119,7 @@ def profile_daily_dedup_enrolments(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def profile_reconcile_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = _data(spark, base_dir)
-    return R.reconcile(d.usage_side, d.event_side())
+    return R.reconcile(*_data(spark, base_dir).sides())
 
 
 def profile_daily_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -167,8 +167,8 @@ class StudyData:
         events, enrolments = self._partials()
         return R.event_side_from_partials(events, enrolments, dedupe_enrolments, compat)
 
-    def profile(self, dedupe_enrolments: bool = False, compat: bool = False) -> DataFrame:
-        """The profile, with the cohort taken from the event side's own partials.
+    def sides(self, dedupe_enrolments: bool = False, compat: bool = False) -> tuple[DataFrame, DataFrame]:
+        """The usage and event sides, with the cohort taken from the event side's partials.
 
         The cohort, the event side and the usage window then share two scans of the
         ping store (one per document type) and their aggregation exchanges, instead
@@ -177,4 +177,7 @@ class StudyData:
         events, enrolments = self._partials()
         cohort = R.first_seen_from_partials(events, enrolments)
         usage = R.usage_client_day(R.cohort_usage_window(self.usage_since, cohort, self.lookback_days))
-        return R.profile_daily(usage, R.event_side_from_partials(events, enrolments, dedupe_enrolments, compat))
+        return usage, R.event_side_from_partials(events, enrolments, dedupe_enrolments, compat)
+
+    def profile(self, dedupe_enrolments: bool = False, compat: bool = False) -> DataFrame:
+        return R.profile_daily(*self.sides(dedupe_enrolments, compat))
