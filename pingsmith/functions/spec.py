@@ -105,7 +105,9 @@ def field_column(df: DataFrame, f: Field) -> Column:
         if src_type is None:
             src = F.lit(None)
         out = f.transform(src)
-        out = out.cast(f.dtype)
+        # A transform's result is coerced like a copied value: try_cast, so text that
+        # does not fit the declared type becomes NULL instead of failing the job.
+        out = out.try_cast(f.dtype) if _castable(f.dtype) else out.cast(f.dtype)
     return out.alias(f.name)
 
 

@@ -148,3 +148,21 @@ def test_search_log_compat_cuts_at_backslash_pipe(spark):
     legacy = [r["partner_client_id"] for r in X.search_log_typed(log, compat=True).collect()]
     assert default == ["a", "b\\", "c", None]
     assert legacy == ["a|1", "b", "c", None]
+
+
+def test_spec_coerces_transform_results_and_missing_paths(spark):
+    from pyspark.sql import types as T
+
+    from pingsmith.functions.spec import Field, TableSpec, project
+
+    df = spark.createDataFrame([("12", {"a.b": ("v1",)}), ("x", None)], "n string, m map<string,struct<version:string>>")
+    spec = TableSpec(
+        fields=[
+            Field("as_int", "n", T.LongType(), transform=lambda c: F.concat(c, F.lit("0"))),
+            Field("dotted_key", "m/a.b/version"),
+            Field("absent", "nothing/here", T.LongType()),
+            Field("absent_transformed", "nothing", T.BooleanType(), transform=lambda c: c.isNull()),
+        ]
+    )
+    rows = [tuple(r) for r in project(df, spec).collect()]
+    assert rows == [(120, "v1", None, True), (None, None, None, True)]
