@@ -128,3 +128,24 @@ def test_json_typing_is_strict(spark):
     assert d1["payload"]["payload"]["event"] is None
     assert accepted[1]["ping"]["clientId"] == "café"
     assert len(rows) == len(lines)
+
+
+def test_registered_profile_round_trips_through_its_table(spark, sf):
+    from pingsmith.plans import queries as Q
+    from tests.compare import diff
+
+    stored = Q.profile_daily(spark, data_dir("sf0.01"))
+    assert stored.schema.simpleString() == sf.profile().schema.simpleString()
+    assert not diff(stored.collect(), sf.profile().collect())
+
+
+def test_all_day_extract_is_the_union_of_one_day_jobs(spark, sf):
+    from pingsmith.plans import queries as Q
+    from tests.compare import diff
+
+    days = [r["submissionDate"] for r in sf.pings().select("submissionDate").distinct().collect()]
+    union = None
+    for day in days:
+        one = D.enrolments_for_day(sf, day)
+        union = one if union is None else union.unionByName(one)
+    assert not diff(union.collect(), Q.enrolments_daily(spark, data_dir("sf0.01")).collect())
