@@ -37,3 +37,20 @@ def test_no_python_evaluation_or_quadratic_join(spark, name):
         assert node not in plan
     # Single values (the key, grand totals) arrive as scalar subqueries, not joins.
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_partitioned_store_prunes_and_gives_the_same_rows(spark, tmp_root):
+    from pingsmith.sources.pings import PARTITION_COLUMNS
+    from pingsmith.sources.study import StudyData
+    from tests.compare import diff
+
+    flat = StudyData(spark, data_dir("sf0.01"))
+    store = f"{tmp_root}/pings"
+    spark.read.parquet(f"{data_dir('sf0.01')}/pings.parquet").write.partitionBy(*PARTITION_COLUMNS).parquet(store)
+    parted = StudyData(spark, data_dir("sf0.01"), pings=store)
+    day = "20240601"
+    rows = parted.enrolment_rows(day)
+    plan = plan_text(rows)
+    assert "PartitionFilters: [" in plan and "docType" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert not diff(rows.collect(), flat.enrolment_rows(day).collect())
+    assert not diff(parted.profile().collect(), flat.profile().collect())
