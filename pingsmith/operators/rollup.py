@@ -69,14 +69,34 @@ def in_lookback(first_day, day, lookback_days: int = LOOKBACK_DAYS):
     return first.isNotNull() & d.isNotNull() & (F.datediff(first, d) <= lookback_days)
 
 
+# Buckets a client's usage rows are spread over when they meet the cohort.
+SALT_BUCKETS = 16
+
+
+def salted_join(rows: DataFrame, per_key: DataFrame, key: str, salt_of_row, buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Inner join of many rows per key with one row per key, spreading each key over buckets.
+
+    Each row gets a deterministic bucket from ``salt_of_row`` (a hash of its own
+    values, so a retried task assigns the same buckets); the one-row-per-key side is
+    repeated once per bucket. A key holding a large share of ``rows`` is then joined
+    by ``buckets`` tasks instead of one, and the result is the plain inner join.
+    """
+    salted = rows.withColumn("_bucket", F.pmod(salt_of_row, F.lit(buckets)))
+    repeated = per_key.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted.join(repeated, [key, "_bucket"]).drop("_bucket")
+
+
 def cohort_usage_window(
     usage_since: DataFrame, cohort: DataFrame, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Usage rows of cohort clients from ``lookback_days`` before their first day onward.
 
-    Both days must be valid yyyyMMdd dates; there is no upper bound.
+    Both days must be valid yyyyMMdd dates; there is no upper bound. The join is
+    salted by a hash of each usage row's document and day, so one very active client
+    does not end up in a single task.
     """
-    joined = usage_since.join(cohort, "client_id")
+    salt = F.xxhash64(F.col("document_id"), F.col("submission_date_s3"), F.col("subsession_length"))
+    joined = salted_join(usage_since, cohort, "client_id", salt)
     kept = joined.where(in_lookback(F.col("first_day"), F.col("submission_date"), lookback_days))
     return kept.select(
         "client_id",

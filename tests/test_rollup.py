@@ -145,3 +145,23 @@ def test_partner_link_coverage_equals_brute_force(spark, table_set):
         assert r["events_with_partner"] == sum(1 for p in g["partner_client_id"] if isinstance(p, str) and p)
         assert r["partner_ids"] == len(ids)
         assert r["linked_ids"] == len(ids & logged)
+
+
+def test_salted_join_spreads_a_hot_key_and_equals_the_plain_join(spark):
+    from tests.compare import diff
+
+    # Made-up rows: one key holds most of them.
+    rows = spark.createDataFrame([("hot" if i % 10 else f"k{i}", i) for i in range(4000)], "client_id string, v long")
+    per_key = rows.select("client_id").distinct().withColumn("first_day", F.lit("20240101"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        salted = R.salted_join(rows, per_key, "client_id", F.xxhash64("v"))
+        tasks = salted.where("client_id = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+        assert tasks > 1
+        assert not diff(salted.collect(), rows.join(per_key, "client_id").collect())
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
