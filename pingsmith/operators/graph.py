@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pingsmith.operators.rollup import salted_join
 from pingsmith.session import work_root
 
 MAX_ROUNDS = 200
@@ -33,14 +34,24 @@ def client_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
     labels = links.select("client_id").distinct().withColumn("label", F.col("client_id"))
     for _ in range(max_rounds):
         partner_label = links.join(labels, "client_id").groupBy("partner_client_id").agg(F.min("label").alias("p_label"))
-        offered = links.join(partner_label, "partner_client_id").groupBy("client_id").agg(F.min("p_label").alias("offer"))
+        # A partner ID shared by very many clients is looked up by several tasks.
+        offered = (
+            salted_join(links, partner_label, "partner_client_id", F.xxhash64("client_id"))
+            .groupBy("client_id")
+            .agg(F.min("p_label").alias("offer"))
+        )
         propagated = labels.join(offered, "client_id", "left").select(
             "client_id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
         )
-        label_of_label = propagated.select(F.col("client_id").alias("label"), F.col("label").alias("jump"))
-        updated = propagated.join(label_of_label, "label", "left").select(
-            "client_id", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label")
+        # Every label is a client of the same component, so each has its own label.
+        # Only labels in use are looked up, and the lookup is salted: in a giant
+        # component most clients share one label, which would otherwise be one task.
+        in_use = propagated.select(F.col("label").alias("client_id")).distinct()
+        label_of_label = in_use.join(propagated, "client_id").select(
+            F.col("client_id").alias("label"), F.col("label").alias("jump")
         )
+        jumped = salted_join(propagated, label_of_label, "label", F.xxhash64("client_id"))
+        updated = jumped.select("client_id", F.least(F.col("label"), F.col("jump")).alias("label"))
         updated = updated.checkpoint()
         changed = updated.join(labels.withColumnRenamed("label", "old"), "client_id").where(
             F.col("label") != F.col("old")
