@@ -7,7 +7,8 @@ IDs of the same component, so this stays inside the component and only ever
 lowers a label). Jumping roughly doubles how far a label travels per round, so a
 long chain needs about log2(length) rounds instead of length / 2. Each round is
 two grouped aggregations over the edge list and one join of the labels with
-themselves; the labels are checkpointed to the shared folder after every round,
+themselves; lookups whose key can be shared by very many rows (a partner ID, a
+giant component's label) are salted over several tasks. The labels are checkpointed to the shared folder after every round,
 which keeps the lineage one round long, so a lost executor recomputes at most one
 round.
 """

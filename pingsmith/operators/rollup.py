@@ -73,17 +73,20 @@ def in_lookback(first_day, day, lookback_days: int = LOOKBACK_DAYS):
 SALT_BUCKETS = 16
 
 
-def salted_join(rows: DataFrame, per_key: DataFrame, key: str, salt_of_row, buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Inner join of many rows per key with one row per key, spreading each key over buckets.
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, key: str, salt_of_row, buckets: int = SALT_BUCKETS, how: str = "inner"
+) -> DataFrame:
+    """Join of many rows per key with one row per key, spreading each key over buckets.
 
     Each row gets a deterministic bucket from ``salt_of_row`` (a hash of its own
     values, so a retried task assigns the same buckets); the one-row-per-key side is
     repeated once per bucket. A key holding a large share of ``rows`` is then joined
-    by ``buckets`` tasks instead of one, and the result is the plain inner join.
+    by ``buckets`` tasks instead of one, and the result is the plain join (``how`` is
+    "inner" or "left_semi").
     """
     salted = rows.withColumn("_bucket", F.pmod(salt_of_row, F.lit(buckets)))
     repeated = per_key.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted.join(repeated, [key, "_bucket"]).drop("_bucket")
+    return salted.join(repeated, [key, "_bucket"], how).drop("_bucket")
 
 
 def cohort_usage_window(

@@ -72,7 +72,10 @@ class StudyData:
         if self.until is not None:
             df = df.where(F.col(day_col) <= F.lit(self.until))
         if self.clients is not None:
-            df = df.join(self.clients.select(F.col("client_id").alias(client_col)), client_col, "left_semi")
+            # Salted, so a client with a large share of the rows is checked by several tasks.
+            ids = self.clients.select(F.col("client_id").alias(client_col))
+            salt = F.xxhash64(*[F.col(c) for c in df.columns if c in ("documentId", "document_id", "creationDate")])
+            df = R.salted_join(df, ids, client_col, salt, how="left_semi")
         return df
 
     def path(self, name: str) -> str:
