@@ -2,14 +2,14 @@
 
 Plan shape::
 
-    enrolments, experiment events -> first_seen (semi join after a per-client min)
-    usage (since) x first_seen -> cohort window -> usage_client_day
-    enrolments, experiment events -> experiment_client_day
+    enrolments, experiment events -> per client-day partials -> first seen day
+    usage (since) x first seen (salted join) -> cohort window -> usage_client_day
+    per client-day partials (same exchanges) -> experiment_client_day
     usage_client_day FULL OUTER experiment_client_day on (client_id, date) -> profile
 
 Every side is reduced to one row per key before it is joined, so no join multiplies
-rows, and a client that sends a large share of all data only adds partially
-aggregated rows to the shuffles.
+rows; a client that sends a large share of all data only adds partially aggregated
+rows to the shuffles, and the one row-level join spreads it over several tasks.
 """
 
 from __future__ import annotations
