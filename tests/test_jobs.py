@@ -149,3 +149,15 @@ def test_all_day_extract_is_the_union_of_one_day_jobs(spark, sf):
         one = D.enrolments_for_day(sf, day)
         union = one if union is None else union.unionByName(one)
     assert not diff(union.collect(), Q.enrolments_daily(spark, data_dir("sf0.01")).collect())
+
+
+def test_key_from_a_text_file_is_its_first_line(spark, tmp_root):
+    from pingsmith.sources.tables import key_check, read_key_lines
+
+    path = os.path.join(tmp_root, "key.txt")
+    with open(path, "w") as f:
+        # A made-up key for the test, then a comment line.
+        f.write("0123456789abcdef\n# rotated keys live elsewhere\n")
+    lines = read_key_lines(spark, path)
+    check = key_check(lines).first()
+    assert (check["lines"], check["key_bytes"], check["usable"]) == (2, 16, True)
