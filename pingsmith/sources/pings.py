@@ -81,12 +81,21 @@ def read_pings(
     doc_type: str | Iterable[str] | None = None,
     day: str | Iterable[str] | None = None,
     app: str | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Pings of the given document type(s), submission day(s) and application.
 
-    ``None`` leaves a dimension unfiltered. Matching is exact.
+    ``None`` leaves a dimension unfiltered. Matching is exact. ``fmt="json"`` reads
+    newline-delimited JSON documents with the strict typing of the JSON ingestion;
+    lines that are not usable pings are left out.
     """
-    return filter_pings(spark.read.schema(PING_SCHEMA).parquet(root), doc_type, day, app)
+    if fmt == "json":
+        from pingsmith.sources.json_lines import accepted_pings, parse_ping_lines
+
+        pings = accepted_pings(parse_ping_lines(spark.read.text(root), "value"))
+    else:
+        pings = spark.read.schema(PING_SCHEMA).parquet(root)
+    return filter_pings(pings, doc_type, day, app)
 
 
 def filter_pings(

@@ -24,7 +24,8 @@ class StudyData:
     """Input locations plus lazily built derived tables.
 
     ``base_dir`` holds one Parquet table per name (``{base_dir}/{name}.parquet``);
-    any table can instead be given its own path by keyword.
+    any table can instead be given its own path by keyword, and the ping store may
+    be newline-delimited JSON (``pings_format="json"``).
     """
 
     def __init__(
@@ -38,6 +39,7 @@ class StudyData:
         lookback_days: int = R.LOOKBACK_DAYS,
         until: str | None = None,
         clients: DataFrame | None = None,
+        pings_format: str = "parquet",
         **paths: str,
     ):
         unknown = set(paths) - set(TABLES)
@@ -54,6 +56,7 @@ class StudyData:
         self.lookback_days = lookback_days
         self.until = until
         self.clients = clients
+        self.pings_format = pings_format
 
     def restrict(self, until: str | None = None, clients: DataFrame | None = None) -> "StudyData":
         """The same study seen only up to a submission day and/or for a set of client IDs."""
@@ -65,6 +68,7 @@ class StudyData:
             lookback_days=self.lookback_days,
             until=until if until is not None else self.until,
             clients=clients if clients is not None else self.clients,
+            pings_format=self.pings_format,
             **{k: v for k, v in self.paths.items() if v is not None},
         )
 
@@ -89,7 +93,7 @@ class StudyData:
     @cached_property
     def _pings_table(self) -> DataFrame:
         # One relation per table: its files are listed once and every query filters it.
-        return read_pings(self.spark, self.path("pings"))
+        return read_pings(self.spark, self.path("pings"), fmt=self.pings_format)
 
     @cached_property
     def _usage_table(self) -> DataFrame:

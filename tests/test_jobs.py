@@ -161,3 +161,20 @@ def test_key_from_a_text_file_is_its_first_line(spark, tmp_root):
     lines = read_key_lines(spark, path)
     check = key_check(lines).first()
     assert (check["lines"], check["key_bytes"], check["usable"]) == (2, 16, True)
+
+
+def test_json_ping_store_reads_like_the_ingested_lines(spark, sf, tmp_root):
+    from pingsmith.sources.pings import flatten_pings, read_pings
+    from tests.compare import diff
+
+    path = os.path.join(tmp_root, "lines")
+    sf.ping_lines.where("value is not null").write.text(path)
+    got = flatten_pings(read_pings(spark, path, fmt="json"))
+    expected = flatten_pings(I.read_store(spark, _ingested(spark, sf, tmp_root)))
+    assert not diff(got.collect(), expected.collect())
+
+
+def _ingested(spark, sf, root):
+    store = os.path.join(root, "store")
+    I.ingest_ping_lines(spark, sf.ping_lines, store, os.path.join(root, "quarantine"))
+    return store
