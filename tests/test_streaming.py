@@ -106,3 +106,18 @@ def test_watermarked_hours_only_emit_closed_hours(spark, landing, tmp_root):
 
     timed = d.experiment_rows(decrypt=False).where(C.parse_iso_millis(F.col("client_timestamp")).isNotNull()).count()
     assert 0 < hours.agg(F.sum("events")).first()[0] <= timed
+
+
+def test_dedup_stream_across_a_restart_and_late_copies(spark, tmp_root):
+    pings = spark.read.schema(PING_SCHEMA).parquet(f"{data_dir('sf0.01')}/pings.parquet")
+    landing = f"{tmp_root}/landing"
+    first = pings.where("submissionDate < '20240601'")
+    first.write.parquet(f"{landing}/part1")
+    out, ckpt = f"{tmp_root}/o", f"{tmp_root}/c"
+    J.run_until_caught_up(J.ping_dedup_stream(spark, f"{landing}/*", out, ckpt))
+    # After the stop, a later file lands holding the rest plus re-sent copies of early documents.
+    pings.where("submissionDate >= '20240601'").unionByName(first.limit(50)).write.parquet(f"{landing}/part2")
+    J.run_until_caught_up(J.ping_dedup_stream(spark, f"{landing}/*", out, ckpt))
+    stored = spark.read.parquet(out)
+    assert stored.count() == stored.select("documentId").distinct().count()
+    assert stored.count() == pings.select("documentId").distinct().count()
