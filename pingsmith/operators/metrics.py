@@ -497,3 +497,47 @@ def enrolment_to_event_lag(enrolment_rows: DataFrame, cohort: DataFrame) -> Data
     return cohort.join(first_enrolment, "client_id").select(
         "client_id", "first_enrolment_day", "first_day", lag.cast("bigint").alias("lag_days")
     )
+
+
+def engine_share_cohort_vs_other(usage: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Daily searches per engine for cohort clients and for everyone else, with each
+    engine's share of its group's searches that day.
+
+    Searches are counted as in the engine totals (last duplicate in a row wins, NULL
+    counts are 0, NULL engines left out) and reduced per client, day and engine
+    before the cohort flag is attached; groups with no positive total are dropped.
+    """
+    per_client = search_sums(usage.where(_has_client()).withColumnRenamed("submission_date_s3", "day"), ["day", "client_id"])
+    per_client = per_client.where(F.col("engine").isNotNull())
+    members = cohort.select("client_id", F.lit("cohort").alias("cohort"))
+    tagged = per_client.join(members, "client_id", "left").withColumn("cohort", F.coalesce("cohort", F.lit("other")))
+    totals = positive_totals(tagged.groupBy("day", "cohort", "engine").agg(F.sum("searches").alias("searches")))
+    # One row per engine within a (day, group): a small window.
+    group = Window.partitionBy("day", "cohort")
+    return totals.select(
+        "day", "cohort", "engine", "searches", C.ratio(F.col("searches"), F.sum("searches").over(group)).alias("share")
+    )
+
+
+def usage_before_after_first_day(cohort: DataFrame, usage: DataFrame, days: int = 7) -> DataFrame:
+    """Per cohort client with a valid first day: usage days and hours in the ``days``
+    days before the first experiment day and in the ``days`` days from it on."""
+    first = cohort.select("client_id", "first_day", C.parse_day(F.col("first_day")).alias("d0")).where(
+        F.col("d0").isNotNull()
+    )
+    daily = (
+        usage.where(_has_client())
+        .groupBy("client_id", C.parse_day(F.col("submission_date_s3")).alias("d"))
+        .agg(C.exact_sum(F.coalesce(F.col("subsession_length"), F.lit(0))).alias("seconds"))
+    )
+    offset = F.datediff("d", "d0")
+    before = (offset < 0) & (offset >= -days)
+    after = (offset >= 0) & (offset < days)
+    joined = first.join(daily, "client_id", "left")
+    agg = joined.groupBy("client_id", "first_day").agg(
+        F.count_if(before).alias("days_before"),
+        C.hours_from_seconds(F.coalesce(F.sum(F.when(before, F.col("seconds"))), F.lit(0))).alias("hours_before"),
+        F.count_if(after).alias("days_after"),
+        C.hours_from_seconds(F.coalesce(F.sum(F.when(after, F.col("seconds"))), F.lit(0))).alias("hours_after"),
+    )
+    return agg

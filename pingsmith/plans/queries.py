@@ -400,3 +400,13 @@ def partner_link_coverage_daily(spark: SparkSession, base_dir: str) -> DataFrame
 def enrolment_to_event_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     d = _data(spark, base_dir)
     return M.enrolment_to_event_lag(d.enrolment_rows(), d.cohort)
+
+
+def engine_share_cohort_vs_other(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _data(spark, base_dir)
+    return M.engine_share_cohort_vs_other(d.usage, d.cohort)
+
+
+def usage_before_after_first_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _data(spark, base_dir)
+    return M.usage_before_after_first_day(d.cohort, d.usage)
