@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pingsmith.sources.json_lines import accepted_pings, parse_ping_lines
+from pingsmith.sources.json_lines import accepted_pings, parse_ping_lines, rejected_lines
 from pingsmith.sources.pings import PARTITION_COLUMNS, PING_SCHEMA, flatten_pings
 
 LINE_ID = "_line_id"
@@ -70,7 +70,7 @@ def ingest_ping_lines(
             touched = stored.select(*dims, LINE_ID).join(accepted.select(*dims).distinct(), dims, "left_semi")
             accepted = accepted.join(touched, [*dims, LINE_ID], "left_anti")
         accepted.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store_path)
-        rejected = parsed.where(F.col("reason").isNotNull()).select(F.col("line").alias("value"), "reason", LINE_ID)
+        rejected = rejected_lines(parsed, keep=(LINE_ID,))
         quarantined = _existing(spark, quarantine_path, QUARANTINE_SCHEMA)
         if quarantined is not None:
             rejected = rejected.join(quarantined.select(LINE_ID), LINE_ID, "left_anti")

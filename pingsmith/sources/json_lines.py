@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pingsmith.sources.pings import ADDON_MAP, EVENTS, INNER_PAYLOAD_FIELDS, PING_SCHEMA, flatten_pings
+from pingsmith.sources.pings import ADDON_MAP, EVENTS, INNER_PAYLOAD_FIELDS, PING_SCHEMA
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 REQUIRED = ("documentId", "docType", "submissionDate", "appName")
@@ -111,10 +111,6 @@ def accepted_pings(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return rows.select(*[F.col(f"ping.{f.name}").cast(f.dataType).alias(f.name) for f in PING_SCHEMA.fields], *keep)
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """Rejected lines, unchanged, with their reason."""
-    return parsed.where(F.col("reason").isNotNull()).select(F.col("line").alias("value"), "reason")
-
-
-def flat_accepted(parsed: DataFrame) -> DataFrame:
-    return flatten_pings(accepted_pings(parsed))
+def rejected_lines(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rejected lines, unchanged, with their reason (plus any ``keep`` columns)."""
+    return parsed.where(F.col("reason").isNotNull()).select(F.col("line").alias("value"), "reason", *keep)

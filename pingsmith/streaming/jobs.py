@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pingsmith.functions import columns as C
 from pingsmith.operators import extracts as X
 from pingsmith.operators import rollup as R
-from pingsmith.sources.json_lines import accepted_pings, parse_ping_lines
+from pingsmith.sources.json_lines import accepted_pings, parse_ping_lines, rejected_lines
 from pingsmith.sources.pings import PARTITION_COLUMNS, PING_SCHEMA, flatten_pings
 from pingsmith.sources.tables import USAGE_SCHEMA
 
@@ -142,8 +142,7 @@ def ping_lines_stream(
     lines = read_stream(spark, lines_path, LINES_SCHEMA, max_files)
     parsed = parse_ping_lines(lines, "value")
     accepted = append_to_files(accepted_pings(parsed), store_path, f"{checkpoint}/accepted", PARTITION_COLUMNS)
-    rejected_rows = parsed.where(F.col("reason").isNotNull()).select(F.col("line").alias("value"), "reason")
-    rejected = append_to_files(rejected_rows, quarantine_path, f"{checkpoint}/rejected")
+    rejected = append_to_files(rejected_lines(parsed), quarantine_path, f"{checkpoint}/rejected")
     return accepted, rejected
 
 
