@@ -121,3 +121,18 @@ def test_dedup_stream_across_a_restart_and_late_copies(spark, tmp_root):
     stored = spark.read.parquet(out)
     assert stored.count() == stored.select("documentId").distinct().count()
     assert stored.count() == pings.select("documentId").distinct().count()
+
+
+def test_json_line_stream_quarantines_exactly_the_rejected_lines(spark, tmp_root):
+    from pingsmith.sources.json_lines import parse_ping_lines, rejected_lines
+
+    lines_path = f"{data_dir('sf0.01')}/ping_lines.parquet"
+    J.run_all_until_caught_up(
+        J.ping_lines_stream(spark, lines_path, f"{tmp_root}/store", f"{tmp_root}/quarantine", f"{tmp_root}/ckpt")
+    )
+    lines = spark.read.parquet(lines_path)
+    expected = rejected_lines(parse_ping_lines(lines))
+    got = spark.read.parquet(f"{tmp_root}/quarantine")
+    assert not diff(got.select("value", "reason").collect(), expected.collect())
+    stored = spark.read.schema(PING_SCHEMA).parquet(f"{tmp_root}/store").count()
+    assert stored + got.count() == lines.count()
