@@ -31,12 +31,14 @@ def approx_distinct(c: Column, lg_k: int = HLL_LG_K) -> Column:
 
 
 def approx_distinct_clients_daily(pings: DataFrame) -> DataFrame:
+    """Estimated distinct clients per (submission day, document type)."""
     return pings.groupBy(
         F.col("submissionDate").alias("submission_date"), F.col("docType").alias("doc_type")
     ).agg(approx_distinct(F.col("clientId")).alias("clients_estimate"))
 
 
 def approx_session_hours_quantiles(usage: DataFrame) -> DataFrame:
+    """Per release channel: value count and approximate 50th, 90th and 99th percentile of subsession hours."""
     hours = (F.col("subsession_length") / F.lit(3600.0)).alias("h")
     rows = usage.where(F.col("subsession_length").isNotNull()).select(
         F.col("normalized_channel").alias("channel"), hours
@@ -70,5 +72,6 @@ def approx_top_engines(usage: DataFrame, min_share: float = 0.05) -> DataFrame:
 
 
 def approx_distinct_partner_ids(experiment_rows: DataFrame) -> DataFrame:
+    """Estimated distinct non-empty partner client IDs per submission day."""
     ok = F.when(F.length("partner_client_id") > 0, F.col("partner_client_id"))
     return experiment_rows.groupBy("day").agg(approx_distinct(ok).alias("partners_estimate"))

@@ -92,6 +92,7 @@ def uninstall_rate_by_version(experiment_rows: DataFrame) -> DataFrame:
 
 
 def search_entry_point_metrics(typed: DataFrame) -> DataFrame:
+    """Per partner-log entry point: rows, searches, autocompletes, mean query length and landing position."""
     return typed.groupBy("entry_point").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if("is_search").alias("searches"),
@@ -119,6 +120,7 @@ def _hours(c) -> F.Column:
 
 
 def session_hours_by_channel_os(usage: DataFrame) -> DataFrame:
+    """Usage rows, distinct clients and hours per release channel and operating system."""
     agg = usage.groupBy(F.col("normalized_channel").alias("channel"), "os").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("client_id").alias("clients"),
@@ -128,6 +130,7 @@ def session_hours_by_channel_os(usage: DataFrame) -> DataFrame:
 
 
 def default_browser_share(usage: DataFrame) -> DataFrame:
+    """Per usage day: rows with a known default-browser flag, rows where it is true, their share and clients."""
     flag = F.col("is_default_browser")
     agg = usage.groupBy(F.col("submission_date_s3").alias("day")).agg(
         F.count_if(flag.isNotNull()).alias("known_rows"),
@@ -149,6 +152,7 @@ def engine_search_totals_daily(usage: DataFrame) -> DataFrame:
 
 
 def container_usage_daily(container_rows: DataFrame) -> DataFrame:
+    """Per day: container-study events, distinct container users, mean and largest container count, tab clicks."""
     return container_rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("uuid").alias("users"),
@@ -159,6 +163,7 @@ def container_usage_daily(container_rows: DataFrame) -> DataFrame:
 
 
 def container_event_sources(container_rows: DataFrame) -> DataFrame:
+    """Container-study events and users per (event source, event), with each pair's share of all events."""
     total = container_rows.agg(F.count(F.lit(1))).scalar()
     agg = container_rows.groupBy(F.col("eventSource").alias("event_source"), "event").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("uuid").alias("users")
@@ -173,6 +178,7 @@ def _map_total(m) -> F.Column:
 
 
 def profile_weekly(profile: DataFrame) -> DataFrame:
+    """Profile rows rolled up to one row per client and calendar week (weeks start on Monday)."""
     d = C.parse_day(F.col("date"))
     rows = profile.where(d.isNotNull()).withColumn("week", C.format_day(F.date_trunc("week", d).cast("date")))
     any_true = F.max(F.col("has_addon").cast("int"))
@@ -191,6 +197,7 @@ def profile_weekly(profile: DataFrame) -> DataFrame:
 
 
 def client_lifetime(profile: DataFrame) -> DataFrame:
+    """One summary row per profiled client: first and last day, days, hours, searches and whether it uninstalled."""
     return profile.groupBy("client_id").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -270,6 +277,7 @@ def top_engines_daily(engine_totals: DataFrame, k: int = 3) -> DataFrame:
 
 
 def enrolment_geo(enrolment_rows: DataFrame) -> DataFrame:
+    """Distinct enrolled clients per country code and their share of all enrolled clients."""
     rows = enrolment_rows.where(_has_client())
     total = rows.agg(F.count_distinct("client_id")).scalar()
     per_geo = rows.groupBy("geo").agg(F.count_distinct("client_id").alias("clients"))
@@ -306,6 +314,7 @@ def addon_funnel(enrolment_rows: DataFrame, experiment_rows: DataFrame) -> DataF
 
 
 def time_to_uninstall(cohort: DataFrame, experiment_rows: DataFrame) -> DataFrame:
+    """Days from each cohort client's first experiment day to its first uninstall event."""
     first_uninstall = (
         experiment_rows.where(_has_client() & (F.col("event") == F.lit("addonUninstalled")))
         .groupBy("client_id")
@@ -320,6 +329,7 @@ def time_to_uninstall(cohort: DataFrame, experiment_rows: DataFrame) -> DataFram
 
 
 def lapsed_clients(cohort: DataFrame, usage: DataFrame, min_days: int = 7) -> DataFrame:
+    """Cohort clients whose last usage is missing or at least ``min_days`` before the end of the usage data."""
     end_day = usage.agg(F.max("submission_date_s3")).scalar()
     last = usage.where(_has_client()).groupBy("client_id").agg(F.max("submission_date_s3").alias("last_usage"))
     rows = cohort.join(last, "client_id", "left")
@@ -330,6 +340,7 @@ def lapsed_clients(cohort: DataFrame, usage: DataFrame, min_days: int = 7) -> Da
 
 
 def session_counts_daily(experiment_rows: DataFrame) -> DataFrame:
+    """Per client and day: distinct sessions and subsessions, experiment events and events per session."""
     agg = experiment_rows.where(_has_client()).groupBy("client_id", "day").agg(
         F.count_distinct("session_id").alias("sessions"),
         F.count_distinct("subsession_id").alias("subsessions"),
@@ -339,6 +350,7 @@ def session_counts_daily(experiment_rows: DataFrame) -> DataFrame:
 
 
 def new_enrolments_daily(cohort: DataFrame) -> DataFrame:
+    """New cohort clients per first experiment day and the running total."""
     per_day = cohort.where(F.col("first_day").isNotNull()).groupBy("first_day").agg(
         F.count(F.lit(1)).alias("new_clients")
     )
@@ -406,6 +418,7 @@ def noisy_clients(pings: DataFrame, share: float = 0.05, minimum: int = 10) -> D
 
 
 def partner_vs_telemetry_searches(partner_activity: DataFrame, flat_counts: DataFrame) -> DataFrame:
+    """Per client and day: partner-log searches, browser-reported searches and their difference."""
     telemetry = flat_counts.groupBy("client_id", "day").agg(
         C.as_bigint(C.exact_sum(F.col("searches"))).alias("telemetry_searches")
     )
@@ -417,6 +430,7 @@ def partner_vs_telemetry_searches(partner_activity: DataFrame, flat_counts: Data
 
 
 def search_counts_flat(usage: DataFrame) -> DataFrame:
+    """Searches per client, usage day, engine and source (totals of 0 or less dropped)."""
     rows = usage.where(_has_client()).withColumnRenamed("submission_date_s3", "day")
     return search_totals(rows, ["client_id", "day"])
 
@@ -434,6 +448,7 @@ def enrolment_cube(enrolment_rows: DataFrame) -> DataFrame:
 
 
 def addon_penetration_daily(pings: DataFrame, addon_id: str) -> DataFrame:
+    """Per submission day: distinct clients and those whose environment lists the study add-on."""
     rows = pings.where(F.length("clientId") > 0)
     has = F.coalesce(C.map_has_key(F.col("environment.addons.activeAddons"), addon_id), F.lit(False))
     agg = rows.groupBy(F.col("submissionDate").alias("day")).agg(
@@ -444,6 +459,7 @@ def addon_penetration_daily(pings: DataFrame, addon_id: str) -> DataFrame:
 
 
 def event_timing_client_day(experiment_rows: DataFrame) -> DataFrame:
+    """Per client and server day: events, events with a valid client clock, its first and last time, late events."""
     t = C.parse_iso_millis(F.col("client_timestamp"))
     rows = experiment_rows.where(_has_client()).withColumn("t", t)
     late = C.iso_millis_utc_date(F.col("client_timestamp")) < C.parse_day(F.col("day"))
