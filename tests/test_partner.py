@@ -52,3 +52,45 @@ def test_pings_dedup_keeps_one_earliest_copy(spark, table_set):
     kept = Q.pings_dedup_flat(pings).select("documentId", "submissionDate").collect()
     assert len(kept) == len(first)
     assert {r["documentId"]: r["submissionDate"] for r in kept} == first
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_decode_outcomes_match_a_python_classification(spark, table_set):
+    import base64
+    import re
+    from collections import Counter
+
+    from pingsmith.functions import columns as C
+    from pingsmith.plans import queries as Qs
+
+    d = StudyData(spark, data_dir(table_set))
+    pings = d.pings("testpilottest", None, "Firefox").where(
+        (F.col("payload.test") == "testpilot@partner.example") & F.col("payload.payload.event").isNotNull()
+    )
+    key = d.key.first()
+    rows = pings.select(
+        "submissionDate",
+        F.col("payload.payload.partnerSession").alias("s"),
+        C.aes_ecb_decrypt_text(F.col("payload.payload.partnerSession"), F.lit(key["aes_key"])).alias("plain"),
+    ).collect()
+
+    def outcome(s, plain):
+        if s is None:
+            return "null"
+        if s == "":
+            return "empty"
+        if not re.fullmatch(r"[A-Za-z0-9+/]*={0,2}", s):
+            return "undecodable"
+        try:
+            raw = base64.b64decode(s + "=" * (-len(s) % 4))
+        except Exception:
+            return "undecodable"
+        if len(raw) % 16:
+            return "undecodable"
+        if plain is None:
+            return "bad_text"
+        return "ok" if "|" in plain else "no_pipe"
+
+    expected = Counter((r["submissionDate"], outcome(r["s"], r["plain"])) for r in rows)
+    got = {(r["submission_date"], r["outcome"]): r["rows"] for r in Qs.partner_session_decode_report(spark, data_dir(table_set)).collect()}
+    assert got == dict(expected)
