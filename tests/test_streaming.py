@@ -136,3 +136,24 @@ def test_json_line_stream_quarantines_exactly_the_rejected_lines(spark, tmp_root
     assert not diff(got.select("value", "reason").collect(), expected.collect())
     stored = spark.read.schema(PING_SCHEMA).parquet(f"{tmp_root}/store").count()
     assert stored + got.count() == lines.count()
+
+
+def test_watermark_drops_rows_later_than_the_lateness(spark, tmp_root):
+    from tests.builders import experiment_event, write_tables
+
+    def event(doc, created):
+        return experiment_event(doc, "20240601", "c1", "enabled", created=created)
+
+    # Made-up pings: a first file reaching 10:30, then late rows at 09:15 (inside two hours)
+    # and 06:15 (beyond it), then a much later row that moves the watermark on.
+    first = [event("a", "2024-06-01T08:10:00.000Z"), event("b", "2024-06-01T10:30:00.000Z")]
+    second = [event("c", "2024-06-01T09:15:00.000Z"), event("d", "2024-06-01T06:15:00.000Z")]
+    third = [event("e", "2024-06-01T20:00:00.000Z")]
+    landing, out, ckpt = f"{tmp_root}/landing", f"{tmp_root}/out", f"{tmp_root}/ckpt"
+    for i, rows in enumerate((first, second, third)):
+        write_tables(spark, f"{tmp_root}/t{i}", rows)
+        spark.read.parquet(f"{tmp_root}/t{i}/pings.parquet").write.parquet(f"{landing}/part{i}")
+        J.run_until_caught_up(J.event_counts_watermarked_stream(spark, f"{landing}/*", out, ckpt, lateness="2 hours"))
+    hours = {r["hour_start"].hour: r["events"] for r in spark.read.parquet(out).collect()}
+    assert hours.get(9) == 1 and hours.get(8) == 1 and hours.get(10) == 1
+    assert 6 not in hours
