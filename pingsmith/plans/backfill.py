@@ -26,6 +26,7 @@ from pingsmith.plans.daily import (
 )
 from pingsmith.sources.sinks import table_path, write_days
 from pingsmith.sources.study import StudyData
+from pingsmith.sources.tables import read_parquet_if_exists
 
 LEDGER = "_backfill_ledger"
 LEDGER_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("day", T.StringType())])
@@ -71,15 +72,10 @@ def _tables(data: StudyData):
 
 def completed_units(data: StudyData, out_root: str) -> set[tuple[str, str]]:
     """(table, day) pairs already recorded as done; at most tables x days rows."""
-    spark = data.spark
-    path = f"{out_root.rstrip('/')}/{LEDGER}"
-    try:
-        rows = spark.read.schema(LEDGER_SCHEMA).parquet(path).distinct().collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
-    return {(r["table_name"], r["day"]) for r in rows}
+    ledger = read_parquet_if_exists(data.spark, f"{out_root.rstrip('/')}/{LEDGER}", LEDGER_SCHEMA)
+    if ledger is None:
+        return set()
+    return {(r["table_name"], r["day"]) for r in ledger.distinct().collect()}
 
 
 def _record(data: StudyData, out_root: str, table: str, days: list[str]) -> None:
@@ -90,13 +86,10 @@ def _record(data: StudyData, out_root: str, table: str, days: list[str]) -> None
 
 
 def _empty_days(data: StudyData, path: str, key: str, days: list[str]) -> list[str]:
-    spark = data.spark
-    try:
-        present = spark.read.parquet(path).where(F.col(key).isin(*days)).select(key).distinct().collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return list(days)
-        raise
+    stored = read_parquet_if_exists(data.spark, path)
+    if stored is None:
+        return list(days)
+    present = stored.where(F.col(key).isin(*days)).select(key).distinct().collect()
     have = {str(r[key]) for r in present}
     return [d for d in days if d not in have]
 
@@ -136,14 +129,13 @@ def stored_counts(data: StudyData, out_root: str, days: list[str]) -> DataFrame:
     parts = []
     for name, key, _, _ in _tables(data):
         path = table_path(out_root, name)
-        try:
-            stored = spark.read.option("basePath", path).parquet(path)
-        except Exception:
+        stored = read_parquet_if_exists(spark, path)
+        if stored is None:
             continue
         stored = stored.select(F.col(key).cast("string").alias("day"))
         parts.append(stored.groupBy("day").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "day", "rows"))
-    counts = parts[0]
-    for p in parts[1:]:
+    counts = spark.createDataFrame([], "table_name string, day string, rows bigint")
+    for p in parts:
         counts = counts.unionByName(p)
     return grid.join(counts, ["table_name", "day"], "left").select(
         "table_name", "day", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from pingsmith.sources.json_lines import accepted_pings, parse_ping_lines, rejected_lines
 from pingsmith.sources.pings import PARTITION_COLUMNS, PING_SCHEMA, flatten_pings
+from pingsmith.sources.tables import read_parquet_if_exists
 
 LINE_ID = "_line_id"
 QUARANTINE_SCHEMA = T.StructType(
@@ -24,15 +25,6 @@ QUARANTINE_SCHEMA = T.StructType(
 STORE_SCHEMA = T.StructType(PING_SCHEMA.fields + [T.StructField(LINE_ID, T.StringType())])
 
 
-def _existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
 def counted_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     """Distinct line texts with their number of copies and a hash identifying the text."""
     counted = lines.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("copies"))
@@ -64,14 +56,14 @@ def ingest_ping_lines(
     parsed = parsed_copies(lines, column).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = accepted_pings(parsed, keep=(LINE_ID,))
-        stored = _existing(spark, store_path, STORE_SCHEMA)
+        stored = read_parquet_if_exists(spark, store_path, STORE_SCHEMA)
         if stored is not None:
             dims = list(PARTITION_COLUMNS)
             touched = stored.select(*dims, LINE_ID).join(accepted.select(*dims).distinct(), dims, "left_semi")
             accepted = accepted.join(touched, [*dims, LINE_ID], "left_anti")
         accepted.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store_path)
         rejected = rejected_lines(parsed, keep=(LINE_ID,))
-        quarantined = _existing(spark, quarantine_path, QUARANTINE_SCHEMA)
+        quarantined = read_parquet_if_exists(spark, quarantine_path, QUARANTINE_SCHEMA)
         if quarantined is not None:
             rejected = rejected.join(quarantined.select(LINE_ID), LINE_ID, "left_anti")
         rejected.write.mode("append").parquet(quarantine_path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +50,21 @@ SEARCH_LOG_COLUMNS = (
 )
 
 
+# Error conditions Spark raises for a table folder that does not exist yet or holds no files.
+MISSING_TABLE_CONDITIONS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_parquet_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or ``None`` when nothing has been written there yet."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in MISSING_TABLE_CONDITIONS:
+            return None
+        raise
+
+
 def read_usage(spark: SparkSession, root: str, since: str | None = None) -> DataFrame:
     """The usage table; with ``since``, only partitions whose day is after it in string order."""
     df = spark.read.schema(USAGE_SCHEMA).parquet(root)

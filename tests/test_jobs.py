@@ -178,3 +178,9 @@ def _ingested(spark, sf, root):
     store = os.path.join(root, "store")
     I.ingest_ping_lines(spark, sf.ping_lines, store, os.path.join(root, "quarantine"))
     return store
+
+
+def test_backfill_stopped_before_any_table_reports_zero_rows(spark, sf, tmp_root):
+    days = sorted(r["submissionDate"] for r in sf.pings().select("submissionDate").distinct().collect())[:2]
+    rows = BF.backfill(sf, tmp_root, days[0], days[-1], stop_after=0).collect()
+    assert len(rows) == 3 * len(days) and all(r["rows"] == 0 for r in rows)
