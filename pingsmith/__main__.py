@@ -22,6 +22,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from pingsmith.operators import rollup as R
 from pingsmith.plans import backfill, daily, ingest, operator_queries, queries, state_tables
 from pingsmith.session import local_session
 from pingsmith.sources.study import TABLES, StudyData
@@ -41,6 +42,9 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="pingsmith", description=__doc__.split("\n")[0])
     p.add_argument("--local", action="store_true", help="run on a local session instead of spark-submit's")
     p.add_argument("--tables", help="folder holding {name}.parquet input tables")
+    p.add_argument("--since", default=R.SINCE, help="usage partitions after this yyyyMMdd day feed the profile")
+    p.add_argument("--lookback-days", type=int, default=R.LOOKBACK_DAYS, help="usage days kept before a first day")
+    p.add_argument("--pings-format", choices=("parquet", "json"), default="parquet")
     for t in TABLES:
         p.add_argument(f"--{t.replace('_', '-')}", dest=t, help=f"location of the {t} table")
     sub = p.add_subparsers(dest="command", required=True)
@@ -80,7 +84,14 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = local_session() if args.local else SparkSession.builder.appName("pingsmith").getOrCreate()
     paths = {t: getattr(args, t) for t in TABLES if getattr(args, t)}
-    data = StudyData(spark, args.tables, **paths)
+    data = StudyData(
+        spark,
+        args.tables,
+        since=args.since,
+        lookback_days=args.lookback_days,
+        pings_format=args.pings_format,
+        **paths,
+    )
 
     if args.command == "daily":
         daily.daily_report(data, args.out, args.day, save=not args.dry_run).show()

@@ -20,3 +20,10 @@ def test_profile_command_writes_the_table(spark, tmp_root):
     path = os.path.join(tmp_root, "profile")
     assert main(["--tables", data_dir("sf0.001"), "profile", "--out", path]) == 0
     assert spark.read.parquet(path).count() > 0
+
+
+def test_lookback_option_changes_the_profile(spark, tmp_root):
+    short, wide = os.path.join(tmp_root, "short"), os.path.join(tmp_root, "wide")
+    assert main(["--tables", data_dir("sf0.01"), "--lookback-days", "0", "profile", "--out", short]) == 0
+    assert main(["--tables", data_dir("sf0.01"), "profile", "--out", wide]) == 0
+    assert spark.read.parquet(short).count() < spark.read.parquet(wide).count()
