@@ -157,3 +157,23 @@ def test_watermark_drops_rows_later_than_the_lateness(spark, tmp_root):
     hours = {r["hour_start"].hour: r["events"] for r in spark.read.parquet(out).collect()}
     assert hours.get(9) == 1 and hours.get(8) == 1 and hours.get(10) == 1
     assert 6 not in hours
+
+
+def test_profile_stream_revises_rows_across_a_restart(spark, tmp_root):
+    base = data_dir("sf0.01")
+    d = StudyData(spark, base)
+    pings = spark.read.schema(PING_SCHEMA).parquet(f"{base}/pings.parquet")
+    usage = spark.read.schema(USAGE_SCHEMA).parquet(f"{base}/main_summary.parquet")
+    cut = "20240525"
+    state, ckpt = f"{tmp_root}/state", f"{tmp_root}/ckpt"
+    # Later days land after a stop; the restart must revise rows built from the first part.
+    pings.where(F.col("submissionDate") < cut).write.parquet(f"{tmp_root}/pings/part1")
+    usage.where(F.col("submission_date_s3") < cut).write.parquet(f"{tmp_root}/usage/part1")
+    J.run_all_until_caught_up(J.profile_state_streams(spark, f"{tmp_root}/pings/*", f"{tmp_root}/usage/*", d.key, state, ckpt))
+    early = J.profile_from_state(spark, state).count()
+    pings.where(F.col("submissionDate") >= cut).write.parquet(f"{tmp_root}/pings/part2")
+    usage.where(F.col("submission_date_s3") >= cut).write.parquet(f"{tmp_root}/usage/part2")
+    J.run_all_until_caught_up(J.profile_state_streams(spark, f"{tmp_root}/pings/*", f"{tmp_root}/usage/*", d.key, state, ckpt))
+    final = J.profile_from_state(spark, state)
+    assert early < final.count()
+    assert not diff(final.collect(), d.profile().collect())
