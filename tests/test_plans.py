@@ -54,3 +54,11 @@ def test_partitioned_store_prunes_and_gives_the_same_rows(spark, tmp_root):
     assert "PartitionFilters: [" in plan and "docType" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert not diff(rows.collect(), flat.enrolment_rows(day).collect())
     assert not diff(parted.profile().collect(), flat.profile().collect())
+
+
+def test_profile_reuses_the_event_side_exchanges(spark):
+    from pingsmith.sources.study import StudyData
+
+    profile = StudyData(spark, data_dir("sf0.01")).profile()
+    profile.collect()
+    assert "Reused" in plan_text(profile)
