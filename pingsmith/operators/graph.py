@@ -1,16 +1,12 @@
-"""Connected components of the client-to-partner-ID graph.
-
-Min-label propagation on the bipartite graph with pointer jumping: every partner
-takes the smallest label of its clients, every client the smallest label of its
-partners, and then every client takes its label's own label (labels are client
-IDs of the same component, so this stays inside the component and only ever
-lowers a label). Jumping roughly doubles how far a label travels per round, so a
-long chain needs about log2(length) rounds instead of length / 2. Each round is
-two grouped aggregations over the edge list and one join of the labels with
-themselves; lookups whose key can be shared by very many rows (a partner ID, a
-giant component's label) are salted over several tasks. The labels are checkpointed to the shared folder after every round,
-which keeps the lineage one round long, so a lost executor recomputes at most one
-round.
+"""Connected components of graphs of any shape, and of the client-to-partner-ID graph.
+
+Each round hooks every node to its smallest neighbour, follows those hooks to their
+ends by repeated doubling, and shrinks every tree of hooks to one node; the edges left
+between different trees form the next, smaller graph. A chain of any length and order
+shrinks by a constant factor per round, so rounds grow with the logarithm of the graph,
+not with its diameter, and the loop ends only when no edge is left. Every table is
+checkpointed to the shared folder, so a lost executor recomputes one step at most.
+Lookups by a node that very many rows share (a hub, a giant component) are salted.
 """
 
 from __future__ import annotations
@@ -18,49 +14,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingsmith.operators.rollup import salted_join
+from pingsmith.operators.rollup import SALT_BUCKETS, salted_join
 from pingsmith.session import work_root
 
-MAX_ROUNDS = 200
+
+def _follow(rows: DataFrame, column: str, hooks: DataFrame) -> DataFrame:
+    """``column`` replaced by the node it is hooked to; nodes without a hook stay."""
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALT_BUCKETS)))
+    targets = hooks.select(
+        F.col("node").alias("_from"),
+        F.col("parent").alias("_to"),
+        F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))).alias("_salt_to"),
+    )
+    joined = salted.join(targets, (F.col(column) == F.col("_from")) & (F.col("_salt") == F.col("_salt_to")), "left")
+    return joined.withColumn(column, F.coalesce("_to", column)).select(*rows.columns)
+
+
+def _can_move(hooks: DataFrame) -> bool:
+    """Whether some node is hooked to a node that is hooked itself."""
+    parents = hooks.select(F.col("parent").alias("node")).distinct()
+    return not parents.join(hooks, "node", "left_semi").isEmpty()
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, component) for every node of ``edges``; component is its smallest reachable node.
+
+    Edges with a null end are ignored; an edge from a node to itself only names the node.
+    """
+    work_root(edges.sparkSession)
+    pairs = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    pairs = pairs.distinct().checkpoint()
+    labels = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
+    pairs = pairs.where("a != b")
+    while not pairs.isEmpty():
+        ends = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        smallest = ends.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
+        hooks = smallest.where("parent < node").checkpoint()
+        while _can_move(hooks):
+            hooks = _follow(hooks, "parent", hooks).checkpoint()
+        labels = _follow(labels, "component", hooks).checkpoint()
+        pairs = _follow(_follow(pairs, "a", hooks), "b", hooks).where("a != b").distinct().checkpoint()
+    return labels
 
 
-def client_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def client_components(links: DataFrame) -> DataFrame:
     """(client_id, component) where component is the smallest client ID in its component.
 
-    ``edges`` has one row per (client_id, partner_client_id) link.
+    ``links`` has one row per (client_id, partner_client_id) link. Clients sharing a
+    partner ID are tied to the smallest of them, which connects the same clients.
     """
-    spark = edges.sparkSession
-    work_root(spark)
-    links = edges.select("client_id", "partner_client_id").distinct()
-    labels = links.select("client_id").distinct().withColumn("label", F.col("client_id"))
-    for _ in range(max_rounds):
-        partner_label = links.join(labels, "client_id").groupBy("partner_client_id").agg(F.min("label").alias("p_label"))
-        # A partner ID shared by very many clients is looked up by several tasks.
-        offered = (
-            salted_join(links, partner_label, "partner_client_id", F.xxhash64("client_id"))
-            .groupBy("client_id")
-            .agg(F.min("p_label").alias("offer"))
-        )
-        propagated = labels.join(offered, "client_id", "left").select(
-            "client_id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
-        # Every label is a client of the same component, so each has its own label.
-        # Only labels in use are looked up, and the lookup is salted: in a giant
-        # component most clients share one label, which would otherwise be one task.
-        in_use = propagated.select(F.col("label").alias("client_id")).distinct()
-        label_of_label = in_use.join(propagated, "client_id").select(
-            F.col("client_id").alias("label"), F.col("label").alias("jump")
-        )
-        jumped = salted_join(propagated, label_of_label, "label", F.xxhash64("client_id"))
-        updated = jumped.select("client_id", F.least(F.col("label"), F.col("jump")).alias("label"))
-        updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "client_id").where(
-            F.col("label") != F.col("old")
-        )
-        labels = updated
-        if changed.isEmpty():
-            break
-    return labels.withColumnRenamed("label", "component")
+    firsts = links.groupBy("partner_client_id").agg(F.min("client_id").alias("first_client"))
+    tied = salted_join(links, firsts, "partner_client_id", F.xxhash64("client_id"))
+    found = connected_components(tied, "client_id", "first_client")
+    return found.select(F.col("node").alias("client_id"), "component")
 
 
 def partner_identity_components(id_map: DataFrame) -> DataFrame:

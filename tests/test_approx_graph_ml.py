@@ -1,5 +1,7 @@
 """Approximate reports within their error bounds, graph components, sampling and models."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,10 +133,16 @@ def test_usage_segments_cover_every_profiled_client(spark):
     assert set(r["segment_name"] for r in seg.select("segment_name").distinct().collect()) <= {"inactive", "searcher", "heavy", "light"}
 
 
-def test_long_chain_converges_in_logarithmic_rounds(spark):
-    # A made-up chain of 64 clients linked through shared partner IDs; plain propagation needs ~64 rounds.
-    n = 64
-    edges = [(f"c{i:03d}", f"p{i:03d}") for i in range(n)] + [(f"c{i + 1:03d}", f"p{i:03d}") for i in range(n - 1)]
+@pytest.mark.parametrize("order", ["rising", "falling", "shuffled"])
+def test_long_chain_is_one_component_in_any_order(spark, order):
+    # A made-up chain of 300 clients, each sharing a partner ID with the next.
+    names = [f"c{i:03d}" for i in range(300)]
+    if order == "falling":
+        names.reverse()
+    elif order == "shuffled":
+        random.Random(7).shuffle(names)
+    edges = [(c, f"p{i:03d}") for i, c in enumerate(names)] + [(c, f"p{i:03d}") for i, c in enumerate(names[1:])]
     df = spark.createDataFrame(edges, "client_id string, partner_client_id string")
-    labels = G.client_components(df, max_rounds=10)
-    assert {r["component"] for r in labels.collect()} == {"c000"}
+    labels = G.client_components(df).collect()
+    assert len(labels) == 300
+    assert {r["component"] for r in labels} == {"c000"}
