@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pingsmith.llm.prefix_sums import WORD, running_totals
+from pingsmith.llm.sized_joins import sized
 from pingsmith.session import work_root
 
 WEIGHTS = (3, 1, 2)  # of the sources in code point order, repeating
 SHARE = 1.5  # words of the mix per word of all documents
 REPEATS = 2  # times that a document may be taken
-# Up to so many sources (a few MB) their facts are broadcast; beyond it they are joined by shuffle.
 BROADCAST_SOURCES = 50_000
 
 
@@ -61,10 +61,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, rep
     )
 
 
-def _with_sources(rows: DataFrame, facts: DataFrame, few: bool) -> DataFrame:
+def _with_sources(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """``rows`` with their source's facts; null sources match each other."""
-    named = facts.withColumnRenamed("source", "_source")
-    return rows.join(F.broadcast(named) if few else named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    named = sized(facts.withColumnRenamed("source", "_source"), BROADCAST_SOURCES)
+    return rows.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
 
 def _shuffle_key(id_column: str, seed: int) -> Column:
@@ -96,9 +96,8 @@ def mix_plan(
         F.monotonically_increasing_id().alias("row"),
     ).checkpoint()
     facts = source_targets(sizes, weights, share, repeats).checkpoint()
-    few = facts.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
     queue_order = [F.col("source").asc_nulls_last(), _shuffle_key("id", seed), F.col("id"), F.col("row")]
-    queued = _with_sources(running_totals(sizes, queue_order, "size", "_before", "_position"), facts, few)
+    queued = _with_sources(running_totals(sizes, queue_order, "size", "_before", "_position"), facts)
     in_source = F.col("_before") - F.col("start") + F.col("size")
     finishing = queued.select(
         "row", "id", "source", "size", "source_size", "target", in_source.alias("_upto"),

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pingsmith.llm.sized_joins import sized
 from pingsmith.session import work_root
 
 KINDS = ("email", "ip", "card", "phone")
@@ -45,8 +46,7 @@ _SEARCHES = (
 MIN_VALUES = 3  # different known values that a pattern must have been seen with
 MIN_CONFIDENCE = 0.5  # share of a pattern's occurrences followed by a known value
 ITERATIONS = 3
-# Up to so many pattern words (a few MB) the word count is a broadcast join, beyond it a shuffled one.
-BROADCAST_WORDS = 100_000
+BROADCAST_SPANS = 100_000
 
 
 def _digits(value: Column) -> Column:
@@ -123,9 +123,8 @@ def _apart(spans: DataFrame) -> DataFrame:
 
 def _occurrences(docs: DataFrame, words: DataFrame) -> DataFrame:
     """(context, occurrences): how often each of ``words`` stands in the corpus."""
-    few = words.limit(BROADCAST_WORDS + 1).count() <= BROADCAST_WORDS
     said = docs.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("context"))
-    return said.join(F.broadcast(words) if few else words, "context").groupBy("context").agg(F.count(F.lit(1)).alias("occurrences"))
+    return said.join(sized(words), "context").groupBy("context").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
 def _discovered(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -198,6 +197,30 @@ def _written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def redacted(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with every span of personal data in its text replaced by its kind, like ``<EMAIL>``.
+
+    Where spans overlap, the first one names the replacement and all of them go. Texts without
+    personal data, null ones included, stay as they are.
+    """
+    spans = personal_spans(docs, id_column, text_column)
+    every = F.sort_array(F.concat("base", "more"))
+    found = spans.select(F.col(id_column).alias("_id"), F.col("text_hash").alias("_hash"), every.alias("_spans"))
+    found = found.where(F.size("_spans") > 0).dropDuplicates(["_id", "_hash"]).checkpoint()
+    text = F.col(text_column)
+    done = lambda i: F.when(i > 0, F.array_max(F.slice(F.col("_spans.end"), F.lit(1), i))).otherwise(F.lit(0))
+
+    def replaced(span: Column, i: Column) -> Column:
+        kept = F.substring(text, (done(i) + 1).cast("int"), (span["start"] - done(i)).cast("int"))
+        return F.when(span["start"] >= done(i), F.concat(kept, F.lit("<"), F.upper(span["kind"]), F.lit(">"))).otherwise("")
+
+    rest = F.substring(text, (F.array_max("_spans.end") + 1).cast("int"), F.length(text))
+    new_text = F.coalesce(F.concat(F.array_join(F.transform("_spans", replaced), ""), rest), text)
+    same = docs[id_column].eqNullSafe(F.col("_id")) & (F.xxhash64(text_column) == F.col("_hash"))
+    joined = docs.join(sized(found, BROADCAST_SPANS), same, "left")
+    return joined.select(*(new_text.alias(c) if c == text_column else docs[c] for c in docs.columns))
+
+
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data found in every document: counts per kind, a checksum of the checked spans, and all spans."""
     found = personal_spans(spark.read.parquet(f"{base_dir}/documents.parquet"))
