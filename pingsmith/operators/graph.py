@@ -6,7 +6,8 @@ between different trees form the next, smaller graph. A chain of any length and
 shrinks by a constant factor per round, so rounds grow with the logarithm of the graph,
 not with its diameter, and the loop ends only when no edge is left. Every table is
 checkpointed to the shared folder, so a lost executor recomputes one step at most.
-Lookups by a node that very many rows share (a hub, a giant component) are salted.
+Lookups by a node that very many rows share (a hub, a giant component) meet one row per
+node, so adaptive execution can split them over several tasks.
 """
 
 from __future__ import annotations
@@ -14,19 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingsmith.operators.rollup import SALT_BUCKETS, salted_join
+from pingsmith.operators.rollup import salted_join
 from pingsmith.session import work_root
 
 
 def _follow(rows: DataFrame, column: str, hooks: DataFrame) -> DataFrame:
     """``column`` replaced by the node it is hooked to; nodes without a hook stay."""
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALT_BUCKETS)))
-    targets = hooks.select(
-        F.col("node").alias("_from"),
-        F.col("parent").alias("_to"),
-        F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))).alias("_salt_to"),
-    )
-    joined = salted.join(targets, (F.col(column) == F.col("_from")) & (F.col("_salt") == F.col("_salt_to")), "left")
+    targets = hooks.select(F.col("node").alias("_from"), F.col("parent").alias("_to"))
+    joined = rows.join(targets, F.col(column) == F.col("_from"), "left")
     return joined.withColumn(column, F.coalesce("_to", column)).select(*rows.columns)
 
 
