@@ -99,7 +99,8 @@ def main(argv: list[str] | None = None) -> int:
         rows = daily.run_containers(data, args.out, args.day, save=not args.dry_run)
         print(f"container rows: {rows.count()}")
     elif args.command == "backfill":
-        backfill.backfill(data, args.out, args.first, args.last).show(1000)
+        report = backfill.backfill(data, args.out, args.first, args.last)
+        report.show(report.count())  # one row per table and day
     elif args.command == "profile":
         state_tables.write_profile(data, args.out, args.dedupe_enrolments, args.compat)
     elif args.command == "ingest":

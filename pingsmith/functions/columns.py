@@ -17,10 +17,11 @@ AES_KEY_BYTES = (16, 24, 32)
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_BASE64_TEXT = r"^[A-Za-z0-9+/]*={0,2}$"
-_DAY_TEXT = r"^[0-9]{8}$"
-_ISO_MILLIS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
+# \z and not $, which also matches before a final line break.
+_INT_TEXT = r"^[+-]?[0-9]+\z"
+_BASE64_TEXT = r"^[A-Za-z0-9+/]*={0,2}\z"
+_DAY_TEXT = r"^[0-9]{8}\z"
+_ISO_MILLIS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 
 
 def first_token(c: Column, delimiter: str = "|") -> Column:
