@@ -2,11 +2,11 @@
 
 Texts are split into pre-tokens: a word with the space before it, or white space. A match of
 the split pattern never crosses such a border, so a pre-token has the same ids wherever it
-stands. Texts are worked on in blocks. A first read gives each block's distinct pre-tokens; one
-shuffle by pre-token encodes each distinct one in the corpus once and joins its ids back to the
-blocks that hold it. A second read gives each text's pre-tokens as positions in its block's
-list, and one shuffle by block puts the ids in their places. Only distinct words and these small
-numbers are shuffled, never texts.
+stands. Texts are worked on in blocks. A first read sends each block's distinct pre-tokens to the
+tasks that own them by hash; these encode each distinct one in the corpus once and send its ids
+back to the blocks that asked. A second read gives each text's pre-tokens as positions in its
+block's list, and one shuffle by block puts the ids in their places. Only distinct words and these
+small numbers are shuffled, packed, never texts.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import base64
 import hashlib
 import os
 import re
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pingsmith.llm.text_arrays import as_large, chunks
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 7 << 20
 
 # The characters that \s of the split pattern stands for.
 _WHITE = "\t-\r \x85\xa0  -     　"
@@ -64,21 +65,13 @@ def _token_table(rank_file: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(tokens), dtype=np.uint8), np.cumsum([0, *map(len, tokens)])
 
 
-def _gather(values: np.ndarray, offsets: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lists ``picks`` of a list of lists end to end, and each pick's end position."""
-    lengths = offsets[picks + 1] - offsets[picks]
+def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """The lists ``picks`` end to end, out of lists that lie in ``values`` at ``starts``."""
+    lengths, starts = lengths[picks], starts[picks]
     ends = np.cumsum(lengths)
     if not len(picks) or not ends[-1]:
-        return values[:0], ends
-    steps = np.arange(ends[-1]) + np.repeat(offsets[picks] - (ends - lengths), lengths)
-    return values[steps], ends
-
-
-def _binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """A binary array cut from ``values`` at ``ends`` (counted in values)."""
-    offsets = np.concatenate([[0], ends]).astype(np.int64) * values.itemsize
-    data = pa.py_buffer(np.ascontiguousarray(values))
-    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), data]).cast(pa.binary())
+        return values[:0]
+    return values[np.arange(ends[-1]) + np.repeat(starts - (ends - lengths), lengths)]
 
 
 def _pre_tokens(texts: pa.Array) -> tuple[int, list[str], list[np.ndarray], np.ndarray]:
@@ -122,17 +115,60 @@ def _unpacked(data: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
-def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = as_large(batch.column("text"))
-        for a, b in chunks(texts, BLOCK_BYTES):
-            key, words, _, _ = _pre_tokens(texts[a:b])
-            for i in range(0, len(words), 50_000):
-                part = words[i : i + 50_000]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([key] * len(part), pa.int64()), pa.array(range(i, i + len(part)), pa.int32()), pa.array(part, pa.string())],
-                    ["block", "place", "word"],
-                )
+_ASKED = pa.schema(
+    [("owner", pa.int32()), ("block", pa.int64()), ("n", pa.int32()), ("places", pa.binary()), ("lengths", pa.binary()), ("size", pa.int64()), ("words", pa.binary())]
+)
+
+
+def _block_words(owners: int):
+    """Each block's pre-tokens, one row per owner, with their places in the block's list."""
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = as_large(batch.column("text"))
+            for a, b in chunks(texts, BLOCK_BYTES):
+                key, words, _, _ = _pre_tokens(texts[a:b])
+                data = [w.encode() for w in words]
+                owner = np.array([zlib.crc32(w) % owners for w in data], dtype=np.int64)
+                order = np.argsort(owner, kind="stable")
+                rows = []
+                for places in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1):
+                    if len(places):
+                        mine = [data[i] for i in places]
+                        joined = b"".join(mine)
+                        steps, lengths = np.diff(places, prepend=0), np.array([len(w) for w in mine])
+                        packed = pa.compress(joined, codec="zstd", asbytes=True) if joined else b""
+                        rows.append((int(owner[places[0]]), key, len(places), _packed(steps), _packed(lengths), len(joined), packed))
+                yield pa.RecordBatch.from_pylist([dict(zip(_ASKED.names, r)) for r in rows], schema=_ASKED)
+                del words, data, rows
+                pa.default_memory_pool().release_unused()
+
+    return asked
+
+
+_ENCODED = pa.schema([("block", pa.int64()), ("n", pa.int32()), ("places", pa.binary()), ("lengths", pa.binary()), ("size", pa.int64()), ("ids", pa.binary())])
+
+
+def _encoded_words(rank_file: bytes):
+    """The ids of one owner's pre-tokens, for every block that asked."""
+
+    def encoded(asked: pa.Table) -> pa.Table:
+        encoder, known, rows = _encoding(rank_file), {}, []
+        for row in asked.to_pylist():
+            data = pa.decompress(row["words"], decompressed_size=row["size"], codec="zstd", asbytes=True) if row["size"] else b""
+            ends = np.cumsum(_unpacked(row["lengths"], row["n"])).tolist()
+            found = []
+            for word in (data[a:b] for a, b in zip([0, *ends], ends)):
+                ids = known.get(word)
+                if ids is None:
+                    ids = known[word] = encoder.encode_ordinary(word.decode())
+                found.append(ids)
+            every = np.array([i for ids in found for i in ids], dtype=np.int64)
+            lengths = _packed(np.array([len(ids) for ids in found]))
+            rows.append((row["block"], row["n"], row["places"], lengths, len(every), _packed(every)))
+        return pa.Table.from_pylist([dict(zip(_ENCODED.names, r)) for r in rows], schema=_ENCODED)
+
+    return encoded
 
 
 def _block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,23 +186,26 @@ def _block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ],
                 ["block", "id", "words", "pieces", "numbers"],
             )
+            del words, numbers
+            pa.default_memory_pool().release_unused()
 
 
 def _assembled(texts: pa.Table, words: pa.Table) -> pa.Table:
     """One block's texts as ids, from its pre-tokens' ids."""
     n = texts.column("words")[0].as_py() if len(texts) else 0
-    place = words.column("place").to_numpy()
-    _, kept = np.unique(place, return_index=True)  # equal blocks send equal lists
-    if len(kept) != n and len(texts):
+    starts, lengths, values, before = np.full(n, -1), np.zeros(n, np.int64), [], 0
+    for row in words.to_pylist() if len(texts) else []:
+        places, sizes = np.cumsum(_unpacked(row["places"], row["n"])), _unpacked(row["lengths"], row["n"])
+        starts[places], lengths[places] = before + np.cumsum(sizes) - sizes, sizes
+        values.append(_unpacked(row["ids"], row["size"]).astype("<u4"))
+        before += row["size"]
+    if (starts < 0).any():
         raise RuntimeError("the texts changed between two reads; write them to a table first")
-    lists = words.column("ids").combine_chunks().take(pa.array(kept)).cast(pa.large_binary())
-    lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
-    offsets = np.frombuffer(lists.buffers()[1], dtype=np.int64)[lists.offset : lists.offset + len(lists) + 1] // 4 if n else np.zeros(1, np.int64)
-    values = np.frombuffer(lists.buffers()[2] or b"", dtype="<u4") if n else np.zeros(0, "<u4")
+    values = np.concatenate(values) if values else np.zeros(0, "<u4")
     out = []
     for size, data in zip(texts.column("pieces").to_pylist(), texts.column("numbers").to_pylist()):
         picks = _unpacked(data, size) if size else np.zeros(0, np.int64)
-        out.append(_gather(values, offsets, picks)[0].astype("<u4").tobytes())
+        out.append(_gather(values, starts, lengths, picks).tobytes())
     counts = pa.array([len(x) // 4 for x in out], pa.int64())
     return pa.table({"id": texts.column("id"), "n_tokens": counts, "ids": pa.array(out, pa.binary())})
 
@@ -182,15 +221,13 @@ def encode(docs: DataFrame, rank_file: bytes, id_column: str = "doc_id", text_co
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoding(rank_file)
-        for batch in batches:
-            ids = [np.array(encoder.encode_ordinary(w), dtype="<u4").tobytes() for w in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.binary())], ["word", "ids"])
-
-    wanted = texts.select("text").mapInArrow(_block_words, "block long, place int, word string")
-    words = wanted.select("word").distinct().mapInArrow(encoded, "word string, ids binary")
-    answers = wanted.join(words, "word").select("block", "place", "ids")
+    owners = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = texts.select("text").mapInArrow(
+        _block_words(owners), "owner int, block long, n int, places binary, lengths binary, size long, words binary"
+    )
+    answers = asked.groupBy("owner").applyInArrow(
+        _encoded_words(rank_file), "block long, n int, places binary, lengths binary, size long, ids binary"
+    )
     placed = texts.mapInArrow(_block_texts, f"block long, id {kind}, words int, pieces int, numbers binary")
     return (
         placed.groupBy("block")
@@ -205,9 +242,10 @@ def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, offsets = _token_table(rank_file)
+        starts, lengths = offsets[:-1], np.diff(offsets)
         for batch in batches:
             out = [
-                _gather(values, offsets, np.frombuffer(ids, dtype="<u4").astype(np.int64))[0].tobytes()
+                _gather(values, starts, lengths, np.frombuffer(ids, dtype="<u4").astype(np.int64)).tobytes()
                 for ids in batch.column("ids").to_pylist()
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], [*batch.schema.names, "decoded"])
