@@ -166,14 +166,17 @@ def with_language(docs: DataFrame, net: ByteNet | None, text_column: str = "text
 
 
 def train_on(docs: DataFrame, may_learn: Column, sample: int = SAMPLE) -> ByteNet | None:
-    """A network trained on at most ``sample`` labelled rows of ``docs`` (text, lang), or None if there are none.
+    """A network trained on about ``sample`` labelled rows of ``docs`` (text, lang), or None if there are none.
 
-    The sample is the rows with the smallest hashes of their text, so it is the same on every run.
-    Long texts give 16 KB from their middle to it.
+    Rows are picked by the hash of their text, so the same documents give the same network, and at
+    most a tenth more than ``sample`` are taken. Each gives up to 2048 characters from its middle.
     """
-    labelled = docs.where(may_learn & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    middle = F.substring("text", F.greatest(F.lit(1), (F.length("text") / 2 - 8192).cast("int")), F.lit(16384))
-    rows = labelled.select("lang", middle.alias("text"), F.xxhash64("text").alias("_at")).orderBy("_at").limit(sample).collect()
+    labelled = docs.where(may_learn & F.col("lang").isNotNull())
+    share = min(1.0, sample / max(1, labelled.count()))
+    middle = F.substring("text", F.greatest(F.lit(1), (F.length("text") / 2 - 1024).cast("int")), F.lit(2048))
+    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    rows = picked.select("lang", middle.alias("text")).where(F.col("text").rlike(r"\p{L}")).limit(sample + sample // 10).collect()
+    rows.sort()  # the order of collected rows may differ between runs
     return train([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
 
 
