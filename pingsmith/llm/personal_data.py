@@ -57,7 +57,7 @@ def _valid(kind: Column, value: Column) -> Column:
     n = F.length(_digits(value))
     return (
         F.when(kind == "email", F.lit(True))
-        .when(kind == "ip", value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"))
+        .when(kind == "ip", value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}\z"))
         .when(kind == "card", n.between(14, 19) & F.call_function("luhn_check", _digits(value)))
         .when(kind == "phone", n.between(10, 15))
         .otherwise(F.lit(False))
