@@ -85,13 +85,11 @@ def _record(data: StudyData, out_root: str, table: str, days: list[str]) -> None
     )
 
 
-def _empty_days(data: StudyData, path: str, key: str, days: list[str]) -> list[str]:
-    stored = read_parquet_if_exists(data.spark, path)
-    if stored is None:
-        return list(days)
-    present = stored.where(F.col(key).isin(*days)).select(key).distinct().collect()
-    have = {str(r[key]) for r in present}
-    return [d for d in days if d not in have]
+def _days_in(rows: DataFrame | None, key: str, days: list[str]) -> set[str]:
+    """Those of ``days`` that ``rows`` has; none if there is no table yet."""
+    if rows is None or not days:
+        return set()
+    return {str(r[key]) for r in rows.where(F.col(key).isin(*days)).select(key).distinct().collect()}
 
 
 def backfill(data: StudyData, out_root: str, first_day: str, last_day: str, stop_after: int | None = None) -> DataFrame:
@@ -112,8 +110,12 @@ def backfill(data: StudyData, out_root: str, first_day: str, last_day: str, stop
         if pending:
             path = table_path(out_root, name)
             rows = build(pending)
+            before = _days_in(read_parquet_if_exists(spark, path), key, pending)
             write_days(rows, path, key, files)
-            for d in _empty_days(data, path, key, pending):
+            # A day stored earlier may have no rows now: only the new rows tell.
+            filled = _days_in(read_parquet_if_exists(spark, path), key, pending) - before
+            filled |= _days_in(rows, key, sorted(before))
+            for d in sorted(set(pending) - filled):
                 spark.createDataFrame([], rows.drop(key).schema).write.mode("overwrite").parquet(f"{path}/{key}={d}")
             _record(data, out_root, name, pending)
         finished += 1

@@ -192,11 +192,14 @@ def event_counts_watermarked_stream(
     """Hourly experiment-event counts by client creation time, each hour emitted once the watermark passes it.
 
     Rows later than the watermark are dropped by design; rows without a valid
-    creation time cannot be placed in an hour and are skipped.
+    creation time cannot be placed in an hour and are skipped. So are rows whose clock
+    is ahead of the (UTC) day they were submitted on, or that have no valid such day:
+    one wrong clock would otherwise move the watermark past everybody else's events.
     """
     pings = study_pings_stream(spark, pings_path, X.EVENT_DOC_TYPE, application, max_files)
     rows = X.experiment_events_plain(pings, addon_id, day_column="day")
-    timed = rows.withColumn("created", C.parse_iso_millis(F.col("client_timestamp"))).where(F.col("created").isNotNull())
+    possible = C.iso_millis_utc_date(F.col("client_timestamp")) <= C.parse_day(F.col("day"))
+    timed = rows.where(possible).withColumn("created", C.parse_iso_millis(F.col("client_timestamp")))
     agg = (
         timed.withWatermark("created", lateness)
         .groupBy(F.window("created", "1 hour"), "event")

@@ -10,7 +10,7 @@ from pingsmith.plans import backfill as BF
 from pingsmith.plans import daily as D
 from pingsmith.plans import ingest as I
 from pingsmith.sources.json_lines import parse_ping_lines
-from pingsmith.sources.sinks import day_path, table_path
+from pingsmith.sources.sinks import day_path, table_path, write_days
 from pingsmith.sources.study import StudyData
 from pingsmith.sources.tables import UnusableKeyError
 from tests.builders import enrolment, experiment_event, write_tables
@@ -184,3 +184,14 @@ def test_backfill_stopped_before_any_table_reports_zero_rows(spark, sf, tmp_root
     days = sorted(r["submissionDate"] for r in sf.pings().select("submissionDate").distinct().collect())[:2]
     rows = BF.backfill(sf, tmp_root, days[0], days[-1], stop_after=0).collect()
     assert len(rows) == 3 * len(days) and all(r["rows"] == 0 for r in rows)
+
+
+def test_backfill_empties_a_stored_day_that_has_no_rows_any_more(spark, tmp_root):
+    # Made-up pings: the first day's rows were stored by an earlier run, and its only ping is gone since.
+    write_tables(spark, f"{tmp_root}/old", [enrolment("a", "20240601", "c1"), enrolment("b", "20240602", "c2")])
+    write_tables(spark, f"{tmp_root}/new", [enrolment("b", "20240602", "c2")])
+    out = f"{tmp_root}/out"
+    earlier = StudyData(spark, f"{tmp_root}/old").enrolment_rows().withColumnRenamed("day", "submission")
+    write_days(earlier, table_path(out, "testpilot"), "submission")
+    stored = BF.backfill(StudyData(spark, f"{tmp_root}/new"), out, "20240601", "20240602").collect()
+    assert {r["day"]: r["rows"] for r in stored if r["table_name"] == "testpilot"} == {"20240601": 0, "20240602": 1}

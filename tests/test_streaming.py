@@ -159,6 +159,23 @@ def test_watermark_drops_rows_later_than_the_lateness(spark, tmp_root):
     assert 6 not in hours
 
 
+def test_a_clock_ahead_of_its_submission_day_drops_no_other_event(spark, tmp_root):
+    from tests.builders import experiment_event, write_tables
+
+    # Made-up pings: the second file's events are in time, though the first has a clock a year ahead.
+    files = [
+        [("a", "2024-06-01T08:10:00.000Z"), ("ahead", "2025-06-01T08:10:00.000Z")],
+        [("b", "2024-06-01T08:40:00.000Z"), ("c", "2024-06-01T23:59:00.000Z")],
+    ]
+    landing, out, ckpt = f"{tmp_root}/landing", f"{tmp_root}/out", f"{tmp_root}/ckpt"
+    for i, rows in enumerate(files):
+        pings = [experiment_event(doc, "20240601", "c1", "enabled", created=created) for doc, created in rows]
+        write_tables(spark, f"{tmp_root}/t{i}", pings)
+        spark.read.parquet(f"{tmp_root}/t{i}/pings.parquet").write.parquet(f"{landing}/part{i}")
+        J.run_until_caught_up(J.event_counts_watermarked_stream(spark, f"{landing}/*", out, ckpt))
+    assert {(str(r["hour_start"]), r["events"]) for r in spark.read.parquet(out).collect()} == {("2024-06-01 08:00:00", 2)}
+
+
 def test_profile_stream_revises_rows_across_a_restart(spark, tmp_root):
     base = data_dir("sf0.01")
     d = StudyData(spark, base)
