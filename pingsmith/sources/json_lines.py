@@ -3,9 +3,10 @@
 Each line is parsed once into Spark's VARIANT type; every declared leaf is then
 taken only when its JSON type matches (strings from strings, bigints from
 integers in 64-bit range, booleans from true/false, the add-on map from an
-object). A mismatched or absent value is NULL for that leaf alone. A line is
-accepted when it is a JSON object whose four store dimensions are non-empty
-strings; every other line is rejected with a reason and kept unchanged.
+object), also inside arrays and maps. A mismatched or absent value is NULL for that
+leaf alone. A line is accepted when it is one JSON object, with nothing after it, whose
+four store dimensions are non-empty strings; every other line is rejected with a reason
+and kept unchanged.
 """
 
 from __future__ import annotations
@@ -32,23 +33,21 @@ def typed(v: Column, path: str, dtype: T.DataType) -> Column:
     """The value at a JSON path when its JSON type matches ``dtype``, else NULL."""
     kind = _kind(v, path)
     if isinstance(dtype, T.StringType):
-        ok = kind == F.lit("STRING")
-        target = "string"
-    elif isinstance(dtype, T.LongType):
-        ok = kind.isin(*_INTEGER_KINDS)
-        target = "bigint"
-    elif isinstance(dtype, T.BooleanType):
-        ok = kind == F.lit("BOOLEAN")
-        target = "boolean"
-    elif isinstance(dtype, T.MapType):
-        ok = kind.startswith("OBJECT")
-        target = dtype.simpleString()
-    elif isinstance(dtype, T.ArrayType):
-        ok = kind.startswith("ARRAY")
-        target = dtype.simpleString()
-    else:
-        raise TypeError(f"unsupported leaf type {dtype}")
-    return F.when(ok, F.try_variant_get(v, path, target))
+        return F.when(kind == F.lit("STRING"), F.try_variant_get(v, path, "string"))
+    if isinstance(dtype, T.LongType):
+        return F.when(kind.isin(*_INTEGER_KINDS), F.try_variant_get(v, path, "bigint"))
+    if isinstance(dtype, T.BooleanType):
+        return F.when(kind == F.lit("BOOLEAN"), F.try_variant_get(v, path, "boolean"))
+    if isinstance(dtype, T.StructType):
+        fields = [typed(_leaf(v, path), f"$.{f.name}", f.dataType).alias(f.name) for f in dtype.fields]
+        return F.when(kind.startswith("OBJECT"), F.struct(*fields))
+    if isinstance(dtype, T.MapType):
+        values = F.try_variant_get(v, path, "map<string,variant>")
+        return F.when(kind.startswith("OBJECT"), F.transform_values(values, lambda _, x: typed(x, "$", dtype.valueType)))
+    if isinstance(dtype, T.ArrayType):
+        items = F.try_variant_get(v, path, "array<variant>")
+        return F.when(kind.startswith("ARRAY"), F.transform(items, lambda x: typed(x, "$", dtype.elementType)))
+    raise TypeError(f"unsupported leaf type {dtype}")
 
 
 def _struct_from_variant(v: Column) -> Column:
@@ -96,7 +95,13 @@ def parse_ping_lines(lines: DataFrame, column: str = "value", keep: tuple[str, .
     Columns named in ``keep`` are carried along unchanged.
     """
     value = F.col(column)
-    parsed = lines.select(value.alias("line"), F.try_parse_json(value).alias("v"), *keep)
+    # The parser ignores what follows a complete value. Inside an array, before the line's own
+    # checksum, the line must be exactly one value for the checksum to come second.
+    checksum = F.sha2(value, 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), checksum, F.lit('"]')))
+    wrapped = lines.select(value.alias("line"), checksum.alias("checksum"), pair.alias("pair"), *keep)
+    whole = F.try_variant_get("pair", "$[1]", "string") == F.col("checksum")
+    parsed = wrapped.select("line", F.when(whole, _leaf(F.col("pair"), "$[0]")).alias("v"), *keep)
     return parsed.select(
         "line",
         rejection_reason(F.col("line"), F.col("v")).alias("reason"),

@@ -130,6 +130,22 @@ def test_json_typing_is_strict(spark):
     assert len(rows) == len(lines)
 
 
+def test_a_line_is_one_object_and_nested_leaves_are_typed(spark):
+    # Made-up JSON lines for the test.
+    start = '{"documentId":"d","docType":"main","submissionDate":"20240615","appName":"Firefox"'
+    nested = (
+        ',"payload":{"events":[{"event":5,"object":"o"},7,{"event":"e"}]},'
+        '"environment":{"addons":{"activeAddons":{"x":{"version":3},"y":{"version":"1"},"z":4}}}}'
+    )
+    tails = ["} garbage", '}{"b":1}', '},{"b":1}', "}]", "},1] x", "}  ", nested]
+    lines = spark.createDataFrame([(start + tail,) for tail in tails], "value string")
+    rows = {r["line"][len(start):]: r for r in parse_ping_lines(lines).collect()}
+    assert [rows[tail]["reason"] for tail in tails] == ["not_json"] * 5 + [None] * 2
+    ping = rows[nested]["ping"]
+    assert ping["payload"]["events"] == [(None, "o"), None, ("e", None)]
+    assert ping["environment"]["addons"]["activeAddons"] == {"x": (None,), "y": ("1",), "z": None}
+
+
 def test_registered_profile_round_trips_through_its_table(spark, sf):
     from pingsmith.plans import queries as Q
     from tests.compare import diff
