@@ -39,7 +39,8 @@ def extend_history(history: DataFrame, day_rows: DataFrame) -> DataFrame:
 
     A client whose (channel, os) is unchanged extends its current period to the new
     day; a changed client closes its current period and opens a new one; a new
-    client starts its first period. Other periods are kept as they are.
+    client starts its first period. Other periods are kept as they are. A day before the
+    end of a client's current period would rewrite its past, so the job fails on it.
     """
     new = day_rows.where(F.col("channel").isNotNull() | F.col("os").isNotNull()).select(
         "client_id", F.col("date").alias("d"), F.col("channel").alias("n_channel"), F.col("os").alias("n_os")
@@ -47,6 +48,8 @@ def extend_history(history: DataFrame, day_rows: DataFrame) -> DataFrame:
     current = history.where("is_current")
     closed = history.where(~F.col("is_current"))
     merged = current.join(new, "client_id", "full_outer")
+    too_early = F.raise_error(F.concat(F.lit("day "), F.col("d"), F.lit(" is before the stored history's end")))
+    merged = merged.withColumn("d", F.when(F.col("d") < F.col("valid_to"), too_early.cast("string")).otherwise(F.col("d")))
     same = F.col("channel").eqNullSafe(F.col("n_channel")) & F.col("os").eqNullSafe(F.col("n_os"))
     has_new, has_old = F.col("d").isNotNull(), F.col("valid_from").isNotNull()
     cols = ["client_id", "channel", "os", "valid_from", "valid_to", "is_current"]

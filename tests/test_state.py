@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from pingsmith.operators import history as H
@@ -35,6 +36,15 @@ def test_history_extended_by_a_later_day_equals_full_history(spark):
     profile.unpersist()
 
 
+def test_history_refuses_a_day_before_its_end(spark):
+    # Made-up profile rows.
+    day = lambda d: spark.createDataFrame([("c", d, "release", "Linux")], "client_id string, date string, channel string, os string")
+    history = H.client_attributes_history(day("20240610"))
+    assert H.extend_history(history, day("20240610")).first()["valid_to"] == "20240610"
+    with pytest.raises(Exception, match="before the stored history's end"):
+        H.extend_history(history, day("20240605")).collect()
+
+
 def test_profile_merge_equals_rebuild_and_rerun_changes_nothing(spark, tmp_root):
     d = StudyData(spark, data_dir("sf0.01"))
     days = sorted(r["submissionDate"] for r in d.pings().select("submissionDate").distinct().collect())
