@@ -29,7 +29,7 @@ from pingsmith.plans import state_tables as ST
 from pingsmith.session import fresh_dir
 from pingsmith.sources.pings import PARTITION_COLUMNS, PING_SCHEMA, flatten_pings
 from pingsmith.sources.sinks import table_path
-from pingsmith.sources.study import StudyData
+from pingsmith.sources.study import StoredStudyData, StudyData
 from pingsmith.sources.tables import key_check
 
 
@@ -110,6 +110,11 @@ def profile_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def profile_from_stored_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The client-day profile from the stored daily tables, without going back to the pings."""
+    return StoredStudyData(spark, base_dir).profile()
+
+
 def profile_daily_compat(spark: SparkSession, base_dir: str) -> DataFrame:
     return _data(spark, base_dir).profile(compat=True)
 

@@ -17,7 +17,7 @@ from pingsmith.operators import rollup as R
 from pingsmith.sources.pings import filter_pings, read_pings
 from pingsmith.sources.tables import read_key_lines, read_search_log, read_usage, require_usable_key
 
-TABLES = ("pings", "main_summary", "search_log", "cipher_key", "ping_lines")
+TABLES = ("pings", "main_summary", "search_log", "cipher_key", "ping_lines", "stored_enrolments", "stored_events")
 
 
 class StudyData:
@@ -60,7 +60,7 @@ class StudyData:
 
     def restrict(self, until: str | None = None, clients: DataFrame | None = None) -> "StudyData":
         """The same study seen only up to a submission day and/or for a set of client IDs."""
-        return StudyData(
+        return type(self)(
             self.spark,
             addon_id=self.addon_id,
             application=self.application,
@@ -78,7 +78,7 @@ class StudyData:
         if self.clients is not None:
             # Salted, so a client with a large share of the rows is checked by several tasks.
             ids = self.clients.select(F.col("client_id").alias(client_col))
-            salt = F.xxhash64(*[F.col(c) for c in df.columns if c in ("documentId", "document_id", "creationDate")])
+            salt = F.xxhash64(*[F.col(c) for c in df.columns if c in ("documentId", "document_id", "creationDate", "creation_date", "client_timestamp")])
             df = R.salted_join(df, ids, client_col, salt, how="left_semi")
         return df
 
@@ -188,3 +188,26 @@ class StudyData:
 
     def profile(self, dedupe_enrolments: bool = False, compat: bool = False) -> DataFrame:
         return R.profile_daily(*self.sides(dedupe_enrolments, compat))
+
+
+class StoredStudyData(StudyData):
+    """The study over the daily tables that earlier runs stored, instead of the raw pings.
+
+    ``stored_enrolments`` and ``stored_events`` are the tables of the enrolment and the
+    experiment-event job; their ``submission`` is the day. Reports built on these rows read no
+    ping and decrypt nothing.
+    """
+
+    def _stored(self, name: str, day: str | None) -> DataFrame:
+        rows = self.spark.read.parquet(self.path(name))
+        # A partition folder's day is read as a number.
+        rows = rows.withColumn("submission", F.col("submission").cast("string")).withColumnRenamed("submission", "day")
+        rows = self._limit(rows, "day", "client_id")
+        return rows if day is None else rows.where(F.col("day").isin(day))
+
+    def enrolment_rows(self, day=None) -> DataFrame:
+        return self._stored("stored_enrolments", day)
+
+    def experiment_rows(self, day=None, decrypt: bool = True) -> DataFrame:
+        """Experiment-event rows; partner IDs are stored decrypted, whatever ``decrypt`` says."""
+        return self._stored("stored_events", day)

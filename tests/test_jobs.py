@@ -11,7 +11,7 @@ from pingsmith.plans import daily as D
 from pingsmith.plans import ingest as I
 from pingsmith.sources.json_lines import parse_ping_lines
 from pingsmith.sources.sinks import day_path, table_path, write_days
-from pingsmith.sources.study import StudyData
+from pingsmith.sources.study import StoredStudyData, StudyData
 from pingsmith.sources.tables import UnusableKeyError
 from tests.builders import enrolment, experiment_event, write_tables
 from tests.conftest import data_dir
@@ -211,3 +211,24 @@ def test_backfill_empties_a_stored_day_that_has_no_rows_any_more(spark, tmp_root
     write_days(earlier, table_path(out, "testpilot"), "submission")
     stored = BF.backfill(StudyData(spark, f"{tmp_root}/new"), out, "20240601", "20240602").collect()
     assert {r["day"]: r["rows"] for r in stored if r["table_name"] == "testpilot"} == {"20240601": 0, "20240602": 1}
+
+
+def test_profile_from_stored_tables_equals_the_profile_from_pings(spark, sf, tmp_root):
+    from tests.compare import diff
+
+    write_days(sf.enrolment_rows().withColumnRenamed("day", "submission"), f"{tmp_root}/enrolments", "submission")
+    write_days(sf.experiment_rows().withColumnRenamed("day", "submission"), f"{tmp_root}/events", "submission")
+    stored = StoredStudyData(
+        spark, main_summary=sf.path("main_summary"), stored_enrolments=f"{tmp_root}/enrolments", stored_events=f"{tmp_root}/events"
+    )
+    profile = stored.profile()
+    assert "aes_decrypt" not in profile._jdf.queryExecution().toString()
+    assert not diff(profile.collect(), sf.profile().collect())
+
+
+def test_registered_profile_from_stored_tables_reads_the_given_tables(spark):
+    from pingsmith.plans import queries as Q
+
+    for tables in ("sf0.01", "odd"):
+        rows = Q.profile_from_stored_tables(spark, data_dir(tables))
+        assert rows.count() == rows.select("client_id", "date").distinct().count() > 0
