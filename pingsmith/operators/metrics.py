@@ -557,3 +557,36 @@ def usage_before_after_first_day(cohort: DataFrame, usage: DataFrame, days: int
         C.hours_from_seconds(F.coalesce(F.sum(F.when(after, F.col("seconds"))), F.lit(0))).alias("hours_after"),
     )
     return agg
+
+
+SESSION_GAP_MS = 30 * 60 * 1000
+
+
+def partner_search_sessions(typed: DataFrame) -> DataFrame:
+    """Search-log rows of each partner client grouped into sessions with no pause over half an hour.
+
+    Rows within one half-hour slot always share a session, so slots are added up before the
+    window: a partner client with very many rows brings it one row per slot. Rows without a
+    partner client or a whole-number time are left out.
+    """
+    rows = typed.withColumn("t", C.lenient_int(F.col("date"))).where("partner_client_id IS NOT NULL AND t IS NOT NULL")
+    slots = rows.groupBy("partner_client_id", F.expr(f"t DIV {SESSION_GAP_MS}").alias("slot"), (F.col("t") < 0).alias("before_1970")).agg(
+        F.min("t").alias("first"),
+        F.max("t").alias("last"),
+        F.count(F.lit(1)).alias("selections"),
+        F.count_if("is_search").alias("searches"),
+        F.count_if("autocompleted").alias("autocompleted"),
+    )
+    in_order = Window.partitionBy("partner_client_id").orderBy("first")
+    pause = F.try_subtract(F.col("first"), F.lag("last").over(in_order))
+    starts = slots.withColumn("starts", F.coalesce(pause > SESSION_GAP_MS, F.lit(True)).cast("int"))
+    numbered = starts.withColumn("session", F.sum("starts").over(in_order))
+    return (
+        numbered.groupBy("partner_client_id", "session")
+        .agg(
+            F.min("first").alias("session_start"),
+            F.max("last").alias("session_end"),
+            *(F.sum(c).alias(c) for c in ("selections", "searches", "autocompleted")),
+        )
+        .drop("session")
+    )

@@ -415,3 +415,8 @@ def engine_share_cohort_vs_other(spark: SparkSession, base_dir: str) -> DataFram
 def usage_before_after_first_day(spark: SparkSession, base_dir: str) -> DataFrame:
     d = _data(spark, base_dir)
     return M.usage_before_after_first_day(d.cohort, d.usage)
+
+
+def partner_search_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Search sessions of every partner client in the search log."""
+    return M.partner_search_sessions(_data(spark, base_dir).search_typed)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pingsmith.functions import columns as C
 from pingsmith.operators import metrics as M
 from pingsmith.operators import quality as Q
 from pingsmith.sources.study import StudyData
@@ -94,3 +95,22 @@ def test_decode_outcomes_match_a_python_classification(spark, table_set):
     expected = Counter((r["submissionDate"], outcome(r["s"], r["plain"])) for r in rows)
     got = {(r["submission_date"], r["outcome"]): r["rows"] for r in Qs.partner_session_decode_report(spark, data_dir(table_set)).collect()}
     assert got == dict(expected)
+
+
+def test_search_sessions_equal_a_row_by_row_count(spark):
+    half_hour = 1_800_000
+    # Made-up times: pauses of exactly half an hour and just over, around 1970, repeats and the extremes.
+    times = [0, 0, half_hour, 2 * half_hour + 1, -1, -half_hour, -3 * half_hour, 2**63 - 1, -(2**63)]
+    made_up = spark.createDataFrame(
+        [("p", str(t), True, None) for t in times] + [("q", "x", True, True), (None, "5", True, True), ("q", "7", None, True)],
+        "partner_client_id string, date string, is_search boolean, autocompleted boolean",
+    )
+    for typed in (made_up, *(StudyData(spark, data_dir(d)).search_typed for d in ("sf0.01", "odd"))):
+        rows = typed.select("partner_client_id", C.lenient_int(F.col("date")).alias("t"), "is_search", "autocompleted").collect()
+        expected, open_session = [], None
+        for p, t, search, auto in sorted((r[0], r[1], bool(r[2]), bool(r[3])) for r in rows if r[0] is not None and r[1] is not None):
+            if open_session is None or open_session[0] != p or t - open_session[2] > half_hour:
+                open_session = [p, t, t, 0, 0, 0]
+                expected.append(open_session)
+            open_session[2:] = [t, open_session[3] + 1, open_session[4] + search, open_session[5] + auto]
+        assert sorted(tuple(r) for r in M.partner_search_sessions(typed).collect()) == sorted(map(tuple, expected))
