@@ -181,8 +181,14 @@ def train_on(docs: DataFrame, may_learn: Column, sample: int = SAMPLE) -> ByteNe
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` (text, lang) without the texts that have no language; a missing lang is filled in."""
-    found = with_language(docs, train_on(docs, F.lit(True)))
+    """``docs`` (text, lang) without the texts that have no language; a missing lang is filled in.
+
+    Without any labelled text there is nothing to fill in from: texts with a letter stay as they are.
+    """
+    net = train_on(docs, F.lit(True))
+    if net is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = with_language(docs, net)
     kept = found.where(F.col("lang_pred") != UNKNOWN)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

@@ -169,6 +169,12 @@ def test_languages_on_held_out_texts(spark, nothing):
     assert language_id.train_on(nothing, F.lit(True)) is None
 
 
+def test_unlabelled_texts_stay_without_a_network(spark):
+    rows = [(1, "red fox", None), (2, "12 !", None), (3, None, None), (4, "é", None)]
+    kept = language_id.in_known_language(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+    assert {tuple(r) for r in kept.collect()} == {rows[0], rows[3]}
+
+
 def test_quality_counts(docs, texts, nothing):
     for r in quality_rules.measured(docs).collect():
         text = texts[r["doc_id"]] or ""
