@@ -5,8 +5,8 @@ checked (address parts, Luhn digit, number of digits). These seeds then teach le
 patterns: a word directly before an identifier. Patterns and the values seen after them form
 a graph. A pattern scores by the share of all its occurrences in the corpus that are followed
 by a known value; values of a fitting shape after a high-scoring pattern become known too,
-wherever they stand, and may lift further patterns in the next iteration. A word like "the"
-never scores high, "Phone:" does.
+wherever they stand, and may lift further patterns in the next iteration, until one finds no
+new value. A word like "the" never scores high, "Phone:" does.
 
 Texts are read twice (once for identifiers, once to count the patterns' words) and never
 shuffled; the tables in between hold one row per identifier-like string.
@@ -14,6 +14,8 @@ shuffled; the tables in between hold one row per identifier-like string.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +47,6 @@ _SEARCHES = (
 
 MIN_VALUES = 3  # different known values that a pattern must have been seen with
 MIN_CONFIDENCE = 0.5  # share of a pattern's occurrences followed by a known value
-ITERATIONS = 3
 BROADCAST_SPANS = 100_000
 
 
@@ -134,8 +135,10 @@ def _discovered(docs: DataFrame, spans: DataFrame) -> DataFrame:
     # Only a word seen with several known values, or before a loose match, can become a pattern.
     candidates = loose.select("context").where("context != ''").distinct()
     counts = _occurrences(docs, candidates).checkpoint()
-    discovered = loose.limit(0).withColumn("kind", F.lit(""))
-    for _ in range(ITERATIONS):
+    checked, size = known, 0
+    values = loose.select("value", F.struct(F.lit(0).alias("round"), F.lit("").alias("kind")).alias("first")).limit(0)
+    # Known values stay known with their first kind, so the loop ends: there are only so many loose values.
+    for i in count(1):
         seen = known.groupBy("kind", "context").agg(
             F.count(F.lit(1)).alias("hits"), F.count_distinct("value").alias("values")
         )
@@ -146,16 +149,13 @@ def _discovered(docs: DataFrame, spans: DataFrame) -> DataFrame:
             .agg(F.max_by("kind", F.struct("hits", "kind")).alias("kind"))
         )
         matched = loose.join(patterns, "context").where(_fits(F.col("kind"), F.col("value")))
-        values = matched.groupBy("value").agg(F.min("kind").alias("kind"))
-        found = loose.join(values, "value").select("row", "start", "end", "context", "value", "kind").checkpoint()
-        grown = found.count() > discovered.count()
-        discovered = found
-        if not grown:
-            break
-        known = spans.where("kind != 'loose'").select("kind", "context", "value").unionByName(
-            discovered.select("kind", "context", "value")
-        )
-    return discovered
+        found = matched.select("value", F.struct(F.lit(i).alias("round"), "kind").alias("first"))
+        values = values.unionByName(found).groupBy("value").agg(F.min("first").alias("first")).checkpoint()
+        discovered = loose.join(values, "value").select("row", "start", "end", "context", "value", F.col("first.kind").alias("kind"))
+        before, size = size, values.count()
+        if size == before:
+            return discovered
+        known = checked.unionByName(discovered.select("kind", "context", "value"))
 
 
 def personal_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -214,6 +214,15 @@ def test_personal_data_and_learned_contexts(spark):
     assert clean["text"] == "Phone: <PHONE> or the 2024 5551234 parts"
 
 
+def test_contexts_are_learned_to_the_end_of_a_chain(spark):
+    # Made-up numbers: each word shares three of them with the word before it, the first has checked ones.
+    words = ["Phone:", "Tel:", "Fax:", "Mobile:", "Cell:", "Office:"]
+    number = lambda k, i: f"+1 (212) 555-01{i:02d}" if k < 0 else f"(212) 555-{k + 1}1{i:02d}"
+    said = [f"{word} {number(k - own, i)} end" for k, word in enumerate(words) for own in (0, 1) for i in range(3)]
+    rows = personal_data.redacted(spark.createDataFrame(list(enumerate(said)), "doc_id int, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == {i: f"{t.split()[0]} <PHONE> end" for i, t in enumerate(said)}
+
+
 def personal_luhn(digits: str) -> bool:
     doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
