@@ -12,6 +12,9 @@
    Sets of a group with several cells that are not linked to the pivot are compared with its
    other cells as well, so that no pair that shared a bucket goes unseen.
 5. Connected components of all links, named by their smallest document.
+
+A set is named by the first row that has it (the smallest id, then text and place), not by an id
+alone: rows that share an id may hold different texts.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pingsmith.llm.sized_joins import sized
 from pingsmith.llm.text_arrays import as_large, chunks, mix, word_hashes
@@ -95,7 +99,7 @@ def super_minhash(values: np.ndarray, offsets: np.ndarray, slots: int) -> np.nda
 def _signed(words: int):
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, ids = as_large(batch.column("text")), batch.column("id")
+            texts, ids, hashes = as_large(batch.column("text")), batch.column("id"), batch.column("text_hash")
             for a, b in chunks(texts):
                 values, offsets = shingle_sets(texts[a:b], words)
                 sums = np.concatenate([np.zeros((1, 2), np.uint64), np.cumsum(np.stack([mix(values), mix(values ^ np.uint64(0xA5A5))], 1), axis=0, dtype=np.uint64)])
@@ -106,8 +110,8 @@ def _signed(words: int):
                     band = mix(band * np.uint64(5) + signature[:, :, r])
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1) * BANDS, pa.int32()), pa.array(band.view(np.int64).ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [ids[a:b], pa.array(np.diff(offsets)), pa.array(key[:, 0]), pa.array(key[:, 1]), lists],
-                    ["id", "n_shingles", "key_a", "key_b", "bands"],
+                    [ids[a:b], hashes[a:b], pa.array(np.diff(offsets)), pa.array(key[:, 0]), pa.array(key[:, 1]), lists],
+                    ["id", "text_hash", "n_shingles", "key_a", "key_b", "bands"],
                 )
 
     return signed
@@ -177,27 +181,26 @@ def _candidates(sets: DataFrame) -> DataFrame:
     return met.join(sets.select("set", "n_shingles"), "set")
 
 
-def near_duplicates(
+def _rows(
     docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """(id, n_shingles, component_id, kept) for every row of ``docs``.
-
-    Two texts are linked if their sets of ``words``-word shingles (A-Z lower-cased) have at least
-    ``percent`` % of their union in common; ``component_id`` is the smallest id that links lead to
-    and ``kept`` marks the row that has it. A text of fewer words is one shingle, a text without
-    words (or null) has none and is linked with nothing. Rows that repeat an id belong together by
-    their texts only; all of them are kept if their id is the smallest. Other columns are ignored.
-    """
+    """(id, text_hash, n_shingles, component_id, kept) for every row of ``docs``, as ``near_duplicates`` has them."""
     spark = docs.sparkSession
     work_root(spark)
     kind = docs.schema[id_column].dataType.simpleString()
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    signed = texts.mapInArrow(_signed(words), f"id {kind}, n_shingles long, key_a long, key_b long, bands array<long>").checkpoint()
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_hash"))
+    name = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", F.monotonically_increasing_id().alias("row"))
+    signed = (
+        texts.mapInArrow(_signed(words), f"id {kind}, text_hash long, n_shingles long, key_a long, key_b long, bands array<long>")
+        .select(name.alias("name"), "n_shingles", "key_a", "key_b", "bands")
+        .checkpoint()
+    )
+    link = StructType().add("left", signed.schema["name"].dataType).add("right", signed.schema["name"].dataType)
     key = F.struct("key_a", "key_b")
     sets = (
         signed.where("n_shingles > 0")
         .groupBy("key_a", "key_b")
-        .agg(F.min("id").alias("set"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
+        .agg(F.min("name").alias("set"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
         .checkpoint()
     )
     met = _candidates(sets).checkpoint()
@@ -213,12 +216,13 @@ def near_duplicates(
         F.when(F.col("set") == F.col("pivot"), 0).otherwise(1).alias("role"),
         F.explode(F.when(F.col("set") == F.col("pivot"), everywhere).otherwise(F.array(own))).alias("cell"),
     ).checkpoint()
-    asked = placed.select(F.col("set").alias("id")).distinct()
-    needed = texts.join(sized(asked), "id", "left_semi").dropDuplicates(["id"]).withColumnRenamed("id", "set")
+    asked = sized(placed.select("set").distinct())
+    same = texts["id"].eqNullSafe(asked["set.id"]) & (texts["text_hash"] == asked["set.text_hash"])
+    needed = texts.join(asked, same).select("set", "text").dropDuplicates(["set"])
 
     def links(cells: DataFrame) -> DataFrame:
         with_text = cells.join(needed, "set").select("set", "pivot", "cell", "role", "text")
-        return with_text.groupBy("pivot", "cell").applyInArrow(_compared(words, percent), f"left {kind}, right {kind}")
+        return with_text.groupBy("pivot", "cell").applyInArrow(_compared(words, percent), link)
 
     found = links(placed).checkpoint()
     components = connected_components(found, "left", "right").checkpoint()
@@ -239,21 +243,43 @@ def near_duplicates(
         found = found.unionByName(links(split.unionByName(apart)))
         components = connected_components(found, "left", "right")
     named = sets.select("key_a", "key_b", "set").join(components.withColumnRenamed("node", "set"), "set", "left")
-    named = named.select(key.alias("key"), F.coalesce("component", "set").alias("component_id"))
-    linked = salted_join(signed.where("n_shingles > 0").withColumn("key", key), named, "key", F.xxhash64("id"))
-    alone = signed.where("n_shingles = 0").withColumn("component_id", F.col("id"))
-    both = linked.select("id", "n_shingles", "component_id").unionByName(alone.select("id", "n_shingles", "component_id"))
-    return both.select(F.col("id").alias(id_column), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+    named = named.select(key.alias("key"), F.coalesce("component", "set").alias("first"))
+    linked = salted_join(signed.where("n_shingles > 0").withColumn("key", key), named, "key", F.xxhash64("name"))
+    alone = signed.where("n_shingles = 0").withColumn("first", F.col("name"))
+    both = linked.select("name", "n_shingles", "first").unionByName(alone.select("name", "n_shingles", "first"))
+    return both.select("name.id", "name.text_hash", "n_shingles", F.col("first.id").alias("component_id"), (F.col("name") == F.col("first")).alias("kept"))
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, n_shingles, component_id, kept) for every row of ``docs``.
+
+    Two texts are linked if their sets of ``words``-word shingles (A-Z lower-cased) have at least
+    ``percent`` % of their union in common; ``component_id`` is the smallest id that links lead to
+    and ``kept`` marks one row that has it. A text of fewer words is one shingle, a text without
+    words (or null) has none and is linked with nothing. Rows that repeat an id belong together by
+    their texts only, so groups may share a ``component_id``, but each has one kept row. Other
+    columns are ignored.
+    """
+    rows = _rows(docs, words, percent, id_column, text_column)
+    return rows.select(F.col("id").alias(id_column), "n_shingles", "component_id", "kept")
 
 
-def without_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+def without_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, one with the smallest id.
 
-    Takes the options of ``near_duplicates``. Rows without an id or without words stay.
+    Takes the options of ``near_duplicates``. Rows without words stay.
     """
-    found = near_duplicates(docs, id_column=id_column, **options)
-    dropped = found.where("NOT kept").select(id_column).checkpoint()
-    return docs.join(sized(dropped), id_column, "left_anti").select(*docs.columns)
+    rows = _rows(docs, id_column=id_column, text_column=text_column, **options).where("n_shingles > 0")
+    alike = rows.groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"))
+    surplus = alike.agg(F.count(F.lit(1)).alias("_rows"), F.max("kept").alias("_one")).where("_rows > 1 OR NOT _one").checkpoint()
+    same = docs[id_column].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_column]) == F.col("_hash"))
+    left = docs.join(sized(surplus.select("_id", "_hash")), same, "left_anti")
+    repeated = surplus.where("_one")
+    if repeated.isEmpty():
+        return left
+    # Rows with the same id and text: one of them stays.
+    once = docs.join(sized(repeated.select("_id", "_hash")), same).dropDuplicates(["_id", "_hash"])
+    return left.unionByName(once.drop("_id", "_hash"))
 
 
 def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

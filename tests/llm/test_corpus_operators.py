@@ -82,6 +82,17 @@ def test_near_duplicates_equal_all_pairs(docs, texts, nothing, monkeypatch, cell
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_rows_that_share_an_id_are_told_apart(spark):
+    rng = random.Random(8)
+    a, b, c, d = (prose(rng, 200) for _ in range(4))
+    rows = [(1, a), (1, b), (2, a + " more"), (3, b + " more"), (4, c), (4, c), (4, d), (None, d), (None, "new"), (5, ""), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(3)
+    kept = [(1, a), (1, b), (4, c), (4, d), (None, "new"), (5, ""), (5, "")]
+    assert sorted(map(str, near_dedup.without_duplicates(docs).collect())) == sorted(map(str, spark.createDataFrame(kept, docs.schema).collect()))
+    found = near_dedup.near_duplicates(docs).collect()
+    assert len(found) == len(rows) and sum(r["kept"] for r in found) == len(kept)
+
+
 def test_super_minhash_estimates_similarity():
     rng = np.random.default_rng(1)
     values = rng.integers(1, 1 << 62, 1500, dtype=np.uint64)
