@@ -9,8 +9,9 @@
    most buckets with others, so in a group of edited copies the common original.
 4. A pivot and the sets that met it are compared exactly, in cells of bounded size: each set with
    the pivot and with the other sets of its cell. Cells give spanning links (union-find), not pairs.
-   Sets of a group with several cells that are not linked to the pivot are compared with its
-   other cells as well, so that no pair that shared a bucket goes unseen.
+   Sets of a group with several cells that are not linked to the pivot are then compared with the
+   whole group, so that no pair that shared a bucket goes unseen: they are dealt into cells too,
+   and each meets every cell of the group whose sets are not too small or too large to be linked.
 5. Connected components of all links, named by their smallest document.
 
 A set is named by the first row that has it (the smallest id, then text and place), not by an id
@@ -19,11 +20,12 @@ alone: rows that share an id may hold different texts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +39,7 @@ BANDS = 24
 BAND_ROWS = 4  # a pair at similarity 0.85 misses all bands about twice in 100 million, at 0.8 thrice in a million
 CELL_SETS = 250
 CELL_SHINGLES = 400_000
+PIVOT, MEMBER, VISITOR = 0, 1, 2  # roles of a set in a cell
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +139,7 @@ class Groups:
 
 
 def _compared(words: int, percent: int):
-    """Links within one cell: its pivot and visitors with all members, and the members with each other."""
+    """Links within one group of sets: visitors with all sets or, where there are none, all sets with each other."""
 
     def compared(cell: pa.Table) -> pa.Table:
         texts, ids = as_large(cell.column("text")), cell.column("set").to_pylist()
@@ -148,9 +151,10 @@ def _compared(words: int, percent: int):
         order = np.argsort(values, kind="stable")
         values, owner = values[order], owner[order]
         groups, links = Groups(len(sets)), []
-        pivots = cell.column("role").to_numpy() == 0
+        role = cell.column("role").to_numpy()
         # The pivot first: most sets join it, and sets already joined need no further look at each other.
-        for i in np.argsort(~pivots, kind="stable").tolist():
+        turns = np.flatnonzero(role == VISITOR) if (role == VISITOR).any() else np.argsort(role, kind="stable")
+        for i in turns.tolist():
             root = groups.find(i)
             rest = np.array([groups.find(x) != root for x in range(len(sets))])
             if not rest.any():
@@ -181,6 +185,42 @@ def _candidates(sets: DataFrame) -> DataFrame:
     return met.join(sets.select("set", "n_shingles"), "set")
 
 
+def _cells() -> Column:
+    """The number of cells that hold a group's sets."""
+    return F.greatest(F.ceil(F.count(F.lit(1)) / CELL_SETS), F.ceil(F.sum("n_shingles") / CELL_SHINGLES)).cast("int")
+
+
+def _own_cell(cells: str) -> Column:
+    return F.pmod(F.xxhash64("set", F.lit(3)), F.col(cells)).cast("int")
+
+
+def _tiles(members: DataFrame, apart: DataFrame, percent: int) -> DataFrame:
+    """(set, pivot, cell, role): each of ``apart`` with all ``members`` of its group that it may be linked to.
+
+    Both sides have (set, pivot, n_shingles). A tile holds one cell of each. Linked sets differ in
+    size by a factor of at most 100 / percent, so they are in the same size class or in adjacent ones.
+    """
+    step = math.log(100 / percent) + 1e-6  # a little wider, against rounding
+    size_class = F.floor(F.log("n_shingles") / step)
+    members, apart = members.withColumn("class", size_class), apart.withColumn("visiting", size_class)
+    there = members.groupBy("pivot", "class").agg(_cells().alias("cells"))
+    here = apart.groupBy("pivot", "visiting").agg(_cells().alias("visits"))
+    pairs = there.join(here, "pivot").where(F.abs(F.col("class") - F.col("visiting")) <= 1).checkpoint()
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    def dealt(sets: DataFrame, own: str, role: int) -> DataFrame:
+        key = F.struct("pivot", own)
+        meets = pairs.groupBy(key.alias("key")).agg(F.collect_list(F.struct("class", "visiting", "cells", "visits")).alias("pairs"))
+        met = salted_join(sets.withColumn("key", key), meets, "key", F.xxhash64("set")).select("set", "pivot", F.inline("pairs"))
+        if role == MEMBER:
+            met = met.withColumn("i", _own_cell("cells")).withColumn("j", each("visits"))
+        else:
+            met = met.withColumn("j", _own_cell("visits")).withColumn("i", each("cells"))
+        return met.select("set", "pivot", F.struct("class", "visiting", "i", "j").alias("cell"), F.lit(role).alias("role"))
+
+    return dealt(members, "class", MEMBER).unionByName(dealt(apart, "visiting", VISITOR))
+
+
 def _rows(
     docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -204,17 +244,15 @@ def _rows(
         .checkpoint()
     )
     met = _candidates(sets).checkpoint()
-    sizes = met.groupBy("pivot").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("s"))
-    cells = F.greatest(F.ceil(F.col("n") / CELL_SETS), F.ceil(F.col("s") / CELL_SHINGLES)).cast("int")
-    met = salted_join(met, sizes.select("pivot", cells.alias("cells")), "pivot", F.xxhash64("set"))
-    own = F.pmod(F.xxhash64("set", F.lit(3)), F.col("cells")).cast("int")
+    met = salted_join(met, met.groupBy("pivot").agg(_cells().alias("cells")), "pivot", F.xxhash64("set"))
     everywhere = F.sequence(F.lit(0), F.col("cells") - 1)
     placed = met.select(
         "set",
         "pivot",
+        "n_shingles",
         "cells",
-        F.when(F.col("set") == F.col("pivot"), 0).otherwise(1).alias("role"),
-        F.explode(F.when(F.col("set") == F.col("pivot"), everywhere).otherwise(F.array(own))).alias("cell"),
+        F.when(F.col("set") == F.col("pivot"), PIVOT).otherwise(MEMBER).alias("role"),
+        F.explode(F.when(F.col("set") == F.col("pivot"), everywhere).otherwise(F.array(_own_cell("cells")))).alias("cell"),
     ).checkpoint()
     asked = sized(placed.select("set").distinct())
     same = texts["id"].eqNullSafe(asked["set.id"]) & (texts["text_hash"] == asked["set.text_hash"])
@@ -226,21 +264,18 @@ def _rows(
 
     found = links(placed).checkpoint()
     components = connected_components(found, "left", "right").checkpoint()
-    # In groups of several cells, sets apart from their pivot visit the other cells.
-    split = placed.where("cells > 1")
+    # In groups of several cells, sets apart from their pivot meet the rest of the group.
+    members = placed.where((F.col("cells") > 1) & (F.col("role") == MEMBER)).select("set", "pivot", "n_shingles")
     of = lambda name: components.select(F.col("node").alias(name), F.col("component").alias(f"{name}_component"))
     apart = (
-        split.where("role = 1")
-        .join(of("set"), "set", "left")
+        members.join(of("set"), "set", "left")
         .join(of("pivot"), "pivot", "left")
         .where(~F.coalesce(F.col("set_component") == F.col("pivot_component"), F.lit(False)))
-        .select("set", "pivot", "cells", F.lit(2).alias("role"), F.explode(everywhere).alias("visited"), F.col("cell").alias("home"))
-        .where("visited != home")
-        .select("set", "pivot", "cells", "role", F.col("visited").alias("cell"))
+        .select("set", "pivot", "n_shingles")
         .checkpoint()
     )
     if not apart.isEmpty():
-        found = found.unionByName(links(split.unionByName(apart)))
+        found = found.unionByName(links(_tiles(members, apart, percent)))
         components = connected_components(found, "left", "right")
     named = sets.select("key_a", "key_b", "set").join(components.withColumnRenamed("node", "set"), "set", "left")
     named = named.select(key.alias("key"), F.coalesce("component", "set").alias("first"))

@@ -82,6 +82,28 @@ def test_near_duplicates_equal_all_pairs(docs, texts, nothing, monkeypatch, cell
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_texts_around_one_template_are_compared_in_bounded_cells(spark, monkeypatch):
+    rng = random.Random(9)
+    shared = prose(rng, 300)
+    rows = [(i, shared + prose(rng, 100)) for i in range(80)]
+    rows += [(100 + i, text + " more") for i, text in rows]
+    compared = near_dedup._compared
+
+    def bounded(words, percent):
+        compare = compared(words, percent)
+
+        def checked(cell):
+            assert cell.num_rows <= 60, "more than two cells in one group"
+            return compare(cell)
+
+        return checked
+
+    monkeypatch.setattr(near_dedup, "_compared", bounded)
+    monkeypatch.setattr(near_dedup, "CELL_SETS", 12)
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id int, text string"), 3, 85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i % 100 for i, _ in rows}
+
+
 def test_rows_that_share_an_id_are_told_apart(spark):
     rng = random.Random(8)
     a, b, c, d = (prose(rng, 200) for _ in range(4))
