@@ -22,7 +22,7 @@ WINDOW = 512  # bytes
 WIDTHS = (2, 3, 4)
 FILTERS = 16  # of each width
 BYTE_DIMS = 8
-SAMPLE = 6_000  # labelled texts that the network is trained on, at most
+SAMPLE = 6_000  # labelled texts that the network is trained on, about
 EPOCHS = 6
 BATCH = 64
 UNKNOWN = "und"
@@ -166,16 +166,18 @@ def with_language(docs: DataFrame, net: ByteNet | None, text_column: str = "text
 
 
 def train_on(docs: DataFrame, may_learn: Column, sample: int = SAMPLE) -> ByteNet | None:
-    """A network trained on about ``sample`` labelled rows of ``docs`` (text, lang), or None if there are none.
+    """A network trained on about ``sample`` labelled texts of ``docs`` (text, lang), or None if there are none.
 
-    Rows are picked by the hash of their text, so the same documents give the same network, and at
-    most a tenth more than ``sample`` are taken. Each gives up to 2048 characters from its middle.
+    Texts are picked by their hash, so the same documents give the same network, and copies of a
+    text count once. Each gives up to 2048 characters from its middle.
     """
     labelled = docs.where(may_learn & F.col("lang").isNotNull())
-    share = min(1.0, sample / max(1, labelled.count()))
+    text_hash = F.xxhash64("text")
+    share = min(1.0, sample / max(1, labelled.select(text_hash).distinct().count()))
     middle = F.substring("text", F.greatest(F.lit(1), (F.length("text") / 2 - 1024).cast("int")), F.lit(2048))
-    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    rows = picked.select("lang", middle.alias("text")).where(F.col("text").rlike(r"\p{L}")).limit(sample + sample // 10).collect()
+    picked = labelled.where(F.pmod(text_hash, F.lit(1 << 30)) < int(share * (1 << 30)))
+    once = picked.groupBy(text_hash).agg(F.min(F.struct("lang", middle.alias("text"))).alias("first")).select("first.*")
+    rows = once.where(F.col("text").rlike(r"\p{L}")).collect()
     rows.sort()  # the order of collected rows may differ between runs
     return train([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
 

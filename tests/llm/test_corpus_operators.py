@@ -202,6 +202,11 @@ def test_languages_on_held_out_texts(spark, nothing):
     assert language_id.train_on(nothing, F.lit(True)) is None
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    rows = [("the same text", "en")] * 400 + [(f"schön {i}", "de") for i in range(10)]
+    assert language_id.train_on(spark.createDataFrame(rows, "text string, lang string"), F.lit(True), sample=20).languages == ["de", "en"]
+
+
 def test_unlabelled_texts_stay_without_a_network(spark):
     rows = [(1, "red fox", None), (2, "12 !", None), (3, None, None), (4, "é", None)]
     kept = language_id.in_known_language(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
