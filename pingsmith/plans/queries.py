@@ -111,8 +111,9 @@ def profile_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_from_stored_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The client-day profile from the stored daily tables, without going back to the pings."""
-    return StoredStudyData(spark, base_dir).profile()
+    """Replace the profile table from the stored daily tables, without going back to the pings; return what it stored."""
+    path = ST.write_profile(StoredStudyData(spark, base_dir), f"{fresh_dir(spark, 'profile')}/profile_daily")
+    return spark.read.parquet(path)
 
 
 def profile_daily_compat(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -232,3 +232,4 @@ def test_registered_profile_from_stored_tables_reads_the_given_tables(spark):
     for tables in ("sf0.01", "odd"):
         rows = Q.profile_from_stored_tables(spark, data_dir(tables))
         assert rows.count() == rows.select("client_id", "date").distinct().count() > 0
+        assert all("/profile_daily/" in file for file in rows.inputFiles())  # read back from its table
