@@ -24,6 +24,9 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20240501).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+# Everything in ASCII but digits and lower-case letters, for words without punctuation.
+PUNCTUATION = np.arange(256) < 0x80
+PUNCTUATION[ord("0") : ord("9") + 1] = PUNCTUATION[ord("a") : ord("z") + 1] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -83,14 +86,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of each word in order, n + 1 offsets of the texts in that list), with A-Z lower-cased."""
+def word_hashes(texts: pa.Array, separators: np.ndarray = _WHITE) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of each word in order, n + 1 offsets of the texts in that list), with A-Z lower-cased first.
+
+    ``separators`` says for each byte value whether it parts words; only ASCII values may.
+    """
     raw, offsets = text_bytes(texts)
     if not len(raw):
         return np.zeros(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
     raw = _LOWER[raw]
     inside = np.empty(len(raw) + 1, dtype=bool)
-    inside[:-1] = ~_WHITE[raw]
+    inside[:-1] = ~separators[raw]
     inside[-1] = False
     edge = np.zeros(len(raw) + 1, dtype=bool)  # true where a text begins or ends
     edge[offsets] = True
