@@ -104,7 +104,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "profile":
         state_tables.write_profile(data, args.out, args.dedupe_enrolments, args.compat)
     elif args.command == "ingest":
-        ingest.ingest_ping_lines(spark, data.ping_lines, args.store, args.quarantine)
+        ingest.ingest_ping_lines(spark, ingest.landed_lines(spark, data.path("ping_lines")), args.store, args.quarantine)
     elif args.command == "query":
         if not args.tables:
             raise SystemExit("query needs --tables")

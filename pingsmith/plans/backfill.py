@@ -24,7 +24,7 @@ from pingsmith.plans.daily import (
     EVENT_FILES,
     EVENT_TABLE,
 )
-from pingsmith.sources.sinks import table_path, write_days
+from pingsmith.sources.sinks import clear_day, table_path, write_days
 from pingsmith.sources.study import StudyData
 from pingsmith.sources.tables import read_parquet_if_exists
 
@@ -40,7 +40,7 @@ def day_range(first_day: str, last_day: str) -> list[str]:
     return [(start + timedelta(days=i)).strftime("%Y%m%d") for i in range((end - start).days + 1)]
 
 
-def _tables(data: StudyData):
+def daily_tables(data: StudyData):
     """(table name, partition key, files per day, builder over all-day pings with a day column)."""
     return [
         (
@@ -103,7 +103,7 @@ def backfill(data: StudyData, out_root: str, first_day: str, last_day: str, stop
     done = completed_units(data, out_root)
     spark = data.spark
     finished = 0
-    for name, key, files, build in _tables(data):
+    for name, key, files, build in daily_tables(data):
         if stop_after is not None and finished >= stop_after:
             break
         pending = [d for d in days if (name, d) not in done]
@@ -116,7 +116,7 @@ def backfill(data: StudyData, out_root: str, first_day: str, last_day: str, stop
             filled = _days_in(read_parquet_if_exists(spark, path), key, pending) - before
             filled |= _days_in(rows, key, sorted(before))
             for d in sorted(set(pending) - filled):
-                spark.createDataFrame([], rows.drop(key).schema).write.mode("overwrite").parquet(f"{path}/{key}={d}")
+                clear_day(rows.drop(key), f"{path}/{key}={d}")
             _record(data, out_root, name, pending)
         finished += 1
     return stored_counts(data, out_root, days)
@@ -126,10 +126,10 @@ def stored_counts(data: StudyData, out_root: str, days: list[str]) -> DataFrame:
     """Rows stored per (table, day) over the range, 0 for empty or missing days."""
     spark = data.spark
     grid = spark.createDataFrame(
-        [(name, d) for name, _, _, _ in _tables(data) for d in days], LEDGER_SCHEMA
+        [(name, d) for name, _, _, _ in daily_tables(data) for d in days], LEDGER_SCHEMA
     )
     parts = []
-    for name, key, _, _ in _tables(data):
+    for name, key, _, _ in daily_tables(data):
         path = table_path(out_root, name)
         stored = read_parquet_if_exists(spark, path)
         if stored is None:

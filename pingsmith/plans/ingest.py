@@ -1,10 +1,9 @@
 """Idempotent ingestion of landed JSON ping lines into the ping store.
 
-Identical lines are counted first (partial aggregation, so a line repeated many
-times costs one row per task), parsed once per distinct text, and expanded back to
-one row per copy with an identity ``(text hash, copy number)``. Rows whose identity
-is already stored are skipped, so ingesting the same input again adds nothing, and
-a run stopped between its two writes completes cleanly when restarted.
+A line is known by the file that it landed in and its place there, so the same text landing
+again later is stored again, as a stream over the landing folder would store it, while a file
+ingested twice adds nothing. A run stopped between its two writes completes cleanly when
+restarted.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import types as T
 
 from pingsmith.sources.json_lines import accepted_pings, parse_ping_lines, rejected_lines
 from pingsmith.sources.pings import PARTITION_COLUMNS, PING_SCHEMA, flatten_pings
+from pingsmith.sources.sinks import by_partition
 from pingsmith.sources.tables import read_parquet_if_exists
 
 LINE_ID = "_line_id"
@@ -25,26 +25,15 @@ QUARANTINE_SCHEMA = T.StructType(
 STORE_SCHEMA = T.StructType(PING_SCHEMA.fields + [T.StructField(LINE_ID, T.StringType())])
 
 
-def counted_lines(lines: DataFrame, column: str = "value") -> DataFrame:
-    """Distinct line texts with their number of copies and a hash identifying the text."""
-    counted = lines.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("copies"))
-    marker = F.when(F.col("value").isNull(), F.lit("0")).otherwise(F.lit("1"))
-    return counted.withColumn("text_id", F.sha2(F.concat(marker, F.coalesce("value", F.lit(""))), 256))
+def landed_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The lines (``value``) of Parquet files or landing folders of them, each with its file and place in it."""
+    place = F.concat("_metadata.file_path", F.lit("#"), F.col("_metadata.row_index").cast("string"))
+    return spark.read.parquet(*paths).select(F.col("value").cast("string"), place.alias(LINE_ID))
 
 
-def parsed_copies(lines: DataFrame, column: str = "value") -> DataFrame:
-    """Every input line parsed (once per distinct text), one row per copy, with its identity."""
-    parsed = parse_ping_lines(counted_lines(lines, column), "value", keep=("text_id", "copies"))
-    return parsed.select("*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).withColumn(
-        LINE_ID, F.concat_ws("#", "text_id", F.col("copy").cast("string"))
-    )
-
-
-def ingest_ping_lines(
-    spark: SparkSession, lines: DataFrame, store_path: str, quarantine_path: str, column: str = "value"
-) -> None:
-    """Append new accepted lines to the store (partitioned like the ping store) and new
-    rejected lines, unchanged, with their reason, to the quarantine.
+def ingest_ping_lines(spark: SparkSession, lines: DataFrame, store_path: str, quarantine_path: str) -> None:
+    """Append new accepted ``lines`` (see :func:`landed_lines`) to the store, partitioned like the
+    ping store, and new rejected lines, unchanged, with their reason, to the quarantine.
 
     A line is new when its identity is not yet stored. Accepted lines are checked only
     against the store partitions they fall into (a semi join on the partition
@@ -53,7 +42,7 @@ def ingest_ping_lines(
     """
     # Both writes read the same parsed lines; keep them (spilling to disk if needed)
     # rather than parse twice. A lost block is recomputed from its lineage.
-    parsed = parsed_copies(lines, column).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_ping_lines(lines, "value", keep=(LINE_ID,)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = accepted_pings(parsed, keep=(LINE_ID,))
         stored = read_parquet_if_exists(spark, store_path, STORE_SCHEMA)
@@ -61,12 +50,12 @@ def ingest_ping_lines(
             dims = list(PARTITION_COLUMNS)
             touched = stored.select(*dims, LINE_ID).join(accepted.select(*dims).distinct(), dims, "left_semi")
             accepted = accepted.join(touched, [*dims, LINE_ID], "left_anti")
-        accepted.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store_path)
+        by_partition(accepted, *PARTITION_COLUMNS).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store_path)
         rejected = rejected_lines(parsed, keep=(LINE_ID,))
         quarantined = read_parquet_if_exists(spark, quarantine_path, QUARANTINE_SCHEMA)
         if quarantined is not None:
             rejected = rejected.join(quarantined.select(LINE_ID), LINE_ID, "left_anti")
-        rejected.write.mode("append").parquet(quarantine_path)
+        by_partition(rejected).write.mode("append").parquet(quarantine_path)
     finally:
         parsed.unpersist()
 

@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingsmith.operators.history import affected_clients, merge_profile
+from pingsmith.sources.sinks import by_partition
 from pingsmith.sources.study import StudyData
 
-PROFILE_FILES = 1
-
 
 def previous_day(day: str) -> str:
     return (datetime.strptime(day, "%Y%m%d") - timedelta(days=1)).strftime("%Y%m%d")
@@ -46,13 +45,13 @@ def merged_profile(data: StudyData, stored: DataFrame, day: str) -> DataFrame:
 def upsert_day(data: StudyData, stored_path: str, new_path: str, day: str) -> str:
     """Merge ``day`` into the table at ``stored_path`` and write the result as a new version."""
     stored = data.spark.read.parquet(stored_path)
-    merged_profile(data, stored, day).repartition(PROFILE_FILES).write.parquet(new_path)
+    by_partition(merged_profile(data, stored, day)).write.parquet(new_path)
     return new_path
 
 
 def upsert_day_from_scratch(data: StudyData, root: str, day: str) -> DataFrame:
     """Build the profile from data before ``day``, merge ``day`` in, and return the merged version."""
     start = f"{root}/version=0"
-    data.restrict(until=previous_day(day)).profile().repartition(PROFILE_FILES).write.parquet(start)
+    by_partition(data.restrict(until=previous_day(day)).profile()).write.parquet(start)
     merged = upsert_day(data, start, f"{root}/version=1", day)
     return data.spark.read.parquet(merged)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingsmith.operators import approx as A
+from pingsmith.operators import effects as E
 from pingsmith.operators import extracts as X
 from pingsmith.operators import graph as G
 from pingsmith.operators import history as H
@@ -26,9 +27,10 @@ from pingsmith.plans import daily as D
 from pingsmith.plans import ingest as I
 from pingsmith.plans import profile_merge as PM
 from pingsmith.plans import state_tables as ST
+from pingsmith.plans.nightly import NightlyRun, current_profile
 from pingsmith.session import fresh_dir
 from pingsmith.sources.pings import PARTITION_COLUMNS, PING_SCHEMA, flatten_pings
-from pingsmith.sources.sinks import table_path
+from pingsmith.sources.sinks import by_partition, table_path
 from pingsmith.sources.study import StoredStudyData, StudyData
 from pingsmith.sources.tables import key_check
 
@@ -135,6 +137,13 @@ def profile_daily_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return PM.upsert_day_from_scratch(d, fresh_dir(spark, "profile"), day)
 
 
+def nightly_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the profile of the ping store, take in the landed lines, and return the profile after the run."""
+    root = fresh_dir(spark, "nightly")
+    NightlyRun(_data(spark, base_dir), root).run()
+    return current_profile(spark, root)
+
+
 # ------------------------------------------------------------------ reports
 
 
@@ -352,7 +361,7 @@ def pings_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write each document once, partitioned like the store, and return the stored rows flattened."""
     d = _data(spark, base_dir)
     out = fresh_dir(spark, "pings-dedup")
-    Q.pings_dedup(d.pings()).write.partitionBy(*PARTITION_COLUMNS).parquet(out)
+    by_partition(Q.pings_dedup(d.pings()), *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).parquet(out)
     return flatten_pings(spark.read.schema(PING_SCHEMA).parquet(out))
 
 
@@ -391,7 +400,7 @@ def pings_json_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the landed JSON lines into a fresh store and return the stored pings flattened."""
     d = _data(spark, base_dir)
     root = fresh_dir(spark, "json-ingest")
-    I.ingest_ping_lines(spark, d.ping_lines, f"{root}/pings", f"{root}/quarantine")
+    I.ingest_ping_lines(spark, I.landed_lines(spark, d.path("ping_lines")), f"{root}/pings", f"{root}/quarantine")
     return I.flat_store(spark, f"{root}/pings")
 
 
@@ -421,3 +430,22 @@ def usage_before_after_first_day(spark: SparkSession, base_dir: str) -> DataFram
 def partner_search_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Search sessions of every partner client in the search log."""
     return M.partner_search_sessions(_data(spark, base_dir).search_typed)
+
+
+# ------------------------------------------------------------------ effects of the add-on
+
+
+def addon_effect_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _data(spark, base_dir)
+    return E.addon_effect_by_cohort(d.cohort, d.usage)
+
+
+def version_change_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usage around the version changes in the stored enrolment table."""
+    d = StoredStudyData(spark, base_dir)
+    return E.version_change_usage(d.enrolment_rows(), d.usage)
+
+
+def addon_survival_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _data(spark, base_dir)
+    return E.addon_survival_curve(d.enrolment_rows(), d.experiment_rows(decrypt=False), d.usage)

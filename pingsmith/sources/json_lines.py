@@ -6,7 +6,7 @@ integers in 64-bit range, booleans from true/false, the add-on map from an
 object), also inside arrays and maps. A mismatched or absent value is NULL for that
 leaf alone. A line is accepted when it is one JSON object, with nothing after it, whose
 four store dimensions are non-empty strings; every other line is rejected with a reason
-and kept unchanged.
+and kept unchanged. Of a key that an object repeats, the last value counts.
 """
 
 from __future__ import annotations
@@ -94,6 +94,8 @@ def parse_ping_lines(lines: DataFrame, column: str = "value", keep: tuple[str, .
 
     Columns named in ``keep`` are carried along unchanged.
     """
+    # Without this setting, which Spark reads when a plan runs, an object that repeats a key is no JSON.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     value = F.col(column)
     # The parser ignores what follows a complete value. Inside an array, before the line's own
     # checksum, the line must be exactly one value for the checksum to come second.

@@ -3,11 +3,18 @@
 A daily table lives at ``{root}/{name}/v1/{key}={day}``: one directory per day, so a
 rerun replaces exactly that day, other days stay untouched, and a rerun with no
 rows leaves the day empty. The partition value is in the path, not in the files.
+
+A table's old rows stay readable until the new ones are complete: day partitions are
+staged by Spark and swapped in at commit, snapshots are computed into the shared work
+folder before the table is touched.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pingsmith.session import work_root
 
 
 def day_path(root: str, name: str, day: str, partition_key: str = "submission", version: str = "v1") -> str:
@@ -32,13 +39,37 @@ def write_day(
     upstream stage keeps its full parallelism.
     """
     path = day_path(root, name, day, partition_key)
-    df.repartition(files).write.mode("overwrite").parquet(path)
+    if df.isEmpty():
+        # A dynamic overwrite leaves days without new rows as they are.
+        clear_day(df, path)
+    else:
+        _swap_in(df.repartition(files).withColumn(partition_key, F.lit(day)), table_path(root, name), partition_key)
     return path
 
 
+def clear_day(df: DataFrame, path: str) -> None:
+    """Leave one day partition without rows, in the schema of ``df``."""
+    df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
+
+
+def _swap_in(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace the partitions that ``df`` has rows for; Spark swaps their directories in at commit."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
 def write_snapshot(df: DataFrame, path: str, files: int = 1) -> str:
-    """Replace a whole unpartitioned table."""
-    df.repartition(files).write.mode("overwrite").parquet(path)
+    """Replace a whole unpartitioned table.
+
+    The rows are computed into the shared work folder first, so a run that fails on the
+    way leaves the stored table as it was; only copying them happens in place.
+    """
+    work_root(df.sparkSession)
+    df.checkpoint().repartition(files).write.mode("overwrite").parquet(path)
     return path
 
 
@@ -50,23 +81,25 @@ def write_days(
 ) -> str:
     """Replace every day present in ``df`` (a ``partition_key`` column) in one job.
 
-    Dynamic partition overwrite stages all files and swaps in each day's directory at
-    commit, so a reader never sees a half-written day. Rows are spread over
-    ``files_per_day`` hash buckets within each day.
+    Rows are spread over ``files_per_day`` hash buckets within each day.
     """
-    from pyspark.sql import functions as F
-
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_day))
     spread = df.repartition(partition_key, bucket) if files_per_day > 1 else df.repartition(partition_key)
-    (
-        spread.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_key)
-        .parquet(path)
-    )
+    _swap_in(spread, path, partition_key)
     return path
 
 
+def by_partition(df: DataFrame, *partition_by: str) -> DataFrame:
+    """``df`` laid out for a partitioned write in files of a sensible size.
+
+    Adaptive execution measures the shuffled data: a partition's rows go to one task, a
+    partition larger than ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` to several,
+    and small partitions share a task. So neither every task writes into every partition
+    nor a hot partition is written by a single task.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_csv_text(df: DataFrame, path: str) -> str:
     """Write text columns as CSV with a header, keeping surrounding spaces; NULL is an
     empty unquoted field and empty text a quoted one, so reading it back is exact."""

@@ -25,7 +25,8 @@ class StudyData:
 
     ``base_dir`` holds one Parquet table per name (``{base_dir}/{name}.parquet``);
     any table can instead be given its own path by keyword, and the ping store may
-    be newline-delimited JSON (``pings_format="json"``).
+    be newline-delimited JSON (``pings_format="json"``). ``more_pings`` names a second,
+    Parquet part of the ping store.
     """
 
     def __init__(
@@ -40,6 +41,7 @@ class StudyData:
         until: str | None = None,
         clients: DataFrame | None = None,
         pings_format: str = "parquet",
+        more_pings: str | None = None,
         **paths: str,
     ):
         unknown = set(paths) - set(TABLES)
@@ -57,9 +59,12 @@ class StudyData:
         self.until = until
         self.clients = clients
         self.pings_format = pings_format
+        self.more_pings = more_pings
 
-    def restrict(self, until: str | None = None, clients: DataFrame | None = None) -> "StudyData":
-        """The same study seen only up to a submission day and/or for a set of client IDs."""
+    def restrict(
+        self, until: str | None = None, clients: DataFrame | None = None, more_pings: str | None = None
+    ) -> "StudyData":
+        """The same study seen only up to a submission day and/or for a set of client IDs, or with ``more_pings``."""
         return type(self)(
             self.spark,
             addon_id=self.addon_id,
@@ -69,6 +74,7 @@ class StudyData:
             until=until if until is not None else self.until,
             clients=clients if clients is not None else self.clients,
             pings_format=self.pings_format,
+            more_pings=more_pings if more_pings is not None else self.more_pings,
             **{k: v for k, v in self.paths.items() if v is not None},
         )
 
@@ -93,7 +99,8 @@ class StudyData:
     @cached_property
     def _pings_table(self) -> DataFrame:
         # One relation per table: its files are listed once and every query filters it.
-        return read_pings(self.spark, self.path("pings"), fmt=self.pings_format)
+        pings = read_pings(self.spark, self.path("pings"), fmt=self.pings_format)
+        return pings if self.more_pings is None else pings.unionByName(read_pings(self.spark, self.more_pings))
 
     @cached_property
     def _usage_table(self) -> DataFrame:

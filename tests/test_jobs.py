@@ -96,7 +96,7 @@ def test_backfill_equals_daily_jobs_and_resumes(spark, sf, tmp_root):
 
 
 def test_json_ingest_is_idempotent_and_complete(spark, sf, tmp_root):
-    lines = sf.ping_lines
+    lines = I.landed_lines(spark, sf.path("ping_lines"))
     store, quarantine = os.path.join(tmp_root, "store"), os.path.join(tmp_root, "quarantine")
     I.ingest_ping_lines(spark, lines, store, quarantine)
     n_store, n_q = I.read_store(spark, store).count(), I.read_quarantine(spark, quarantine).count()
@@ -192,7 +192,7 @@ def test_json_ping_store_reads_like_the_ingested_lines(spark, sf, tmp_root):
 
 def _ingested(spark, sf, root):
     store = os.path.join(root, "store")
-    I.ingest_ping_lines(spark, sf.ping_lines, store, os.path.join(root, "quarantine"))
+    I.ingest_ping_lines(spark, I.landed_lines(spark, sf.path("ping_lines")), store, os.path.join(root, "quarantine"))
     return store
 
 
@@ -233,3 +233,41 @@ def test_registered_profile_from_stored_tables_reads_the_given_tables(spark):
         rows = Q.profile_from_stored_tables(spark, data_dir(tables))
         assert rows.count() == rows.select("client_id", "date").distinct().count() > 0
         assert all("/profile_daily/" in file for file in rows.inputFiles())  # read back from its table
+
+
+def test_a_failed_write_leaves_the_old_rows(spark, tmp_root):
+    from pingsmith.sources.sinks import write_day, write_snapshot
+
+    old = spark.range(3).withColumnRenamed("id", "n")
+    failing = spark.range(5).select(F.when(F.col("id") > 3, F.raise_error(F.lit("stop")).cast("long")).otherwise(F.col("id")).alias("n"))
+    day = write_day(old, tmp_root, "t", "20240101")
+    table = write_snapshot(old, os.path.join(tmp_root, "snapshot"))
+    for write in (lambda: write_day(failing, tmp_root, "t", "20240101"), lambda: write_snapshot(failing, table)):
+        with pytest.raises(Exception, match="stop"):
+            write()
+    assert spark.read.parquet(day).count() == spark.read.parquet(table).count() == 3
+
+
+def test_a_line_that_lands_again_is_stored_again(spark, tmp_root):
+    landing, store = os.path.join(tmp_root, "landing"), os.path.join(tmp_root, "store")
+    # A made-up line; it repeats a key, whose last value counts.
+    line = '{"documentId":"x","documentId":"d","docType":"t","submissionDate":"20240101","appName":"Firefox"}'
+    for landed in (1, 2):
+        spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("append").parquet(landing)
+        for _ in range(2):  # the same files again add nothing
+            I.ingest_ping_lines(spark, I.landed_lines(spark, landing), store, f"{store}-rejected")
+        assert [r["documentId"] for r in I.read_store(spark, store).collect()] == ["d"] * landed
+
+
+def test_partitioned_writes_size_their_files_by_the_data(spark, tmp_root):
+    from pingsmith.sources.sinks import by_partition
+
+    # One day has most of the rows.
+    rows = spark.range(0, 400_000, 1, 16).select(F.when(F.col("id") % 20 == 0, F.col("id") % 7).otherwise(9).alias("day"), F.sha2(F.col("id").cast("string"), 256).alias("x"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4m")
+    try:
+        by_partition(rows, "day").write.partitionBy("day").parquet(f"{tmp_root}/t")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = {d: len(parquet_files(f"{tmp_root}/t/day={d}")) for d in (0, 1, 9)}
+    assert files[0] == files[1] == 1 and 2 <= files[9] <= 16
