@@ -162,7 +162,11 @@ def usage_partials(rows: DataFrame) -> DataFrame:
 def usage_from_partials(partials: DataFrame, positive_totals: DataFrame) -> DataFrame:
     """The usage side's columns from usage partials and positive per-pair search totals."""
     maps = search_map(positive_totals, USAGE_KEYS)
-    return partials.join(maps, USAGE_KEYS, "left").select(
+    return _usage_columns(partials.join(maps, USAGE_KEYS, "left"), F.coalesce(F.col("search_counts"), C.empty_search_map()))
+
+
+def _usage_columns(days: DataFrame, search_counts) -> DataFrame:
+    return days.select(
         "client_id",
         "submission_date",
         F.col("attrs.normalized_channel").alias("channel"),
@@ -170,13 +174,41 @@ def usage_from_partials(partials: DataFrame, positive_totals: DataFrame) -> Data
         C.mode_with_null(F.col("n_true"), F.col("n_false"), F.col("n_null")).alias("is_default_browser"),
         C.hours_from_seconds(F.col("seconds")).alias("session_hours"),
         F.col("attrs.default_search_engine").alias("search_default"),
-        F.coalesce(F.col("search_counts"), C.empty_search_map()).alias("search_counts"),
+        search_counts.alias("search_counts"),
     )
 
 
 def usage_client_day(window_rows: DataFrame) -> DataFrame:
-    """Reduce cohort usage rows to one row per (client_id, submission_date)."""
-    return usage_from_partials(usage_partials(window_rows), search_totals(window_rows, USAGE_KEYS))
+    """Reduce cohort usage rows to one row per (client_id, submission_date).
+
+    Each row becomes one entry for itself and one for each of its search counts. Summing the
+    entries up per engine and source, and the sums per client-day, gives the attributes and the
+    search map from one read of the usage table.
+    """
+    flag = F.col("is_default_browser")
+    attrs = F.struct("normalized_channel", "os", "default_search_engine")
+    itself = F.struct(F.lit(True).alias("itself"), *(F.lit(None).cast(t).alias(n) for n, t in (("engine", "string"), ("source", "string"), ("count", "bigint"))))
+    counts = F.transform(
+        C.search_entries(F.col("search_counts")),
+        lambda e: F.struct(F.lit(False).alias("itself"), e["engine"].alias("engine"), e["source"].alias("source"), e["count"].alias("count")),
+    )
+    entries = window_rows.select("*", F.explode(F.concat(F.array(itself), counts)).alias("e"))
+    own = F.col("e.itself")
+    sums = entries.groupBy(*USAGE_KEYS, own.alias("itself"), F.col("e.engine").alias("engine"), F.col("e.source").alias("source")).agg(
+        F.max(F.when(own, attrs)).alias("attrs"),
+        F.count_if(own & flag).alias("n_true"),
+        F.count_if(own & ~flag).alias("n_false"),
+        F.count_if(own & flag.isNull()).alias("n_null"),
+        C.exact_sum(F.when(own, F.coalesce(F.col("subsession_length"), F.lit(0)))).alias("seconds"),
+        C.exact_sum(F.col("e.count")).alias("searches"),
+    )
+    found = F.struct(F.struct("engine", "source").alias("key"), C.as_bigint(F.col("searches")).alias("value"))
+    days = sums.groupBy(*USAGE_KEYS).agg(
+        F.max("attrs").alias("attrs"),
+        *(F.sum(n).alias(n) for n in ("n_true", "n_false", "n_null", "seconds")),
+        F.sort_array(F.collect_list(F.when(~F.col("itself") & (F.col("searches") > 0), found))).alias("found"),
+    )
+    return _usage_columns(days, F.map_from_entries("found"))
 
 
 EVENT_KEYS = ["client_id", "day"]

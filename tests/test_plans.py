@@ -8,7 +8,7 @@ from pingsmith.plans import queries as Q
 from tests.conftest import data_dir
 
 BATCH = [n for n, f in inspect.getmembers(Q, inspect.isfunction) if f.__module__ == Q.__name__ and not n.startswith("_")]
-WRITERS = {"profile_daily", "search_log_typed", "daily_extract", "extract_backfill_resume", "profile_daily_upsert", "pings_dedup", "pings_json_ingest", "uninstall_model", "partner_identity_components", "client_usage_segments"}
+WRITERS = {"profile_daily", "search_log_typed", "daily_extract", "extract_backfill_resume", "profile_daily_upsert", "pings_dedup", "pings_json_ingest", "nightly_run", "uninstall_model", "partner_identity_components", "client_usage_segments"}
 
 
 def plan_text(df) -> str:
@@ -62,3 +62,8 @@ def test_profile_reuses_the_event_side_exchanges(spark):
     profile = StudyData(spark, data_dir("sf0.01")).profile()
     profile.collect()
     assert "Reused" in plan_text(profile)
+
+
+def test_profile_reads_the_usage_table_once(spark):
+    plan = plan_text(Q.usage_client_day(spark, data_dir("sf0.001")))
+    assert plan.count("main_summary.parquet") == 1
