@@ -25,10 +25,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingsmith.llm.text_arrays import as_large, chunks
+from pingsmith.llm.text_arrays import as_large, chunks, text_bytes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 7 << 20
+OWNER_BYTES = 32 << 20  # text for each task that encodes words
+SLICE_TOKENS = 1 << 18  # tokens that are decoded at a time
 
 # The characters that \s of the split pattern stands for.
 _WHITE = "\t-\r \x85\xa0  -     　"
@@ -71,11 +73,33 @@ def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, picks:
     ends = np.cumsum(lengths)
     if not len(picks) or not ends[-1]:
         return values[:0]
-    return values[np.arange(ends[-1]) + np.repeat(starts - (ends - lengths), lengths)]
+    places = np.repeat(starts - (ends - lengths), lengths)
+    places += np.arange(ends[-1], dtype=places.dtype)
+    return values[places]
 
 
-def _pre_tokens(texts: pa.Array) -> tuple[int, list[str], list[np.ndarray], np.ndarray]:
-    """(block key, the block's pre-tokens, each text's positions in them, rows in the order of the lists)."""
+def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A binary column over one buffer, cut at ``ends`` (in bytes)."""
+    offsets = np.concatenate([[0], ends])
+    kind, width = (pa.binary(), "<i4") if offsets[-1] < 1 << 31 else (pa.large_binary(), "<i8")
+    buffers = [None, pa.py_buffer(offsets.astype(width)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(kind, len(ends), buffers)
+
+
+def _decoded(rank_file: bytes, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of texts whose ids lie end to end in ``ids``, each up to its place in ``ends``."""
+    values, offsets = _token_table(rank_file)
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    upto = np.concatenate([[0], np.cumsum(lengths[ids], dtype=np.int64)])
+    out = np.empty(upto[-1], dtype=np.uint8)
+    for a in range(0, len(ids), SLICE_TOKENS):
+        b = min(a + SLICE_TOKENS, len(ids))
+        out[upto[a] : upto[b]] = _gather(values, starts, lengths, ids[a:b])
+    return _binary(out, upto[ends])
+
+
+def _pre_tokens(texts: pa.Array, ids: pa.Array) -> tuple[int, list[str], list[np.ndarray], np.ndarray]:
+    """(block key, from its words and ids, the block's pre-tokens, each text's positions in them, rows in the order of the lists)."""
     mixed = pc.match_substring_regex(texts, _MIXED_WHITE).to_numpy(zero_copy_only=False)
     rows = np.concatenate([np.flatnonzero(~mixed), np.flatnonzero(mixed)])
     plain = pc.split_pattern(texts.filter(pa.array(~mixed)), " ")
@@ -99,7 +123,7 @@ def _pre_tokens(texts: pa.Array) -> tuple[int, list[str], list[np.ndarray], np.n
     place = np.empty(len(words), dtype=np.int64)
     place[order] = np.arange(len(words))
     words = [words[i] for i in order]
-    key = hashlib.blake2b("\0".join(words).encode(), digest_size=8).digest()
+    key = hashlib.blake2b("\0".join(words).encode(), digest_size=8, key=hashlib.md5(repr(ids.to_pylist()).encode()).digest()).digest()
     ends = np.concatenate([cuts[1:], len(pieces) + np.cumsum([len(ts) for ts in found], dtype=np.int64)]).astype(np.int64)
     return int.from_bytes(key, "little", signed=True), words, np.split(place[numbers], ends[:-1]) if len(ends) else [], rows
 
@@ -125,9 +149,9 @@ def _block_words(owners: int):
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = as_large(batch.column("text"))
+            texts, ids = as_large(batch.column("text")), batch.column("id")
             for a, b in chunks(texts, BLOCK_BYTES):
-                key, words, _, _ = _pre_tokens(texts[a:b])
+                key, words, _, _ = _pre_tokens(texts[a:b], ids[a:b])
                 data = [w.encode() for w in words]
                 owner = np.array([zlib.crc32(w) % owners for w in data], dtype=np.int64)
                 order = np.argsort(owner, kind="stable")
@@ -152,21 +176,23 @@ _ENCODED = pa.schema([("block", pa.int64()), ("n", pa.int32()), ("places", pa.bi
 def _encoded_words(rank_file: bytes):
     """The ids of one owner's pre-tokens, for every block that asked."""
 
-    def encoded(asked: pa.Table) -> pa.Table:
-        encoder, known, rows = _encoding(rank_file), {}, []
-        for row in asked.to_pylist():
-            data = pa.decompress(row["words"], decompressed_size=row["size"], codec="zstd", asbytes=True) if row["size"] else b""
-            ends = np.cumsum(_unpacked(row["lengths"], row["n"])).tolist()
-            found = []
-            for word in (data[a:b] for a, b in zip([0, *ends], ends)):
-                ids = known.get(word)
-                if ids is None:
-                    ids = known[word] = encoder.encode_ordinary(word.decode())
-                found.append(ids)
-            every = np.array([i for ids in found for i in ids], dtype=np.int64)
-            lengths = _packed(np.array([len(ids) for ids in found]))
-            rows.append((row["block"], row["n"], row["places"], lengths, len(every), _packed(every)))
-        return pa.Table.from_pylist([dict(zip(_ENCODED.names, r)) for r in rows], schema=_ENCODED)
+    def encoded(asked: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, known = _encoding(rank_file), {}
+        for batch in asked:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                data = pa.decompress(row["words"], decompressed_size=row["size"], codec="zstd", asbytes=True) if row["size"] else b""
+                ends = np.cumsum(_unpacked(row["lengths"], row["n"])).tolist()
+                found = []
+                for word in (data[a:b] for a, b in zip([0, *ends], ends)):
+                    ids = known.get(word)
+                    if ids is None:
+                        ids = known[word] = np.array(encoder.encode_ordinary(word.decode()), dtype="<u4").tobytes()
+                    found.append(ids)
+                every = np.frombuffer(b"".join(found), dtype="<u4")
+                lengths = _packed(np.array([len(ids) // 4 for ids in found]))
+                answer = (row["block"], row["n"], row["places"], lengths, len(every), _packed(every))
+                yield pa.RecordBatch.from_pylist([dict(zip(_ENCODED.names, answer))], schema=_ENCODED)
 
     return encoded
 
@@ -175,7 +201,7 @@ def _block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, ids = as_large(batch.column("text")), batch.column("id")
         for a, b in chunks(texts, BLOCK_BYTES):
-            key, words, numbers, rows = _pre_tokens(texts[a:b])
+            key, words, numbers, rows = _pre_tokens(texts[a:b], ids[a:b])
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([key] * (b - a), pa.int64()),
@@ -190,39 +216,52 @@ def _block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.default_memory_pool().release_unused()
 
 
-def _assembled(texts: pa.Table, words: pa.Table) -> pa.Table:
-    """One block's texts as ids, from its pre-tokens' ids."""
-    n = texts.column("words")[0].as_py() if len(texts) else 0
-    starts, lengths, values, before = np.full(n, -1), np.zeros(n, np.int64), [], 0
-    for row in words.to_pylist() if len(texts) else []:
-        places, sizes = np.cumsum(_unpacked(row["places"], row["n"])), _unpacked(row["lengths"], row["n"])
-        starts[places], lengths[places] = before + np.cumsum(sizes) - sizes, sizes
-        values.append(_unpacked(row["ids"], row["size"]).astype("<u4"))
-        before += row["size"]
-    if (starts < 0).any():
-        raise RuntimeError("the texts changed between two reads; write them to a table first")
-    values = np.concatenate(values) if values else np.zeros(0, "<u4")
-    out = []
-    for size, data in zip(texts.column("pieces").to_pylist(), texts.column("numbers").to_pylist()):
-        picks = _unpacked(data, size) if size else np.zeros(0, np.int64)
-        out.append(_gather(values, starts, lengths, picks).tobytes())
-    counts = pa.array([len(x) // 4 for x in out], pa.int64())
-    return pa.table({"id": texts.column("id"), "n_tokens": counts, "ids": pa.array(out, pa.binary())})
-
-
-def encode(docs: DataFrame, rank_file: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _assembled(rank_file: bytes | None):
+    """Puts one block's texts together from its pre-tokens' ids; with a rank file their decoded bytes too."""
+
+    def assembled(texts: pa.Table, words: pa.Table) -> pa.Table:
+        n = texts.column("words")[0].as_py() if len(texts) else 0
+        starts, lengths, values, before = np.full(n, -1, np.int32), np.zeros(n, np.int32), [], 0
+        for row in words.to_pylist() if len(texts) else []:
+            places, sizes = np.cumsum(_unpacked(row["places"], row["n"])), _unpacked(row["lengths"], row["n"])
+            starts[places], lengths[places] = before + np.cumsum(sizes) - sizes, sizes
+            values.append(_unpacked(row["ids"], row["size"]).astype("<u4"))
+            before += row["size"]
+        if (starts < 0).any():
+            raise RuntimeError("the texts changed between two reads; write them to a table first")
+        values = np.concatenate(values) if values else np.zeros(0, "<u4")
+        found = []
+        for size, data in zip(texts.column("pieces").to_pylist(), texts.column("numbers")):
+            picks = _unpacked(data.as_py(), size) if size else np.zeros(0, np.int64)
+            found.append(_gather(values, starts, lengths, picks))
+        counts = np.array([len(x) for x in found], dtype=np.int64)
+        ids, ends = np.concatenate([values[:0], *found]), np.cumsum(counts)
+        del found
+        columns = {"id": texts.column("id"), "n_tokens": pa.array(counts), "ids": _binary(ids.view(np.uint8), 4 * ends)}
+        if rank_file is not None:
+            columns["decoded"] = _decoded(rank_file, ids, ends)
+        return pa.table(columns)
+
+    return assembled
+
+
+def encode(
+    docs: DataFrame, rank_file: bytes, id_column: str = "doc_id", text_column: str = "text", decoded: bool = False
+) -> DataFrame:
     """(id, n_tokens, ids) for every row of ``docs``; ids are little-endian unsigned 32-bit integers.
 
     The ids are those of the rank file with the split pattern and without special tokens. A null
     or empty text has no ids. Repeated rows each have a row here, other columns are ignored, and
     no rows give no rows. ``docs`` is read twice and must give the same rows in the same batches
-    both times, as a table does; if it does not, the job fails rather than mix up ids.
+    both times, as a table does; if it does not, the job fails rather than mix up ids. With
+    ``decoded`` a further column holds the bytes that the ids stand for, as ``decode`` gives them.
     """
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
-    owners = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    asked = texts.select("text").mapInArrow(
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    owners = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + size // OWNER_BYTES)
+    asked = texts.mapInArrow(
         _block_words(owners), "owner int, block long, n int, places binary, lengths binary, size long, words binary"
     )
     answers = asked.groupBy("owner").applyInArrow(
@@ -232,7 +271,9 @@ def encode(docs: DataFrame, rank_file: bytes, id_column: str = "doc_id", text_co
     return (
         placed.groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInArrow(_assembled, f"id {kind}, n_tokens long, ids binary")
+        .applyInArrow(
+            _assembled(rank_file if decoded else None), f"id {kind}, n_tokens long, ids binary" + ", decoded binary" * decoded
+        )
         .withColumnRenamed("id", id_column)
     )
 
@@ -241,14 +282,11 @@ def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """``encoded`` (with the ids of ``encode``) with a column ``decoded``: the bytes that the ids stand for."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, offsets = _token_table(rank_file)
-        starts, lengths = offsets[:-1], np.diff(offsets)
         for batch in batches:
-            out = [
-                _gather(values, starts, lengths, np.frombuffer(ids, dtype="<u4").astype(np.int64)).tobytes()
-                for ids in batch.column("ids").to_pylist()
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], [*batch.schema.names, "decoded"])
+            ids = batch.column("ids").cast(pa.large_binary()).fill_null(b"")
+            data, offsets = text_bytes(ids)
+            out = _decoded(rank_file, data.view("<u4"), offsets[1:] // 4)
+            yield pa.RecordBatch.from_arrays([*batch.columns, out], [*batch.schema.names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(decoded, f"{fields}, decoded binary")
@@ -257,7 +295,7 @@ def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's number of tokens, with checksums of its ids and of the text decoded from them."""
     ranks = read_rank_file()
-    tokens = decode(encode(spark.read.parquet(f"{base_dir}/documents.parquet"), ranks), ranks)
+    tokens = encode(spark.read.parquet(f"{base_dir}/documents.parquet"), ranks, decoded=True)
     return tokens.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
