@@ -25,6 +25,8 @@ BYTE_DIMS = 8
 SAMPLE = 6_000  # labelled texts that the network is trained on, about
 EPOCHS = 6
 BATCH = 64
+PIECE = 2048  # characters of a piece of text to learn from
+MIN_SCORE = 0.5  # a text is in a language if that is likelier than all others together
 UNKNOWN = "und"
 
 
@@ -166,33 +168,40 @@ def with_language(docs: DataFrame, net: ByteNet | None, text_column: str = "text
 
 
 def train_on(docs: DataFrame, may_learn: Column, sample: int = SAMPLE) -> ByteNet | None:
-    """A network trained on about ``sample`` labelled texts of ``docs`` (text, lang), or None if there are none.
+    """A network trained on about ``sample`` labelled pieces of ``docs`` (text, lang), or None if there are none.
 
-    Texts are picked by their hash, so the same documents give the same network, and copies of a
-    text count once. Each gives up to 2048 characters from its middle.
+    Every labelled text is cut into pieces of 2048 characters, from its beginning to its end. Pieces
+    are picked by a hash of their text and place, so the same documents give the same network, and
+    copies of a text count once.
     """
-    labelled = docs.where(may_learn & F.col("lang").isNotNull())
-    text_hash = F.xxhash64("text")
-    share = min(1.0, sample / max(1, labelled.select(text_hash).distinct().count()))
-    middle = F.substring("text", F.greatest(F.lit(1), (F.length("text") / 2 - 1024).cast("int")), F.lit(2048))
-    picked = labelled.where(F.pmod(text_hash, F.lit(1 << 30)) < int(share * (1 << 30)))
-    once = picked.groupBy(text_hash).agg(F.min(F.struct("lang", middle.alias("text"))).alias("first")).select("first.*")
+    text_hash, size = F.xxhash64("text"), F.ceil(F.length("text") / PIECE)
+    labelled = docs.where(may_learn & F.col("lang").isNotNull() & (F.length("text") > 0))
+    pieces = labelled.select(text_hash.alias("text_hash"), size.alias("pieces")).distinct().agg(F.sum("pieces")).first()[0]
+    share = min(1.0, sample / max(1, pieces or 0))
+    chosen = F.filter(F.sequence(F.lit(0).cast("long"), size - 1), lambda i: F.pmod(F.xxhash64(text_hash, i), F.lit(1 << 30)) < int(share * (1 << 30)))
+    picked = labelled.select("lang", "text", text_hash.alias("text_hash"), F.explode(chosen).alias("piece"))
+    piece = F.substring("text", (F.col("piece") * PIECE + 1).cast("int"), F.lit(PIECE))
+    once = picked.groupBy("text_hash", "piece").agg(F.min(F.struct("lang", piece.alias("text"))).alias("first")).select("first.*")
     rows = once.where(F.col("text").rlike(r"\p{L}")).collect()
     rows.sort()  # the order of collected rows may differ between runs
     return train([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
 
 
-def in_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` (text, lang) without the texts that have no language; a missing lang is filled in.
+def in_known_language(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """``docs`` (text, lang) without the texts that are in no known language; a missing lang is filled in.
 
-    Without any labelled text there is nothing to fill in from: texts with a letter stay as they are.
+    A text goes if it has no letter, or if the network gives its likeliest language less than
+    ``min_score``. Without any labelled text there is nothing to learn from: texts with a letter
+    stay as they are. Other columns may have any names; repeated rows are judged alike.
     """
     net = train_on(docs, F.lit(True))
     if net is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = with_language(docs, net)
-    kept = found.where(F.col("lang_pred") != UNKNOWN)
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    # Whole rows travel as one column, so that no name of theirs can clash.
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
+    found = with_language(packed, net).where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= min_score))
+    lang = F.coalesce("row.lang", "lang_pred").alias("lang")
+    return found.select(*(lang if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def _held_out() -> Column:

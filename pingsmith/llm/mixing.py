@@ -71,7 +71,7 @@ def _shuffle_key(id_column: str, seed: int) -> Column:
     return F.xxhash64(F.col(id_column), F.lit(seed))
 
 
-def mix_plan(
+def _plan(
     docs: DataFrame,
     weights: tuple[int, ...] = WEIGHTS,
     share: float = SHARE,
@@ -80,17 +80,11 @@ def mix_plan(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """(id, source, size, source_size, target, copies) for every row of ``docs``.
-
-    ``copies`` is how often the mix takes the document, from 0 to ``repeats``. Sizes are words;
-    a null text has none, and such texts go along with the words around them. Documents without
-    a source form one source, the last. The order within a source is a hash of the id, so the
-    same documents give the same mix; rows that repeat an id are queued one after the other.
-    Other columns are ignored; no rows give no rows.
-    """
+    """(id, text_hash, source, size, source_size, target, copies) for every row of ``docs``, see ``mix_plan``."""
     work_root(docs.sparkSession)
     sizes = docs.select(
         F.col(id_column).alias("id"),
+        F.xxhash64(text_column).alias("text_hash"),
         F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.monotonically_increasing_id().alias("row"),
@@ -100,7 +94,7 @@ def mix_plan(
     queued = _with_sources(running_totals(sizes, queue_order, "size", "_before", "_position"), facts)
     in_source = F.col("_before") - F.col("start") + F.col("size")
     finishing = queued.select(
-        "row", "id", "source", "size", "source_size", "target", in_source.alias("_upto"),
+        "row", "id", "text_hash", "source", "size", "source_size", "target", in_source.alias("_upto"),
         F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("_pass"),
     ).withColumn("_finish", F.coalesce((F.col("_pass") * F.col("source_size") + F.col("_upto")) / F.nullif(F.col("target"), F.lit(0.0)), F.lit(0.0)))
     merged = running_totals(finishing, [F.col("_finish"), F.col("source"), F.col("row"), F.col("_pass")], "size", "_mixed", "_place")
@@ -108,24 +102,43 @@ def mix_plan(
     taken = (F.col("_mixed") + F.col("size") <= budget + 0.5).cast("int")
     return (
         merged.groupBy("row")
-        .agg(*(F.first(c).alias(c) for c in ("id", "source", "size", "source_size", "target")), F.sum(taken).alias("copies"))
-        .select(F.col("id").alias(id_column), "source", "size", "source_size", "target", "copies")
+        .agg(*(F.first(c).alias(c) for c in ("id", "text_hash", "source", "size", "source_size", "target")), F.sum(taken).alias("copies"))
+        .select(F.col("id").alias(id_column), "text_hash", "source", "size", "source_size", "target", "copies")
     )
 
 
+def mix_plan(docs: DataFrame, **options) -> DataFrame:
+    """(id, source, size, source_size, target, copies) for every row of ``docs``.
+
+    ``copies`` is how often the mix takes the document, from 0 to ``repeats``. Sizes are words;
+    a null text has none, and such texts go along with the words around them. Documents without
+    a source form one source, the last. The order within a source is a hash of the id, so the
+    same documents give the same mix; rows that repeat an id are queued one after the other.
+    Other columns are ignored; no rows give no rows.
+    """
+    return _plan(docs, **options).drop("text_hash")
+
+
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with the columns of ``docs``.
 
-    Takes the options of ``mix_plan``. Rows that repeat an id share what the plan takes of
-    that id, so each of them appears at most as often as the most taken one.
+    Takes the options of ``mix_plan``. Rows with the same id and text share what the plan takes of
+    them as evenly as can be.
     """
-    id_column = options.get("id_column", "doc_id")
-    plan = mix_plan(docs, **options).groupBy(id_column).agg(F.max("copies").alias("_copies"))
-    plan = plan.where("_copies > 0").withColumnRenamed(id_column, "_id")
-    joined = docs.join(plan, docs[id_column].eqNullSafe(F.col("_id")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(
-        *(docs[c] for c in docs.columns)
-    )
+    id_column, text_column = options.get("id_column", "doc_id"), options.get("text_column", "text")
+    alike = _plan(docs, **options).groupBy(F.col(id_column).alias("_id"), F.col("text_hash").alias("_hash"))
+    plan = alike.agg(F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows")).where("_copies > 0").checkpoint()
+    # Whole rows travel as one column, so that no name of theirs can clash.
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    same = F.col(f"row.`{id_column}`").eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(f"row.`{text_column}`")) == F.col("_hash"))
+    taken = packed.join(plan.where("_rows = 1"), same).select("row", "_copies")
+    repeated = plan.where("_rows > 1")
+    if not repeated.isEmpty():
+        number = F.row_number().over(Window.partitionBy("_id", "_hash").orderBy(F.xxhash64("row")))
+        shared = F.floor(F.col("_copies") / F.col("_rows")) + (number <= F.col("_copies") % F.col("_rows")).cast("long")
+        taken = taken.unionByName(packed.join(repeated, same).select("row", shared.alias("_copies")))
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int")))
+    return taken.select("row", copies.alias("_copy")).select("row.*")
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

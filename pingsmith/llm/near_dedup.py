@@ -307,14 +307,16 @@ def without_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column:
     rows = _rows(docs, id_column=id_column, text_column=text_column, **options).where("n_shingles > 0")
     alike = rows.groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"))
     surplus = alike.agg(F.count(F.lit(1)).alias("_rows"), F.max("kept").alias("_one")).where("_rows > 1 OR NOT _one").checkpoint()
-    same = docs[id_column].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_column]) == F.col("_hash"))
-    left = docs.join(sized(surplus.select("_id", "_hash")), same, "left_anti")
+    # Whole rows travel as one column, so that no name of theirs can clash.
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    same = F.col(f"row.`{id_column}`").eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(f"row.`{text_column}`")) == F.col("_hash"))
+    left = packed.join(sized(surplus.select("_id", "_hash")), same, "left_anti")
     repeated = surplus.where("_one")
     if repeated.isEmpty():
-        return left
+        return left.select("row.*")
     # Rows with the same id and text: one of them stays.
-    once = docs.join(sized(repeated.select("_id", "_hash")), same).dropDuplicates(["_id", "_hash"])
-    return left.unionByName(once.drop("_id", "_hash"))
+    once = packed.join(sized(repeated.select("_id", "_hash")), same).dropDuplicates(["_id", "_hash"])
+    return left.unionByName(once.select("row")).select("row.*")
 
 
 def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,11 +19,12 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pingsmith.llm.sized_joins import sized
+from pingsmith.llm.sized_joins import BROADCAST_ROWS
 from pingsmith.session import work_root
 
 KINDS = ("email", "ip", "card", "phone")
 
+_SPACE = r"\x20\x09-\x0D"
 _LOCAL = "[A-Za-z0-9._%+-]"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Possessive repeats, and starts only at the beginning of a run (or where the last match
@@ -77,6 +78,14 @@ def _fits(kind: Column, value: Column) -> Column:
     )
 
 
+def _last_word(text: Column) -> Column:
+    """The last word of a text, whatever its length; mostly a look at the text's end is enough."""
+    end = F.right(text, F.lit(48))
+    whole = rf"[{_SPACE}]([^{_SPACE}]+)[{_SPACE}]*$"
+    backwards = F.regexp_extract(F.reverse(text), rf"^[{_SPACE}]*([^{_SPACE}]+)", 1)
+    return F.when(end.rlike(whole), F.regexp_extract(end, whole, 1)).otherwise(F.reverse(backwards))
+
+
 def _search(docs: DataFrame) -> DataFrame:
     """``docs`` (row, id, text) with ``found``: every match of every search with the text's gaps between them."""
     for kind, pattern, hint in _SEARCHES:
@@ -91,7 +100,7 @@ def _search(docs: DataFrame) -> DataFrame:
             F.lit(kind).alias("kind"),
             i.alias("number"),
             F.length(pair[f"_gaps_{kind}"]).alias("gap"),
-            F.regexp_extract(F.right(pair[f"_gaps_{kind}"], F.lit(48)), r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1).alias("context"),
+            _last_word(pair[f"_gaps_{kind}"]).alias("context"),
             pair[f"_hits_{kind}"].alias("value"),
         )
         known = F.size(f"_hits_{kind}") > 0
@@ -124,8 +133,12 @@ def _apart(spans: DataFrame) -> DataFrame:
 
 def _occurrences(docs: DataFrame, words: DataFrame) -> DataFrame:
     """(context, occurrences): how often each of ``words`` stands in the corpus."""
-    said = docs.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("context"))
-    return said.join(sized(words), "context").groupBy("context").agg(F.count(F.lit(1)).alias("occurrences"))
+    said = docs.select(F.explode(F.split("text", rf"[{_SPACE}]+")).alias("context"))
+    count = lambda rows: rows.groupBy("context").agg(F.count(F.lit(1)).alias("occurrences"))
+    if words.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        return count(said.join(F.broadcast(words), "context"))
+    # Counted first, so that a frequent word is shuffled once per task and not once per occurrence.
+    return count(said).join(words, "context")
 
 
 def _discovered(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -162,7 +175,9 @@ def personal_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """(id, text_hash, base, more) for every row of ``docs``.
 
     ``base`` lists the checked matches and ``more`` the discovered ones as structs of start, end
-    (characters, end exclusive) and kind, by start and then kind. A null or empty text has none.
+    (characters, end exclusive) and kind, by start and then kind as listed in ``KINDS``. Discovered
+    numbers have up to 42 characters, discovered addresses up to 64 before and 63 after the @, as
+    mail systems allow. A null or empty text has none.
     Rows that repeat an id each have a row here; other columns are ignored.
     """
     work_root(docs.sparkSession)
@@ -176,9 +191,9 @@ def personal_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spans = _apart(spans.where((F.col("kind") == "loose") | _valid(F.col("kind"), F.col("value")))).checkpoint()
     more = _discovered(texts, spans)
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
-    span = F.struct("start", "end", rank.alias("rank"), "kind")
+    span = F.struct("start", rank.alias("rank"), "end", "kind")
     every = (
-        found.select("row", "id", F.lit(None).cast("boolean").alias("_new"), F.lit(None).cast("struct<start:bigint,end:bigint,rank:int,kind:string>").alias("_span"))
+        found.select("row", "id", F.lit(None).cast("boolean").alias("_new"), F.lit(None).cast("struct<start:bigint,rank:int,end:bigint,kind:string>").alias("_span"))
         .unionByName(spans.where("kind != 'loose'").select("row", F.lit(None).cast(found.schema["id"].dataType).alias("id"), F.lit(False).alias("_new"), span.alias("_span")))
         .unionByName(more.select("row", F.lit(None).cast(found.schema["id"].dataType).alias("id"), F.lit(True).alias("_new"), span.alias("_span")))
     )
@@ -207,7 +222,9 @@ def redacted(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     every = F.sort_array(F.concat("base", "more"))
     found = spans.select(F.col(id_column).alias("_id"), F.col("text_hash").alias("_hash"), every.alias("_spans"))
     found = found.where(F.size("_spans") > 0).dropDuplicates(["_id", "_hash"]).checkpoint()
-    text = F.col(text_column)
+    # Whole rows travel as one column, so that no name of theirs can clash.
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    text = F.col(f"row.`{text_column}`")
     done = lambda i: F.when(i > 0, F.array_max(F.slice(F.col("_spans.end"), F.lit(1), i))).otherwise(F.lit(0))
 
     def replaced(span: Column, i: Column) -> Column:
@@ -216,9 +233,10 @@ def redacted(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
 
     rest = F.substring(text, (F.array_max("_spans.end") + 1).cast("int"), F.length(text))
     new_text = F.coalesce(F.concat(F.array_join(F.transform("_spans", replaced), ""), rest), text)
-    same = docs[id_column].eqNullSafe(F.col("_id")) & (F.xxhash64(text_column) == F.col("_hash"))
-    joined = docs.join(sized(found, BROADCAST_SPANS), same, "left")
-    return joined.select(*(new_text.alias(c) if c == text_column else docs[c] for c in docs.columns))
+    same = F.col(f"row.`{id_column}`").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
+    few = (found.agg(F.sum(F.size("_spans"))).first()[0] or 0) <= BROADCAST_SPANS
+    joined = packed.join(F.broadcast(found) if few else found, same, "left")
+    return joined.select(*(new_text.alias(c) if c == text_column else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
