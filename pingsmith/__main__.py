@@ -7,6 +7,7 @@ Commands::
     backfill    the three daily tables over a day range, resumable
     profile     replace the client-day profile table
     ingest      append landed JSON ping lines to a ping store, idempotently
+    nightly     take in landed ping lines and bring the daily tables and the profile up to date
     query       run any registered job or report by name and show or write its rows
 
 Input tables default to ``{tables}/{name}.parquet``; ``--pings`` and the like point
@@ -23,7 +24,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from pingsmith.operators import rollup as R
-from pingsmith.plans import backfill, daily, ingest, operator_queries, queries, state_tables
+from pingsmith.plans import backfill, daily, ingest, nightly, operator_queries, queries, state_tables
 from pingsmith.session import local_session
 from pingsmith.sources.study import TABLES, StudyData
 from pingsmith.streaming import queries as stream_queries
@@ -73,6 +74,9 @@ def _parser() -> argparse.ArgumentParser:
     i.add_argument("--store", required=True)
     i.add_argument("--quarantine", required=True)
 
+    n = sub.add_parser("nightly")
+    n.add_argument("--out", required=True, help="root folder that all nightly runs share")
+
     q = sub.add_parser("query")
     q.add_argument("name", choices=sorted(_registered()))
     q.add_argument("--show", type=int, default=20, help="rows to print")
@@ -105,6 +109,9 @@ def main(argv: list[str] | None = None) -> int:
         state_tables.write_profile(data, args.out, args.dedupe_enrolments, args.compat)
     elif args.command == "ingest":
         ingest.ingest_ping_lines(spark, ingest.landed_lines(spark, data.path("ping_lines")), args.store, args.quarantine)
+    elif args.command == "nightly":
+        nightly.NightlyRun(data, args.out).run()
+        print(f"profile rows: {nightly.current_profile(spark, args.out).count()}")
     elif args.command == "query":
         if not args.tables:
             raise SystemExit("query needs --tables")
