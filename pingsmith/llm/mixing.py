@@ -73,6 +73,7 @@ def _shuffle_key(id_column: str, seed: int) -> Column:
 
 def _plan(
     docs: DataFrame,
+    more: tuple[Column, ...] = (),
     weights: tuple[int, ...] = WEIGHTS,
     share: float = SHARE,
     repeats: int = REPEATS,
@@ -80,11 +81,12 @@ def _plan(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """(id, text_hash, source, size, source_size, target, copies) for every row of ``docs``, see ``mix_plan``."""
+    """The rows of ``mix_plan`` with the columns ``more`` of ``docs``."""
     work_root(docs.sparkSession)
+    names = docs.select(*more).columns if more else []
     sizes = docs.select(
         F.col(id_column).alias("id"),
-        F.xxhash64(text_column).alias("text_hash"),
+        *more,
         F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.monotonically_increasing_id().alias("row"),
@@ -94,7 +96,7 @@ def _plan(
     queued = _with_sources(running_totals(sizes, queue_order, "size", "_before", "_position"), facts)
     in_source = F.col("_before") - F.col("start") + F.col("size")
     finishing = queued.select(
-        "row", "id", "text_hash", "source", "size", "source_size", "target", in_source.alias("_upto"),
+        "row", "id", *names, "source", "size", "source_size", "target", in_source.alias("_upto"),
         F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("_pass"),
     ).withColumn("_finish", F.coalesce((F.col("_pass") * F.col("source_size") + F.col("_upto")) / F.nullif(F.col("target"), F.lit(0.0)), F.lit(0.0)))
     merged = running_totals(finishing, [F.col("_finish"), F.col("source"), F.col("row"), F.col("_pass")], "size", "_mixed", "_place")
@@ -102,8 +104,8 @@ def _plan(
     taken = (F.col("_mixed") + F.col("size") <= budget + 0.5).cast("int")
     return (
         merged.groupBy("row")
-        .agg(*(F.first(c).alias(c) for c in ("id", "text_hash", "source", "size", "source_size", "target")), F.sum(taken).alias("copies"))
-        .select(F.col("id").alias(id_column), "text_hash", "source", "size", "source_size", "target", "copies")
+        .agg(*(F.first(c).alias(c) for c in ("id", *names, "source", "size", "source_size", "target")), F.sum(taken).alias("copies"))
+        .select(F.col("id").alias(id_column), *names, "source", "size", "source_size", "target", "copies")
     )
 
 
@@ -116,7 +118,7 @@ def mix_plan(docs: DataFrame, **options) -> DataFrame:
     same documents give the same mix; rows that repeat an id are queued one after the other.
     Other columns are ignored; no rows give no rows.
     """
-    return _plan(docs, **options).drop("text_hash")
+    return _plan(docs, **options)
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
@@ -126,7 +128,8 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     them as evenly as can be.
     """
     id_column, text_column = options.get("id_column", "doc_id"), options.get("text_column", "text")
-    alike = _plan(docs, **options).groupBy(F.col(id_column).alias("_id"), F.col("text_hash").alias("_hash"))
+    plan = _plan(docs, (F.xxhash64(text_column).alias("_hash"),), **options)
+    alike = plan.groupBy(F.col(id_column).alias("_id"), "_hash")
     plan = alike.agg(F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows")).where("_copies > 0").checkpoint()
     # Whole rows travel as one column, so that no name of theirs can clash.
     packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
