@@ -47,6 +47,16 @@ def _sum_if(condition: Column, value: Column) -> Column:
 # ---------------------------------------------------------------- effect of enrolling
 
 
+def _near_first_days(days: DataFrame, cohort: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Client-days, each with every first day (``first``) whose week before or week from it on holds the
+    day, and the cohort's own first days. Cohort clients (``enrolled``) stand only beside their own."""
+    first = cohort.select("client_id", C.parse_day(F.col("first_day")).alias("own"), F.lit(True).alias("enrolled"))
+    known = days.repartition("client_id").join(first, "client_id", "left")
+    near = F.sequence(F.date_sub("day", WEEK - 1), F.date_add("day", WEEK))
+    anchors = F.when(F.col("enrolled"), F.filter(near, lambda d: d == F.col("own"))).otherwise(near)
+    return known.withColumn("enrolled", F.coalesce("enrolled", F.lit(False))).withColumn("first", F.explode(anchors)), first
+
+
 def addon_effect_by_cohort(cohort: DataFrame, usage: DataFrame) -> DataFrame:
     """Per first day and measure: how cohort clients changed around it, against all other clients.
 
@@ -57,12 +67,7 @@ def addon_effect_by_cohort(cohort: DataFrame, usage: DataFrame) -> DataFrame:
     and only one row per client and first day is left of them; usage never meets a list of
     first days in a join.
     """
-    days = client_days(usage, _seconds(), _searches())
-    first = cohort.select("client_id", C.parse_day(F.col("first_day")).alias("own"), F.lit(True).alias("enrolled"))
-    known = days.repartition("client_id").join(first, "client_id", "left")
-    near = F.sequence(F.date_sub("day", WEEK - 1), F.date_add("day", WEEK))
-    anchors = F.when(F.col("enrolled"), F.filter(near, lambda d: d == F.col("own"))).otherwise(near)
-    weeks = known.withColumn("enrolled", F.coalesce("enrolled", F.lit(False))).withColumn("first", F.explode(anchors))
+    weeks, first = _near_first_days(client_days(usage, _seconds(), _searches()), cohort)
     after = F.col("day") >= F.col("first")
     change = lambda c: (_sum_if(after, F.col(c)) - _sum_if(~after, F.col(c))).alias(c)
     clients = (
@@ -97,6 +102,47 @@ def addon_effect_by_cohort(cohort: DataFrame, usage: DataFrame) -> DataFrame:
     )
 
 
+def matched_controls(cohort: DataFrame, usage: DataFrame) -> DataFrame:
+    """Each cohort client beside the client outside the cohort that was most like it before its first day.
+
+    Alike means the same channel and system and the closest usage in the week before; ties go to
+    the smallest ID. Clients with equal usage are reduced to the one that can be chosen, so what
+    is put in order for a first day and kind of client is one row per number of seconds, however
+    many clients there are.
+    """
+    kind = F.max(F.struct("normalized_channel", "os")).alias("kind")
+    weeks, _ = _near_first_days(client_days(usage, _seconds(), kind), cohort)
+    before = F.col("day") < F.col("first")
+    clients = weeks.groupBy("client_id", "enrolled", "first").agg(
+        F.max(F.when(before, F.col("kind"))).alias("kind"),
+        _sum_if(before, F.col("seconds")).alias("before"),
+        _sum_if(~before, F.col("seconds")).alias("after"),
+    ).where("kind IS NOT NULL")
+    level = ["first", "kind", "before"]
+    choice = F.min(F.struct("client_id", "after", "before")).alias("control")
+    controls = clients.where("NOT enrolled").groupBy(*level).agg(choice)
+    enrolled = clients.where("enrolled")
+    levels = enrolled.select(*level).distinct().withColumn("wanted", F.lit(True)).unionByName(controls, allowMissingColumns=True)
+
+    def nearest(order: Column) -> Column:
+        """The closest control on one side, equal usage included, with its distance in front."""
+        found = F.last("control", ignorenulls=True).over(Window.partitionBy("first", "kind").orderBy(order))
+        return F.when(found.isNotNull(), F.struct(F.abs(found["before"] - F.col("before")).alias("distance"), found.alias("client")))
+
+    # Both sides are computed before either is compared or the controls' own rows are dropped.
+    sides = levels.withColumns({"below": nearest(F.col("before").asc()), "above": nearest(F.col("before").desc())})
+    matches = sides.where("wanted").select(*level, F.least("below", "above")["client"].alias("control"))
+    return enrolled.join(matches, level, "left").select(
+        "client_id",
+        C.format_day(F.col("first")).alias("first_day"),
+        F.col("control.client_id").alias("control_id"),
+        C.as_bigint(F.col("before")).alias("seconds_before"),
+        C.as_bigint(F.col("after")).alias("seconds_after"),
+        C.as_bigint(F.col("control.before")).alias("control_seconds_before"),
+        C.as_bigint(F.col("control.after")).alias("control_seconds_after"),
+    )
+
+
 # ---------------------------------------------------------------- effect of a version change
 
 

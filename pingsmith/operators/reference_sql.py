@@ -16,7 +16,7 @@ HERE = Path(__file__).parent
 # Queries whose results hold maps, arrays or structs. Engines return such values in
 # different shapes (DuckDB maps as key and value lists, Spark maps as dicts), so only a
 # comparison that understands nesting can match them; the tests use one.
-NESTED_OUTPUTS = frozenset({"usage_client_day", "agg_map_sum", "cohort_usage_window", "select_since"})
+NESTED_OUTPUTS = frozenset({"addon_combinations", "usage_client_day", "agg_map_sum", "cohort_usage_window", "select_since"})
 
 
 def reference_sql(include_nested: bool = True) -> dict[str, str]:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pingsmith.operators import addon_sets as AS
 from pingsmith.operators import approx as A
 from pingsmith.operators import effects as E
 from pingsmith.operators import extracts as X
@@ -19,6 +20,7 @@ from pingsmith.operators import graph as G
 from pingsmith.operators import history as H
 from pingsmith.operators import metrics as M
 from pingsmith.operators import ml as ML
+from pingsmith.operators import partner_state as PS
 from pingsmith.operators import quality as Q
 from pingsmith.operators import rollup as R
 from pingsmith.operators.sampling import sample_clients
@@ -29,6 +31,7 @@ from pingsmith.plans import profile_merge as PM
 from pingsmith.plans import state_tables as ST
 from pingsmith.plans.nightly import NightlyRun, current_profile
 from pingsmith.session import fresh_dir
+from pingsmith.sources import json_paths as JP
 from pingsmith.sources.pings import PARTITION_COLUMNS, PING_SCHEMA, flatten_pings
 from pingsmith.sources.sinks import by_partition, table_path
 from pingsmith.sources.study import StoredStudyData, StudyData
@@ -449,3 +452,22 @@ def version_change_usage(spark: SparkSession, base_dir: str) -> DataFrame:
 def addon_survival_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     d = _data(spark, base_dir)
     return E.addon_survival_curve(d.enrolment_rows(), d.experiment_rows(decrypt=False), d.usage)
+
+
+def matched_controls(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _data(spark, base_dir)
+    return E.matched_controls(d.cohort, d.usage)
+
+
+def addon_combinations(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _data(spark, base_dir)
+    return AS.addon_combinations(d.pings(app=d.application), d.experiment_rows(decrypt=False))
+
+
+def searches_by_last_event(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = _data(spark, base_dir)
+    return PS.searches_by_last_event(d.search_typed, d.experiment_rows())
+
+
+def ping_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return JP.ping_schema_drift(_data(spark, base_dir).ping_lines)
