@@ -146,6 +146,19 @@ def aes_ecb_decrypt_text(cipher_b64: Column, key: Column, padding_block: Column
     return F.when(valid_text, F.rtrim(text, F.lit("\u0000")))
 
 
+def aes_ecb_reencrypt(cipher_b64: Column, old_key: Column, old_padding_block: Column, new_key: Column) -> Column:
+    """Base64 AES-ECB ciphertext of whole blocks, decrypted with one key and encrypted with another.
+
+    NULL for anything else: no base64, no block, or a part of a block. No padding is added: the
+    block that Spark's PKCS padding appends to whole blocks is cut off again.
+    """
+    blob = F.when(cipher_b64.rlike(_BASE64_TEXT), F.try_to_binary(cipher_b64, F.lit("base64")))
+    size = F.octet_length(blob)
+    plain = F.try_aes_decrypt(F.concat(blob, old_padding_block), old_key, F.lit("ECB"), F.lit("PKCS"))
+    moved = F.substring(F.aes_encrypt(plain, new_key, F.lit("ECB"), F.lit("PKCS")), F.lit(1), size)
+    return F.when((size > 0) & (size % 16 == 0), F.translate(F.base64(moved), "\r\n", ""))
+
+
 def dedupe_entries_last_wins(arr: Column, *key_fields: str) -> Column:
     """Keep, for each key among an array's structs, only the last element holding that key.
 

@@ -81,10 +81,17 @@ def write_days(
 ) -> str:
     """Replace every day present in ``df`` (a ``partition_key`` column) in one job.
 
-    Rows are spread over ``files_per_day`` hash buckets within each day.
+    Rows are spread over ``files_per_day`` hash buckets within each day, one task for each
+    bucket, so a day with enough rows has exactly that many files. Days share these tasks as
+    far as the session's shuffle partitions are too few for tasks of their own.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_day))
-    spread = df.repartition(partition_key, bucket) if files_per_day > 1 else df.repartition(partition_key)
+    if files_per_day > 1:
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_day))
+        lots = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // files_per_day)
+        lot = F.pmod(F.xxhash64(partition_key), F.lit(lots))
+        spread = df.repartitionById(lots * files_per_day, (lot * files_per_day + bucket).cast("int"))
+    else:
+        spread = df.repartition(partition_key)
     _swap_in(spread, path, partition_key)
     return path
 

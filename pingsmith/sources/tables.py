@@ -153,7 +153,7 @@ def require_usable_key(key_lines: DataFrame) -> DataFrame:
     if row is None or not row["usable"]:
         size = None if row is None else row["key_bytes"]
         raise UnusableKeyError(
-            f"the key file's first line is not a 16, 24 or 32-byte AES key (got {size} bytes)"
+            f"the first key line is not a 16, 24 or 32-byte AES key (got {size} bytes)"
         )
     return key_row(key_lines)
 
