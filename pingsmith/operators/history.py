@@ -51,7 +51,7 @@ def extend_history(history: DataFrame, day_rows: DataFrame) -> DataFrame:
     too_early = F.raise_error(F.concat(F.lit("day "), F.col("d"), F.lit(" is before the stored history's end")))
     merged = merged.withColumn("d", F.when(F.col("d") < F.col("valid_to"), too_early.cast("string")).otherwise(F.col("d")))
     same = F.col("channel").eqNullSafe(F.col("n_channel")) & F.col("os").eqNullSafe(F.col("n_os"))
-    has_new, has_old = F.col("d").isNotNull(), F.col("valid_from").isNotNull()
+    has_new, has_old = F.col("d").isNotNull(), F.col("is_current").isNotNull()
     cols = ["client_id", "channel", "os", "valid_from", "valid_to", "is_current"]
     kept = merged.where(has_old & (~has_new | same)).select(
         "client_id", "channel", "os", "valid_from",

@@ -288,11 +288,14 @@ def event_timing_client_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def client_attributes_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return H.client_attributes_history(_data(spark, base_dir).profile())
+    """Store the history, extend it by the latest profile day, and return the stored table."""
+    return ST.history_with_last_day(_data(spark, base_dir).profile(), fresh_dir(spark, "history"))
 
 
 def client_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    return H.client_latest(_data(spark, base_dir).enrolment_rows())
+    """Merge the latest submission day into the stored state of all earlier days."""
+    d = _data(spark, base_dir)
+    return ST.latest_with_last_day(d, fresh_dir(spark, "latest"), D.latest_submission_day(d))
 
 
 def version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -350,10 +353,8 @@ def ping_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ping_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rejected study pings of every day, each with its first failing check."""
-    d = _data(spark, base_dir)
-    _, rejected = Q.ping_quarantine(d.pings(Q.STUDY_DOC_TYPES))
-    return rejected
+    """Store every day's clean and rejected study pings; return the rejected ones, each with its first failing check."""
+    return ST.quarantine_all_days(_data(spark, base_dir), fresh_dir(spark, "quarantine"))
 
 
 def ping_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pingsmith.operators import history as H
 from pingsmith.operators import quality as Q
-from pingsmith.sources.sinks import day_path, write_day, write_snapshot
+from pingsmith.plans.profile_merge import previous_day
+from pingsmith.sources.sinks import by_partition, day_path, table_path, write_day, write_days, write_snapshot
 from pingsmith.sources.study import StudyData
 
 CLEAN_TABLE = "pings_clean"
@@ -29,13 +30,22 @@ def run_quarantine(data: StudyData, out_root: str, day: str) -> tuple[str, str]:
     """
     pings = data.pings(Q.STUDY_DOC_TYPES, day)
     clean, rejected = Q.ping_quarantine(pings)
-    write_day(clean, out_root, CLEAN_TABLE, day, "submission")
-    write_day(rejected, out_root, QUARANTINE_TABLE, day, "submission")
+    write_day(clean, out_root, CLEAN_TABLE, day, "submission", files=None)
+    write_day(rejected, out_root, QUARANTINE_TABLE, day, "submission", files=None)
     return day_path(out_root, CLEAN_TABLE, day), day_path(out_root, QUARANTINE_TABLE, day)
 
 
-def upsert_latest_day(data: StudyData, stored_path: str | None, new_path: str, day: str) -> str:
-    """Merge one day of enrolment pings into the stored latest-state table by client_id.
+def quarantine_all_days(data: StudyData, out_root: str) -> DataFrame:
+    """Split the study pings of every day at once, into the same day partitions, and return the stored rejected rows."""
+    day = F.col("submissionDate").alias("submission")
+    clean, rejected = Q.ping_quarantine(data.pings(Q.STUDY_DOC_TYPES), keep=(day,))
+    write_days(clean.withColumn("submission", day), table_path(out_root, CLEAN_TABLE), "submission", None)
+    path = write_days(rejected, table_path(out_root, QUARANTINE_TABLE), "submission", None)
+    return data.spark.read.schema(rejected.schema).parquet(path).drop("submission")
+
+
+def upsert_latest_day(data: StudyData, stored_path: str | None, new_path: str, day: str | None) -> str:
+    """Merge one day of enrolment pings (``None``: all days) into the stored latest-state table by client_id.
 
     The stored state keeps each client's distinct days, so days can be applied in any
     order and a rerun of a day changes nothing.
@@ -49,6 +59,12 @@ def upsert_latest_day(data: StudyData, stored_path: str | None, new_path: str, d
     return new_path
 
 
+def latest_with_last_day(data: StudyData, root: str, day: str) -> DataFrame:
+    """Store the state before ``day``, merge ``day`` in as the next version, and return that."""
+    start = upsert_latest_day(data.restrict(until=previous_day(day)), None, f"{root}/version=0", None)
+    return read_latest(data, upsert_latest_day(data, start, f"{root}/version=1", day))
+
+
 def read_latest(data: StudyData, path: str) -> DataFrame:
     """The latest-state table in its reporting columns."""
     return H.latest_state_view(data.spark.read.parquet(path))
@@ -65,6 +81,17 @@ def extend_history_day(profile: DataFrame, stored_path: str | None, new_path: st
     return new_path
 
 
+def history_with_last_day(profile: DataFrame, root: str) -> DataFrame:
+    """Store the history up to the last day of ``profile``, extend it by that day, and return what was stored."""
+    spark = profile.sparkSession
+    by_partition(profile).write.parquet(f"{root}/profile")  # read three times below
+    profile = spark.read.parquet(f"{root}/profile")
+    last = profile.agg(F.max("date")).first()[0]
+    earlier = profile.where(F.col("date").isNull() | (F.col("date") < F.lit(last)))
+    H.client_attributes_history(earlier).write.parquet(f"{root}/version=0")
+    return spark.read.parquet(extend_history_day(profile, f"{root}/version=0", f"{root}/version=1", last))
+
+
 def write_profile(data: StudyData, path: str, dedupe_enrolments: bool = False, compat: bool = False) -> str:
     """Replace the unpartitioned profile table (declared schema, one file); nothing is collected."""
     return write_snapshot(data.profile(dedupe_enrolments, compat), path, PROFILE_FILES)

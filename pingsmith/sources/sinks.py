@@ -31,9 +31,10 @@ def write_day(
     name: str,
     day: str,
     partition_key: str = "submission",
-    files: int = 1,
+    files: int | None = 1,
 ) -> str:
-    """Replace one day of a daily table with ``df`` in ``files`` files; returns the day's path.
+    """Replace one day of a daily table with ``df`` in ``files`` files, or as many as its size
+    needs (``None``); returns the day's path.
 
     ``repartition`` (a shuffle) rather than ``coalesce`` sets the file count, so the
     upstream stage keeps its full parallelism.
@@ -43,7 +44,8 @@ def write_day(
         # A dynamic overwrite leaves days without new rows as they are.
         clear_day(df, path)
     else:
-        _swap_in(df.repartition(files).withColumn(partition_key, F.lit(day)), table_path(root, name), partition_key)
+        spread = by_partition(df) if files is None else df.repartition(files)
+        _swap_in(spread.withColumn(partition_key, F.lit(day)), table_path(root, name), partition_key)
     return path
 
 
@@ -77,15 +79,18 @@ def write_days(
     df: DataFrame,
     path: str,
     partition_key: str,
-    files_per_day: int = 1,
+    files_per_day: int | None = 1,
 ) -> str:
-    """Replace every day present in ``df`` (a ``partition_key`` column) in one job.
+    """Replace every day present in ``df`` (a ``partition_key`` column) in one job, each in
+    ``files_per_day`` files or in as many as its size needs (``None``).
 
     Rows are spread over ``files_per_day`` hash buckets within each day, one task for each
     bucket, so a day with enough rows has exactly that many files. Days share these tasks as
     far as the session's shuffle partitions are too few for tasks of their own.
     """
-    if files_per_day > 1:
+    if files_per_day is None:
+        spread = by_partition(df, partition_key)
+    elif files_per_day > 1:
         bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_day))
         lots = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // files_per_day)
         lot = F.pmod(F.xxhash64(partition_key), F.lit(lots))
