@@ -140,3 +140,10 @@ class DayTable:
         notes = [(number, d, written.get(d), self.days[d].made_from, state or self.days[d].state) for d in days]
         self.spark.createDataFrame(notes, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
         self._look()
+
+
+def read_current(spark: SparkSession, path: str, key: str = "submission") -> DataFrame:
+    """A stored table as its readers should see it, whether or not any day was ever rewritten."""
+    if read_parquet_if_exists(spark, f"{path.rstrip('/')}/_commits", COMMIT_SCHEMA) is None:
+        return spark.read.parquet(path)
+    return DayTable(spark, path, key).read()

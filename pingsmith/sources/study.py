@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pingsmith.operators import extracts as X
 from pingsmith.operators import rollup as R
+from pingsmith.sources.day_tables import read_current
 from pingsmith.sources.pings import filter_pings, read_pings
 from pingsmith.sources.tables import read_key_lines, read_search_log, read_usage, require_usable_key
 
@@ -206,7 +207,7 @@ class StoredStudyData(StudyData):
     """
 
     def _stored(self, name: str, day: str | None) -> DataFrame:
-        rows = self.spark.read.parquet(self.path(name))
+        rows = read_current(self.spark, self.path(name))
         # A partition folder's day is read as a number.
         rows = rows.withColumn("submission", F.col("submission").cast("string")).withColumnRenamed("submission", "day")
         rows = self._limit(rows, "day", "client_id")

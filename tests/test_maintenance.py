@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pingsmith.plans import maintenance as M
 from pingsmith.sources import day_tables
-from pingsmith.sources.day_tables import DayTable
+from pingsmith.sources.day_tables import DayTable, read_current
 from pingsmith.sources.pings import PING_SCHEMA
 from pingsmith.sources.sinks import write_days
 from pingsmith.sources.tables import UnusableKeyError
@@ -91,7 +91,7 @@ def test_failed_write_and_daily_rerun(spark, store):
         table.replace(failing, ["20240601"])
     assert content(DayTable(spark, path).read()) == {("a", 1, "20240601"): 1, ("b", 1, "20240602"): 1}
     table.replace(table.read().where("client_id = 'b'"), ["20240601", "20240602"], "checked")
-    assert content(DayTable(spark, path).read()) == {("b", 1, "20240602"): 1}
+    assert content(DayTable(spark, path).read()) == {("b", 1, "20240602"): 1} == content(read_current(spark, path))
     store([("c", 2, "20240601")])  # the daily job writes the day again
     table = DayTable(spark, path)
     assert content(table.read()) == {("c", 2, "20240601"): 1, ("b", 1, "20240602"): 1}
