@@ -45,7 +45,7 @@ def write_day(
         clear_day(df, path)
     else:
         spread = by_partition(df) if files is None else df.repartition(files)
-        _swap_in(spread.withColumn(partition_key, F.lit(day)), table_path(root, name), partition_key)
+        swap_in(spread.withColumn(partition_key, F.lit(day)), table_path(root, name), partition_key)
     return path
 
 
@@ -54,7 +54,7 @@ def clear_day(df: DataFrame, path: str) -> None:
     df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
 
 
-def _swap_in(df: DataFrame, path: str, *partition_by: str) -> None:
+def swap_in(df: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions that ``df`` has rows for; Spark swaps their directories in at commit."""
     (
         df.write.mode("overwrite")
@@ -97,7 +97,7 @@ def write_days(
         spread = df.repartitionById(lots * files_per_day, (lot * files_per_day + bucket).cast("int"))
     else:
         spread = df.repartition(partition_key)
-    _swap_in(spread, path, partition_key)
+    swap_in(spread, path, partition_key)
     return path
 
 

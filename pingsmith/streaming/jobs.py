@@ -8,9 +8,10 @@ continues from the last committed batch:
   de-duplication) append to a Parquet file sink, whose commit log makes each batch
   land exactly once;
 * counters keep exact per-key partial aggregates in Spark's state store and write
-  the complete aggregate table after each batch (``foreachBatch`` overwrite, which
-  is idempotent when a batch is replayed); the final report is one small batch
-  aggregation over that table.
+  only the days a batch changed (``foreachBatch``, which is idempotent when a batch
+  is replayed); the final report is one small batch aggregation over that table;
+* the profile's inputs are written as mergeable partial aggregates per batch, from
+  which :mod:`pingsmith.streaming.profile_table` keeps the profile current.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pingsmith.operators import extracts as X
 from pingsmith.operators import rollup as R
 from pingsmith.sources.json_lines import accepted_pings, parse_ping_lines, rejected_lines
 from pingsmith.sources.pings import PARTITION_COLUMNS, PING_SCHEMA, flatten_pings
+from pingsmith.sources.sinks import by_partition, swap_in
 from pingsmith.sources.tables import USAGE_SCHEMA
 
 LINES_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
@@ -78,18 +80,46 @@ def append_to_files(
     return writer.start(out_path)
 
 
-def snapshot_aggregate(df: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep ``df`` (a streaming aggregation) in the state store and store its complete result after each batch."""
+# The partition folder of a stored counter's day; the day itself stays in the files, as the text it is.
+STORED_DAY = "stored_day"
+
+
+def store_changed_days(
+    df: DataFrame, keys: list[str], out_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep ``df``, a streaming aggregation by ``keys`` (``day`` is one of them), in the state store and its result in ``out_path``.
+
+    Each batch yields the new totals of the keys it changed. They replace the stored ones, and
+    only the partitions of their days are written again. A replayed batch writes the same totals.
+    """
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        batch.limit(0).write.mode("ignore").parquet(out_path)  # a table without rows can be read as well
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            days = [r["day"] for r in batch.select("day").distinct().collect()]
+            if days:
+                _replace_totals(batch, keys, days, out_path)
+        finally:
+            batch.unpersist()
 
-    writer = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def _replace_totals(changed: DataFrame, keys: list[str], days: list[str | None], path: str) -> None:
+    """Let the rows of ``changed`` stand for their keys in the stored days ``days``."""
+    schema = T.StructType([*changed.schema.fields, T.StructField(STORED_DAY, T.StringType())])
+    day = F.col(STORED_DAY)
+    stored = changed.sparkSession.read.schema(schema).parquet(path).where(day.isin([d for d in days if d]) | day.isNull())
+    both = stored.drop(STORED_DAY).withColumn("_new", F.lit(False)).unionByName(changed.withColumn("_new", F.lit(True)))
+    totals = F.struct(*(c for c in changed.columns if c not in keys))
+    latest = both.groupBy(*keys).agg(F.max_by(totals, "_new").alias("_totals")).select(*keys, "_totals.*")
+    swap_in(by_partition(latest.withColumn(STORED_DAY, F.col("day")), STORED_DAY), path, STORED_DAY)
+
+
 # ------------------------------------------------------------------ projections
 
 
@@ -156,8 +186,8 @@ def event_client_counts_stream(
     """Exact per (day, event, client) experiment-event counts, kept in state; late rows still count."""
     pings = study_pings_stream(spark, pings_path, X.EVENT_DOC_TYPE, application, max_files)
     rows = X.experiment_events_plain(pings, addon_id, day_column="day")
-    agg = rows.groupBy("day", "event", "client_id").agg(F.count(F.lit(1)).alias("n"))
-    return snapshot_aggregate(agg, out_path, checkpoint)
+    keys = ["day", "event", "client_id"]
+    return store_changed_days(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), keys, out_path, checkpoint)
 
 
 def event_counts_from_state(state: DataFrame) -> DataFrame:
@@ -174,7 +204,7 @@ def usage_client_totals_stream(
         F.count(F.lit(1)).alias("rows"),
         C.exact_sum(F.coalesce(F.col("subsession_length"), F.lit(0))).alias("seconds"),
     )
-    return snapshot_aggregate(agg, out_path, checkpoint)
+    return store_changed_days(agg, ["day", "client_id"], out_path, checkpoint)
 
 
 def usage_hours_from_state(state: DataFrame) -> DataFrame:
@@ -219,10 +249,12 @@ def event_counts_watermarked_stream(
 
 
 def batch_partials(
-    df: DataFrame, builders: dict, state_root: str, checkpoint: str, available_now: bool = True
+    df: DataFrame, stream: str, builders: dict, state_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Write each micro-batch's partial aggregates to ``{state_root}/{name}/batch={id}``.
 
+    When all of a batch are written, ``{state_root}/finished/stream={stream}/batch={id}`` says so.
+
     The folder is named by the batch id and overwritten, so a batch replayed after a
     stop replaces its own output and nothing is counted twice. The partials are
     mergeable (sums, minima, maxima), so the current state is their re-aggregation;
@@ -235,6 +267,8 @@ def batch_partials(
         try:
             for name, build in builders.items():
                 build(batch).write.mode("overwrite").parquet(f"{state_root}/{name}/batch={batch_id}")
+            finished = batch.sparkSession.range(1).coalesce(1)
+            finished.write.mode("overwrite").parquet(f"{state_root}/finished/stream={stream}/batch={batch_id}")
         finally:
             batch.unpersist()
 
@@ -281,41 +315,54 @@ def profile_state_streams(
     return [
         batch_partials(
             usage,
+            "usage",
             {"usage": R.usage_partials, "search": lambda b: R.search_sums(b, R.USAGE_KEYS)},
             state_root,
             f"{checkpoint_root}/usage",
         ),
-        batch_partials(pings, {"enrolments": enrolments, "events": events}, state_root, f"{checkpoint_root}/pings"),
+        batch_partials(pings, "pings", {"enrolments": enrolments, "events": events}, state_root, f"{checkpoint_root}/pings"),
     ]
 
 
-def merged_state(spark: SparkSession, state_root: str) -> dict[str, DataFrame]:
-    """The per-batch partials re-aggregated into one row per key."""
-    read = {n: spark.read.parquet(f"{state_root}/{n}").drop("batch") for n in ("usage", "search", "enrolments", "events")}
-    usage = read["usage"].groupBy(*R.USAGE_KEYS).agg(
-        F.max("attrs").alias("attrs"),
-        *[F.sum(c).cast("bigint").alias(c) for c in ("n_true", "n_false", "n_null")],
-        F.sum("seconds").alias("seconds"),
-    )
-    search = read["search"].groupBy(*R.USAGE_KEYS, "engine", "source").agg(F.sum("searches").alias("searches"))
-    enrol = read["enrolments"].groupBy(*R.EVENT_KEYS).agg(
-        F.sum("n_enrol").cast("bigint").alias("n_enrol"), F.max("enrol_attrs").alias("enrol_attrs")
-    )
-    events = read["events"].groupBy(*R.EVENT_KEYS).agg(
+PARTIALS = ("usage", "search", "enrolments", "events")
+
+
+def merged_partials(name: str, partials: DataFrame) -> DataFrame:
+    """Partial aggregates (one of ``PARTIALS``) merged into one row per key, in the same columns."""
+    if name == "usage":
+        return partials.groupBy(*R.USAGE_KEYS).agg(
+            F.max("attrs").alias("attrs"),
+            *[F.sum(c).cast("bigint").alias(c) for c in ("n_true", "n_false", "n_null")],
+            F.sum("seconds").alias("seconds"),
+        )
+    if name == "search":
+        return partials.groupBy(*R.USAGE_KEYS, "engine", "source").agg(F.sum("searches").alias("searches"))
+    if name == "enrolments":
+        return partials.groupBy(*R.EVENT_KEYS).agg(
+            F.sum("n_enrol").cast("bigint").alias("n_enrol"), F.max("enrol_attrs").alias("enrol_attrs")
+        )
+    return partials.groupBy(*R.EVENT_KEYS).agg(
         F.max("partner_client_id").alias("partner_client_id"),
-        *[F.sum(name).cast("bigint").alias(name) for name, _ in R.EVENT_COUNTS],
+        *[F.sum(event).cast("bigint").alias(event) for event, _ in R.EVENT_COUNTS],
         F.min("first_date").alias("first_date"),
     )
-    return {"usage": usage, "search": search, "enrolments": enrol, "events": events}
 
 
 def profile_from_state(
     spark: SparkSession, state_root: str, lookback_days: int = R.LOOKBACK_DAYS,
     dedupe_enrolments: bool = False, compat: bool = False,
 ) -> DataFrame:
-    """The profile assembled from the stored partial aggregates (same rules as the batch job)."""
-    state = merged_state(spark, state_root)
-    usage, search, enrol, events = (state[n] for n in ("usage", "search", "enrolments", "events"))
+    """The profile assembled anew from the partial aggregates of every batch (same rules as the batch job)."""
+    read = {n: merged_partials(n, spark.read.parquet(f"{state_root}/{n}").drop("batch")) for n in PARTIALS}
+    return profile_from_partials(read, lookback_days, dedupe_enrolments, compat)
+
+
+def profile_from_partials(
+    merged: dict[str, DataFrame], lookback_days: int = R.LOOKBACK_DAYS,
+    dedupe_enrolments: bool = False, compat: bool = False,
+) -> DataFrame:
+    """The profile of the clients in ``merged``: each of ``PARTIALS`` with one row per key."""
+    usage, search, enrol, events = (merged[n] for n in PARTIALS)
     cohort = R.first_seen_from_partials(events, enrol)
 
     def in_window(df: DataFrame) -> DataFrame:

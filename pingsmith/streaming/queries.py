@@ -15,6 +15,7 @@ from pingsmith.session import fresh_dir
 from pingsmith.sources.pings import FLAT_PING_SCHEMA, PING_SCHEMA, flatten_pings
 from pingsmith.sources.study import StudyData
 from pingsmith.streaming import jobs as J
+from pingsmith.streaming.profile_table import ProfileTable
 
 
 def _with_day(columns: list[str], schema: T.StructType, day: str) -> T.StructType:
@@ -94,8 +95,9 @@ def profile_daily_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         spark, d.path("pings"), d.path("main_summary"), d.key, f"{root}/state", f"{root}/checkpoint", d.since
     )
     J.run_all_until_caught_up(queries)
-    J.profile_from_state(spark, f"{root}/state", d.lookback_days).write.parquet(f"{root}/profile")
-    return spark.read.parquet(f"{root}/profile")
+    table = ProfileTable(spark, f"{root}/state", d.lookback_days)
+    table.refresh()
+    return table.read()
 
 
 def event_counts_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
