@@ -33,7 +33,7 @@ from pingsmith.plans.nightly import NightlyRun, current_profile
 from pingsmith.session import fresh_dir
 from pingsmith.sources import json_paths as JP
 from pingsmith.sources.pings import PARTITION_COLUMNS, PING_SCHEMA, flatten_pings
-from pingsmith.sources.sinks import by_partition, table_path
+from pingsmith.sources.sinks import by_partition, table_path, write_days
 from pingsmith.sources.study import StoredStudyData, StudyData
 from pingsmith.sources.tables import key_check
 
@@ -64,6 +64,30 @@ def container_events_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.container_events(d.pings(X.EVENT_DOC_TYPE, None, d.application))
 
 
+def _stored_days(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """Write the daily table ``table`` for every submission day into a fresh folder and return what it stored."""
+    d = _data(spark, base_dir)
+    key, files, build = next(t[1:] for t in BF.daily_tables(d) if t[0] == table)
+    rows = build(None)
+    path = write_days(rows, table_path(fresh_dir(spark, table), table), key, files)
+    return spark.read.schema(rows.schema).parquet(path).drop(key)
+
+
+def stored_enrolments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The enrolment job with its writes: one file for each submission day."""
+    return _stored_days(spark, base_dir, D.ENROLMENT_TABLE)
+
+
+def stored_experiment_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The experiment-event job with its writes: 80 files for each submission day with enough events."""
+    return _stored_days(spark, base_dir, D.EVENT_TABLE)
+
+
+def stored_container_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The container job with its writes: 80 files for each submission day with enough events."""
+    return _stored_days(spark, base_dir, D.CONTAINER_TABLE)
+
+
 def search_log_typed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace the typed search table (one file) in a fresh folder and return what it stored."""
     d = _data(spark, base_dir)

@@ -77,12 +77,14 @@ def read_usage(spark: SparkSession, root: str, since: str | None = None) -> Data
 CSV_NULL_MARKER = "\u0000"
 
 
-def read_search_log(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_search_log(spark: SparkSession, path: str, fmt: str | None = None, multi_line: bool = True) -> DataFrame:
     """The partner search log with every column as text, bound by column name.
 
     A CSV with a header is read without type inference, keeping surrounding spaces,
     quoted line breaks and the difference between an empty quoted field ("" reads as
     empty text) and an empty unquoted one (NULL). A Parquet copy is read as is.
+    With ``multi_line=False`` a quoted text must not span lines; Spark then splits large
+    files among tasks instead of giving each file to one.
     Columns are selected by name, because a declared CSV schema would bind by position.
     """
     fmt = fmt or ("csv" if path.endswith(".csv") else "parquet")
@@ -90,7 +92,7 @@ def read_search_log(spark: SparkSession, path: str, fmt: str | None = None) -> D
         raw = (
             spark.read.option("header", True)
             .option("inferSchema", False)
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", CSV_NULL_MARKER)

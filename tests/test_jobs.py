@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pingsmith.plans import backfill as BF
 from pingsmith.plans import daily as D
 from pingsmith.plans import ingest as I
+from pingsmith.plans import queries as Q
 from pingsmith.sources.json_lines import parse_ping_lines
 from pingsmith.sources.sinks import day_path, table_path, write_days
 from pingsmith.sources.study import StoredStudyData, StudyData
-from pingsmith.sources.tables import UnusableKeyError
+from pingsmith.sources.tables import UnusableKeyError, read_search_log
 from tests.builders import enrolment, experiment_event, write_tables
+from tests.compare import diff
 from tests.conftest import data_dir
 
 
@@ -148,8 +150,6 @@ def test_a_line_is_one_object_and_nested_leaves_are_typed(spark):
 
 def test_registered_profile_round_trips_through_its_table(spark, sf):
     from pingsmith.plans import queries as Q
-    from tests.compare import diff
-
     stored = Q.profile_daily(spark, data_dir("sf0.01"))
     assert stored.schema.simpleString() == sf.profile().schema.simpleString()
     assert not diff(stored.collect(), sf.profile().collect())
@@ -157,8 +157,6 @@ def test_registered_profile_round_trips_through_its_table(spark, sf):
 
 def test_all_day_extract_is_the_union_of_one_day_jobs(spark, sf):
     from pingsmith.plans import queries as Q
-    from tests.compare import diff
-
     days = [r["submissionDate"] for r in sf.pings().select("submissionDate").distinct().collect()]
     union = None
     for day in days:
@@ -181,8 +179,6 @@ def test_key_from_a_text_file_is_its_first_line(spark, tmp_root):
 
 def test_json_ping_store_reads_like_the_ingested_lines(spark, sf, tmp_root):
     from pingsmith.sources.pings import flatten_pings, read_pings
-    from tests.compare import diff
-
     path = os.path.join(tmp_root, "lines")
     sf.ping_lines.where("value is not null").write.text(path)
     got = flatten_pings(read_pings(spark, path, fmt="json"))
@@ -214,8 +210,6 @@ def test_backfill_empties_a_stored_day_that_has_no_rows_any_more(spark, tmp_root
 
 
 def test_profile_from_stored_tables_equals_the_profile_from_pings(spark, sf, tmp_root):
-    from tests.compare import diff
-
     write_days(sf.enrolment_rows().withColumnRenamed("day", "submission"), f"{tmp_root}/enrolments", "submission")
     write_days(sf.experiment_rows().withColumnRenamed("day", "submission"), f"{tmp_root}/events", "submission")
     stored = StoredStudyData(
@@ -271,3 +265,32 @@ def test_partitioned_writes_size_their_files_by_the_data(spark, tmp_root):
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     files = {d: len(parquet_files(f"{tmp_root}/t/day={d}")) for d in (0, 1, 9)}
     assert files[0] == files[1] == 1 and 2 <= files[9] <= 16
+
+
+@pytest.mark.parametrize(
+    "stored, plain",
+    [
+        (Q.stored_enrolments, Q.enrolments_daily),
+        (Q.stored_experiment_events, Q.experiment_events_daily),
+        (Q.stored_container_events, Q.container_events_daily),
+    ],
+)
+def test_stored_daily_tables_hold_every_row(spark, stored, plain):
+    got, expected = stored(spark, data_dir("sf0.001")), plain(spark, data_dir("sf0.001"))
+    assert got.columns == expected.columns
+    assert all("/submission" in f for f in got.inputFiles())
+    assert not diff(got.collect(), expected.collect())
+
+
+def test_a_search_log_without_line_breaks_is_split_among_tasks(spark, tmp_root):
+    # A made-up log of one file.
+    rows = spark.range(20000).selectExpr("concat('id', id, '|1') as udid", "cast(id as string) as start_time")
+    rows.coalesce(1).write.option("header", True).csv(tmp_root + "/log")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        whole, split = (read_search_log(spark, tmp_root + "/log", "csv", multi_line=m) for m in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert split.exceptAll(whole).isEmpty() and split.count() == 20000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
