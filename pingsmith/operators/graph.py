@@ -75,6 +75,7 @@ def partner_identity_components(id_map: DataFrame) -> DataFrame:
         .groupBy("component")
         .agg(F.count_distinct("partner_client_id").alias("component_partners"))
     )
-    return comps.join(sizes, "component").join(partners, "component").select(
+    counts = sizes.join(partners, "component")
+    return salted_join(comps, counts, "component", F.xxhash64("client_id")).select(
         "client_id", "component", "component_clients", "component_partners"
     )

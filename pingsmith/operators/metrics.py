@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingsmith.functions import columns as C
-from pingsmith.operators.rollup import positive_totals, search_sums, search_totals
+from pingsmith.operators.rollup import positive_totals, salted_join, search_sums, search_totals
 
 
 
@@ -222,7 +222,8 @@ def partner_search_activity(typed: DataFrame, id_map: DataFrame) -> DataFrame:
 
     The log is first reduced to counts per (partner ID, day), and the map to one row
     per (client, partner ID), so a search row's match with every map row becomes a
-    multiplication of counts after an equi-join of two pre-aggregated sides.
+    multiplication of counts after an equi-join of two pre-aggregated sides. The clients
+    that share a partner ID are spread over several tasks.
     """
     per_partner = (
         typed.where(F.col("partner_client_id").isNotNull())
@@ -237,7 +238,7 @@ def partner_search_activity(typed: DataFrame, id_map: DataFrame) -> DataFrame:
     )
     links = id_map.select("client_id", "partner_client_id")
     return (
-        per_partner.join(links, "partner_client_id")
+        salted_join(links, per_partner, "partner_client_id", F.xxhash64("client_id"))
         .groupBy("client_id", "day")
         .agg(
             F.sum("selections").cast("bigint").alias("selections"),
@@ -362,33 +363,28 @@ def new_enrolments_daily(cohort: DataFrame) -> DataFrame:
 def rolling_active_7d(usage: DataFrame, days: int = 7) -> DataFrame:
     """Distinct clients over the seven days ending on each valid usage day.
 
-    Each distinct (client, day) is fanned out to the ``days`` windows it belongs to;
-    the distinct count per window day is then an ordinary grouped aggregation.
+    A client counts from an active day until ``days`` later. Where these spans touch they are one,
+    so each client only adds a mark where a span begins and one where it has ended; the
+    running total of the marks, over one row per day, is the number of clients.
     """
-    active = (
-        usage.where(_has_client())
-        .select("client_id", C.parse_day(F.col("submission_date_s3")).alias("d"))
-        .where(F.col("d").isNotNull())
-        .distinct()
-    )
-    valid_days = (
-        usage.select(C.parse_day(F.col("submission_date_s3")).alias("d")).where(F.col("d").isNotNull()).distinct()
-    )
-    fanned = active.select(
-        "client_id", "d", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("k")
-    ).select("client_id", (F.col("k") == 0).alias("same_day"), F.date_add("d", F.col("k")).alias("w"))
-    agg = fanned.groupBy("w").agg(
-        F.count_distinct(F.when(F.col("same_day"), F.col("client_id"))).alias("clients_1d"),
-        F.count_distinct("client_id").alias("clients_7d"),
-    )
-    out = valid_days.withColumnRenamed("d", "w").join(agg, "w", "left")
-    c1 = F.coalesce("clients_1d", F.lit(0)).cast("bigint")
-    c7 = F.coalesce("clients_7d", F.lit(0)).cast("bigint")
-    return out.select(
+    client = F.when(_has_client(), F.col("client_id")).alias("client_id")
+    active = usage.select(client, C.parse_day(F.col("submission_date_s3")).alias("d")).where("d IS NOT NULL").distinct()
+    own = Window.partitionBy("client_id").orderBy("d")
+    known = F.col("client_id").isNotNull()
+    apart = lambda earlier, later: (known & F.coalesce(F.datediff(later, earlier) > days, F.lit(True))).cast("bigint")
+    spans = active.select("d", known.cast("bigint").alias("one"), apart(F.lag("d").over(own), F.col("d")).alias("begins"), apart(F.col("d"), F.lead("d").over(own)).alias("ends"))
+    mark = lambda day, seen, one, change: F.struct(day.alias("w"), F.lit(seen).alias("seen"), one.alias("one"), change.alias("change"))
+    marks = F.array(
+        mark(F.col("d"), True, F.col("one"), F.col("begins")),
+        mark(F.date_add("d", days), False, F.lit(0).cast("bigint"), -F.col("ends")),
+    )
+    per_day = spans.select(F.inline(marks)).groupBy("w").agg(F.bool_or("seen").alias("seen"), F.sum("one").alias("c1"), F.sum("change").alias("change"))
+    totals = per_day.withColumn("c7", F.sum("change").over(Window.orderBy("w"))).where("seen")
+    return totals.select(
         C.format_day(F.col("w")).alias("day"),
-        c1.alias("clients_1d"),
-        c7.alias("clients_7d"),
-        C.ratio(c1, c7).alias("stickiness"),
+        F.col("c1").alias("clients_1d"),
+        F.col("c7").alias("clients_7d"),
+        C.ratio(F.col("c1"), F.col("c7")).alias("stickiness"),
     )
 
 
