@@ -49,16 +49,17 @@ PROFILE_SCHEMA = (
 class ProfileTable:
     """The profile kept under ``root``, the folder that the profile's streams write their partials to.
 
-    ``n_buckets`` holds for a new table; an existing one keeps its own. A refresh writes whole
+    ``n_buckets`` holds for a new table (by default, the session's shuffle partitions); an existing
+    one keeps its own. A refresh writes whole
     buckets, so there should be many more of them than a usual batch has clients, as long as each
     still fills a file of sensible size.
     """
 
-    def __init__(self, spark: SparkSession, root: str, lookback_days: int = R.LOOKBACK_DAYS, n_buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, lookback_days: int = R.LOOKBACK_DAYS, n_buckets: int | None = None):
         self.spark, self.root, self.lookback_days = spark, root.rstrip("/"), lookback_days
         done = read_parquet_if_exists(spark, f"{self.root}/refreshes", REFRESH_SCHEMA)
         self._done = [] if done is None else sorted(done.collect(), key=lambda r: r["version"])
-        self.n_buckets = self._done[0]["n_buckets"] if self._done else n_buckets
+        self.n_buckets = self._done[0]["n_buckets"] if self._done else n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("client_id"), F.lit(self.n_buckets)).cast("int")
