@@ -4,8 +4,8 @@ The components of a vector are its terms. Within a block of vectors, a query's t
 least and at most so much to a score (from the block's smallest and largest component). Once k
 good scores are known, the terms whose best contributions together cannot lift a vector to the
 k-th score are non-essential: only the essential terms are added up for all vectors, and the
-others only for vectors that are still competitive. Every block of vectors gives the k best of
-each query, and these are merged.
+others only for vectors that are still competitive for some query of a group. Every block of
+vectors gives the k best of each query, and these are merged.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pingsmith.session import work_root
 
 BLOCK_ROWS = 4096
 QUERY_ROWS = 1024
+SCORED_ROWS = 256  # queries whose scores with a block are held at once
 SCALE = 256
 
 
@@ -43,48 +44,68 @@ def _blocks(rows: int):
     return packed
 
 
-def max_score(query: np.ndarray, own_id: int, terms: np.ndarray, ids: np.ndarray, k: int, floor: float) -> list[tuple[int, int]]:
-    """The block's k best (score, id) for one query; ``terms`` has a row per component.
+def best_of_each(owner: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Positions of each owner's k highest scores, ties to the smaller id, grouped by owner."""
+    order = np.lexsort((ids, -scores, owner))
+    first = np.flatnonzero(np.diff(owner[order], prepend=-1))
+    rank = np.arange(len(order)) - np.repeat(first, np.diff(first, append=len(order)))
+    return order[rank < k]
 
-    ``floor`` is a score that k other vectors reach already (or minus infinity). Vectors
+
+def max_score(
+    queries: np.ndarray, own_ids: np.ndarray, terms: np.ndarray, ids: np.ndarray, k: int, floors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The block's k best for each query, as query positions, ids and scores; ``terms`` has a row per component.
+
+    A query's floor is a score that k other vectors reach already (or minus infinity). Vectors
     below it are left out, vectors equal to it are kept, since a smaller id wins a tie.
     """
-    ends = np.stack([query * terms.min(axis=1), query * terms.max(axis=1)])
+    ends = np.stack([queries * terms.min(axis=1), queries * terms.max(axis=1)])
     low, high = ends.min(axis=0), ends.max(axis=0)
-    order = np.argsort(high - low)  # the least telling terms first
-    reach = low.sum() + np.cumsum((high - low)[order])  # best score with lowest contributions elsewhere
-    optional = order[: int(np.searchsorted(reach, floor, side="left"))]
-    essential = np.setdiff1d(order, optional, assume_unique=True)
-    if not len(essential):
-        return []
-    score = query[essential] @ terms[essential]
-    alive = np.flatnonzero((score + high[optional].sum() >= floor) & (ids != own_id))
-    score = score[alive] + query[optional] @ terms[np.ix_(optional, alive)]
-    kept = score >= floor
-    if kept.sum() > k:
-        kept &= score >= np.partition(score[kept], -k)[-k]
-    best = sorted(zip(-score[kept], ids[alive[kept]]))[:k]
-    return [(int(-s), int(i)) for s, i in best]
+    order = np.argsort(high - low, axis=1)  # the least telling terms first
+    reach = low.sum(axis=1, keepdims=True) + np.cumsum(np.take_along_axis(high - low, order, axis=1), axis=1)
+    optional = np.empty(queries.shape, dtype=bool)  # best score with lowest contributions elsewhere is too low
+    np.put_along_axis(optional, order, reach < floors[:, None], axis=1)
+    able = np.flatnonzero(~optional.all(axis=1))
+    queries, optional, floors = queries[able], optional[able], floors[able]
+    score = np.where(optional, 0, queries) @ terms
+    own_query, own = np.nonzero(own_ids[able][:, None] == ids)
+    score[own_query, own] = -np.inf
+    needed = floors - np.where(optional, high[able], 0).sum(axis=1)
+    alive = np.flatnonzero((score >= needed[:, None]).any(axis=0))  # competitive for some query
+    if optional.any():
+        score = score[:, alive] + np.where(optional, queries, 0) @ terms[:, alive]
+    else:
+        score = score[:, alive]
+    new = np.flatnonzero(floors == -np.inf)
+    if len(new) and len(alive) > k:
+        floors[new] = np.partition(score[new], -k, axis=1)[:, -k]
+    at, kept = np.nonzero((score >= floors[:, None]) & (score > -np.inf))
+    found, alive = score[at, kept], alive[kept]
+    best = best_of_each(at, ids[alive], found, k)
+    return able[at[best]], ids[alive[best]], found[best]
 
 
 def _search(k: int):
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        floors: dict[int, list[int]] = {}  # the k best scores of recent queries in this task
+        floors: dict[bytes, np.ndarray] = {}  # the k best scores of recent queries in this task
         for batch in batches:
-            out = []
             for row in batch.to_pylist():
                 ids, query_ids = (np.frombuffer(row[c], dtype=np.int64) for c in ("ids", "query_ids"))
                 terms = np.ascontiguousarray(np.frombuffer(row["terms"]).reshape(len(ids), row["dims"]).T)
                 queries = np.frombuffer(row["query_terms"]).reshape(len(query_ids), row["dims"])
-                if len(floors) > 16 * QUERY_ROWS:
+                if len(floors) > 16:
                     floors.clear()
-                for query, own_id in zip(queries, query_ids.tolist()):
-                    seen = floors.get(own_id, [])
-                    best = max_score(query, own_id, terms, ids, k, seen[-1] if len(seen) == k else -np.inf)
-                    floors[own_id] = sorted(seen + [s for s, _ in best], reverse=True)[:k]
-                    out += [(own_id, i, s) for s, i in best]
-            columns = list(zip(*out)) or [(), (), ()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
+                seen = floors.setdefault(row["query_ids"], np.full((len(query_ids), k), -np.inf))
+                for i in range(0, len(queries), SCORED_ROWS):
+                    part = slice(i, i + SCORED_ROWS)
+                    at, found, scores = max_score(queries[part], query_ids[part], terms, ids, k, seen[part].min(axis=1))
+                    first = np.flatnonzero(np.diff(at, prepend=-1))
+                    new = np.full((len(seen[part]), k), -np.inf)
+                    new[at, np.arange(len(at)) - np.repeat(first, np.diff(first, append=len(at)))] = scores
+                    seen[part] = np.sort(np.hstack([seen[part], new]), axis=1)[:, -k:]
+                    columns = [query_ids[part][at], found, scores.astype(np.int64)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
     return searched
 
@@ -116,7 +137,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_column: str = "vec_id
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = blocks.withColumn("task", F.pmod(F.xxhash64("ids"), F.lit(tasks)))
     sent = queries.withColumn("task", F.explode(F.expr(f"sequence(0L, {tasks - 1}L)")))
-    pairs = spread.join(sent, (spread["task"] == sent["task"]) & (F.col("dims") == F.col("query_dims")))
+    # The copies for all tasks are many times the queries' own size, which Spark's estimates leave out:
+    # it would broadcast them. In a merge join a task holds only its own blocks of vectors in memory.
+    pairs = sent.join(spread.hint("merge"), (spread["task"] == sent["task"]) & (F.col("dims") == F.col("query_dims")))
     best = pairs.select("dims", "terms", "ids", "query_terms", "query_ids").mapInArrow(
         _search(k), "query_id long, vec_id long, score long"
     )

@@ -23,6 +23,8 @@ from pingsmith.llm import (
     sharding,
     vector_search,
 )
+from tests.conftest import data_dir
+from tests.test_plans import plan_text
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, size string, row string"
@@ -189,6 +191,13 @@ def test_vector_search_equals_all_scores(spark):
     assert got == want
 
 
+def test_vector_search_broadcasts_no_queries(spark):
+    # However few they are, the copies of the queries for all tasks must not be gathered in one place.
+    found = vector_search.nearest_vectors(spark, data_dir("sf0.001"))
+    plan = plan_text(found)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_languages_on_held_out_texts(spark, nothing):
     rng = random.Random(4)
     words = {"en": ["the", "with", "thing", "would"], "de": ["der", "nicht", "schön", "über"], "es": ["niño", "para", "los", "cuando"]}
