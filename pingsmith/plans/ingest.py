@@ -8,6 +8,9 @@ restarted.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +34,19 @@ def landed_lines(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.parquet(*paths).select(F.col("value").cast("string"), place.alias(LINE_ID))
 
 
+@contextmanager
+def parsed_once(lines: DataFrame) -> Iterator[DataFrame]:
+    """The parsed ``lines`` (see :func:`landed_lines`), kept for every use within the context.
+
+    They spill to disk if needed; a lost block is recomputed from its lineage.
+    """
+    parsed = parse_ping_lines(lines, "value", keep=(LINE_ID,)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield parsed
+    finally:
+        parsed.unpersist()
+
+
 def ingest_ping_lines(spark: SparkSession, lines: DataFrame, store_path: str, quarantine_path: str) -> None:
     """Append new accepted ``lines`` (see :func:`landed_lines`) to the store, partitioned like the
     ping store, and new rejected lines, unchanged, with their reason, to the quarantine.
@@ -40,24 +56,24 @@ def ingest_ping_lines(spark: SparkSession, lines: DataFrame, store_path: str, qu
     columns, which lets Spark prune the rest of the store); rejected lines against
     the quarantine.
     """
-    # Both writes read the same parsed lines; keep them (spilling to disk if needed)
-    # rather than parse twice. A lost block is recomputed from its lineage.
-    parsed = parse_ping_lines(lines, "value", keep=(LINE_ID,)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted = accepted_pings(parsed, keep=(LINE_ID,))
-        stored = read_parquet_if_exists(spark, store_path, STORE_SCHEMA)
-        if stored is not None:
-            dims = list(PARTITION_COLUMNS)
-            touched = stored.select(*dims, LINE_ID).join(accepted.select(*dims).distinct(), dims, "left_semi")
-            accepted = accepted.join(touched, [*dims, LINE_ID], "left_anti")
-        by_partition(accepted, *PARTITION_COLUMNS).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store_path)
-        rejected = rejected_lines(parsed, keep=(LINE_ID,))
-        quarantined = read_parquet_if_exists(spark, quarantine_path, QUARANTINE_SCHEMA)
-        if quarantined is not None:
-            rejected = rejected.join(quarantined.select(LINE_ID), LINE_ID, "left_anti")
-        by_partition(rejected).write.mode("append").parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
+    with parsed_once(lines) as parsed:
+        store_parsed_lines(spark, parsed, store_path, quarantine_path)
+
+
+def store_parsed_lines(spark: SparkSession, parsed: DataFrame, store_path: str, quarantine_path: str) -> None:
+    """The two writes of :func:`ingest_ping_lines`, for lines that :func:`parsed_once` gives."""
+    accepted = accepted_pings(parsed, keep=(LINE_ID,))
+    stored = read_parquet_if_exists(spark, store_path, STORE_SCHEMA)
+    if stored is not None:
+        dims = list(PARTITION_COLUMNS)
+        touched = stored.select(*dims, LINE_ID).join(accepted.select(*dims).distinct(), dims, "left_semi")
+        accepted = accepted.join(touched, [*dims, LINE_ID], "left_anti")
+    by_partition(accepted, *PARTITION_COLUMNS).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(store_path)
+    rejected = rejected_lines(parsed, keep=(LINE_ID,))
+    quarantined = read_parquet_if_exists(spark, quarantine_path, QUARANTINE_SCHEMA)
+    if quarantined is not None:
+        rejected = rejected.join(quarantined.select(LINE_ID), LINE_ID, "left_anti")
+    by_partition(rejected).write.mode("append").parquet(quarantine_path)
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:

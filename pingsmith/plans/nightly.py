@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pingsmith.operators.history import affected_clients, merge_profile
 from pingsmith.plans.backfill import daily_tables
 from pingsmith.plans.daily import ENROLMENT_TABLE, EVENT_TABLE
-from pingsmith.plans.ingest import ingest_ping_lines, landed_lines
-from pingsmith.sources.json_lines import accepted_pings, parse_ping_lines
+from pingsmith.plans.ingest import landed_lines, parsed_once, store_parsed_lines
+from pingsmith.sources.json_lines import accepted_pings
 from pingsmith.sources.sinks import by_partition, table_path, write_days
 from pingsmith.sources.study import StudyData
 from pingsmith.sources.tables import read_parquet_if_exists
@@ -81,11 +81,11 @@ class NightlyRun:
 
     def _store(self, run: int, files: list[str], usage_days: list[str]) -> None:
         """Append the files' accepted lines to the store and note whom and which days they touch."""
-        if files:
-            lines = landed_lines(self.spark, *files)
-            ingest_ping_lines(self.spark, lines, f"{self.root}/pings", f"{self.root}/quarantine")
-            pings = accepted_pings(parse_ping_lines(lines))
-            touched = pings.select(F.col("submissionDate").alias("day"), F.col("clientId").alias("client_id"))
+        if not files:
+            return
+        with parsed_once(landed_lines(self.spark, *files)) as parsed:
+            store_parsed_lines(self.spark, parsed, f"{self.root}/pings", f"{self.root}/quarantine")
+            touched = accepted_pings(parsed).select(F.col("submissionDate").alias("day"), F.col("clientId").alias("client_id"))
             by_partition(touched.distinct()).write.mode("overwrite").parquet(self._touched_path(run))
 
     def _touched_path(self, run: int) -> str:

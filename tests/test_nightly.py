@@ -92,6 +92,23 @@ def test_a_run_stopped_after_any_step_is_taken_up(spark, study, tmp_root):
     assert I.read_store(spark, f"{run.root}/pings").count() == 5
 
 
+def test_landed_lines_are_parsed_once(spark, study, tmp_root, monkeypatch):
+    from pingsmith.plans import nightly
+    from pingsmith.sources.json_lines import parse_ping_lines
+
+    parsed = []
+
+    def counted(*args, **kwargs):
+        parsed.append(args)
+        return parse_ping_lines(*args, **kwargs)
+
+    for module in (I, nightly):
+        monkeypatch.setattr(module, "parse_ping_lines", counted, raising=False)
+    run = NightlyRun(study, os.path.join(tmp_root, "out"))
+    run.run()
+    assert len(parsed) == 1
+
+
 def test_new_usage_alone_updates_the_profile(spark, study, tmp_root):
     run = NightlyRun(study, os.path.join(tmp_root, "out"))
     run.run()
