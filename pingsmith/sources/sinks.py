@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingsmith.session import work_root
+from pingsmith.session import fresh_dir
 
 
 def day_path(root: str, name: str, day: str, partition_key: str = "submission", version: str = "v1") -> str:
@@ -70,11 +70,22 @@ def write_snapshot(df: DataFrame, path: str, files: int = 1) -> str:
     The rows are computed into the shared work folder first, so a run that fails on the
     way leaves the stored table as it was; only copying them happens in place.
     """
-    work_root(df.sparkSession)
-    df.checkpoint().repartition(files).write.mode("overwrite").parquet(path)
+    staged(df, files).write.mode("overwrite").parquet(path)
     return path
 
 
+def staged(df: DataFrame, files: int = 1) -> DataFrame:
+    """The rows of ``df``, computed by all tasks into the shared work folder and laid out for ``files`` files.
+
+    The one task that writes a single file reads the compressed columns of all parts, a
+    fraction of what the same rows take in a shuffle.
+    """
+    folder = fresh_dir(df.sparkSession, "staged")
+    df.write.option("compression", "zstd").parquet(folder)
+    rows = df.sparkSession.read.schema(df.schema).parquet(folder)
+    return rows.coalesce(1) if files == 1 else rows.repartition(files)
+
+
 def write_days(
     df: DataFrame,
     path: str,

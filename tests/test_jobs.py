@@ -242,6 +242,20 @@ def test_a_failed_write_leaves_the_old_rows(spark, tmp_root):
     assert spark.read.parquet(day).count() == spark.read.parquet(table).count() == 3
 
 
+def test_a_snapshot_of_one_file_is_copied_without_a_shuffle(spark, tmp_root):
+    from pingsmith.sources.sinks import staged, write_snapshot
+    from tests.test_plans import plan_text
+
+    rows = spark.range(0, 1000, 1, 8).selectExpr("id", "if(id % 3 = 0, null, cast(id % 7 as string)) as x")
+    for df in (rows, rows.where("id < 0")):
+        plan = plan_text(staged(df))
+        assert "Scan parquet" in plan and "Exchange" not in plan
+        table = write_snapshot(df, f"{tmp_root}/t")
+        assert len(parquet_files(table)) == 1
+        assert not diff(spark.read.parquet(table).collect(), df.collect())
+    assert len(parquet_files(write_snapshot(rows, f"{tmp_root}/t", files=3))) == 3
+
+
 def test_a_line_that_lands_again_is_stored_again(spark, tmp_root):
     landing, store = os.path.join(tmp_root, "landing"), os.path.join(tmp_root, "store")
     # A made-up line; it repeats a key, whose last value counts.
